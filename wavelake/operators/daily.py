@@ -35,7 +35,6 @@ from wavelake.operators.usage import (
     enrich_legacy,
     join_cells,
     join_offers,
-    subscribers_5g,
     usage_5g_volumes,
     usage_legacy_volumes,
 )
@@ -288,13 +287,15 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
     )
 
 
-def kpi_daily_subscriber(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame,
-                         run_date: str) -> DataFrame:
-    """KPI rows for ``run_date`` from the two feeds and the cleaned lookups.
+def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame, cells: DataFrame,
+                   run_date: str) -> DataFrame:
+    """KPI rows from accepted usage narrowed to (servedimsi, offering_id, cell_id,
+    uplink_vol, downlink_vol), per feed, and the cleaned lookups.
 
-    ``offers`` and ``cells`` are the outputs of ``offer_lookup`` and
-    ``cell_lookup``. Both are size-checked here and broadcast; a cell
-    catalogue with more distinct locations than ``MAX_LOCATIONS`` is refused.
+    ``usage_5g`` is every 5G-side row with a usage time, which also defines
+    the IMSIs promoted to 5G on the legacy side. Both lookups are
+    size-checked and broadcast; a cell catalogue with more rows than
+    ``MAX_LOCATIONS`` is refused.
     """
     offers = rank_offers(offers)
     small = lookup_rows(offers) <= BROADCAST_MAX_ROWS
@@ -307,10 +308,21 @@ def kpi_daily_subscriber(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame,
     small = small and cell_rows <= BROADCAST_MAX_ROWS
     if cell_rows <= BROADCAST_MAX_ROWS:
         cells = F.broadcast(cells)
-    usage_5g = join_cells(join_offers(usage_5g_volumes(egsn), offers), cells)
-    legacy = join_offers(usage_legacy_volumes(egsn_5g), offers).filter(F.col("line_type").isin(*LEGACY_LINE_TYPES))
-    usage_legacy = join_cells(legacy, cells)
-    return kpi_from_sides(usage_5g, usage_legacy, subscribers_5g(egsn), offers, cells, run_date, small)
+    side_5g = join_cells(join_offers(usage_5g, offers), cells)
+    legacy = join_offers(usage_legacy, offers).filter(F.col("line_type").isin(*LEGACY_LINE_TYPES))
+    side_legacy = join_cells(legacy, cells)
+    members = usage_5g.select("servedimsi").distinct()
+    return kpi_from_sides(side_5g, side_legacy, members, offers, cells, run_date, small)
+
+
+def kpi_daily_subscriber(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame,
+                         run_date: str) -> DataFrame:
+    """KPI rows for ``run_date`` from the two feeds and the cleaned lookups.
+
+    ``offers`` and ``cells`` are the outputs of ``offer_lookup`` and
+    ``cell_lookup``.
+    """
+    return kpi_from_usage(usage_5g_volumes(egsn), usage_legacy_volumes(egsn_5g), offers, cells, run_date)
 
 
 __all__ = [
@@ -322,6 +334,7 @@ __all__ = [
     "enrich_legacy",
     "kpi_daily_subscriber",
     "kpi_from_sides",
+    "kpi_from_usage",
     "location_counts",
     "usage_by_line_type",
 ]

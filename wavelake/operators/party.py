@@ -129,7 +129,7 @@ def party_change_history(parsed: DataFrame) -> DataFrame:
     for c in PARTY_FIELDS:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(order))
     first = F.lag("offset").over(order).isNull()
-    kept = accepted.filter(first | ~same)
+    kept = accepted.withColumn("_changes", first | ~same).filter(F.col("_changes")).drop("_changes")
     nxt = F.lead("timestamp").over(order)
     is_last = F.lead("offset").over(order).isNull()
     return kept.select(

@@ -180,7 +180,7 @@ def malformed_volume_values(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
         F.explode(bad(["datavolumefbcuplink", "datavolumefbcdownlink"], dot_volume)).alias("raw_value"),
     )
     el = egsn_5g.filter(~_header_legacy()).select(
-        F.lit(FEED_LEGACY).alias("feed"), F.explode(bad(_UP_SLOTS + _DOWN_SLOTS, legacy_rule)).alias("raw_value")
+        F.lit(FEED_LEGACY).alias("feed"), F.explode(bad(_UP_SLOTS + _DOWN_SLOTS, _legacy_number)).alias("raw_value")
     )
     return e5.unionByName(el).groupBy("feed", "raw_value").agg(F.count(F.lit(1)).alias("occurrences"))
 
