@@ -6,9 +6,6 @@ functions, so the work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +40,8 @@ def lenient_bigint(c: Column | str) -> Column:
     truncated. Spaces, exponents, hex and empty text give NULL, as does a
     value too large for a 64-bit integer.
     """
-    digits = F.regexp_extract(_col(c), _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+    # No match extracts '', which the cast turns into NULL.
+    return F.regexp_extract(_col(c), _INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def dot_volume(c: Column | str) -> Column:
@@ -57,18 +54,23 @@ def comma_volume(c: Column | str) -> Column:
 
     The pattern is unanchored, so ``1,000`` reads as 10 and ``12,50`` as 0.
     """
-    return F.coalesce(lenient_bigint(F.regexp_replace(_col(c), ",00", "")), F.lit(0).cast("bigint"))
+    return F.coalesce(lenient_bigint(F.replace(_col(c), F.lit(",00"), F.lit(""))), F.lit(0).cast("bigint"))
 
 
 def lenient_float(c: Column | str) -> Column:
     """Decimal text to a 32-bit float; NULL for ``5,41``, ``N/A`` and the like."""
-    number = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
-    return F.when(number != "", number).try_cast("float")
+    return F.regexp_extract(_col(c), _DECIMAL_TEXT, 1).try_cast("float")
 
 
 def sum_slots(prefix: str, slots: int = 50) -> Column:
-    """Row-wise sum of :func:`comma_volume` over ``prefix0`` .. ``prefix{slots-1}``."""
-    return reduce(add, [comma_volume(f"{prefix}{i}") for i in range(slots)])
+    """Row-wise sum of :func:`comma_volume` over ``prefix0`` .. ``prefix{slots-1}``.
+
+    One higher-order ``aggregate`` over the slot array keeps the expression
+    small; fifty separate terms per direction compile into methods too
+    large for the JIT and run several times slower.
+    """
+    values = F.array(*[F.col(f"{prefix}{i}") for i in range(slots)])
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, v: total + comma_volume(v))
 
 
 def record_key(date: Column | str, imsi: Column | str) -> Column:

@@ -164,15 +164,14 @@ def _dense_rank(*cols: str) -> Column:
 
 
 def rank_offers(offers: DataFrame) -> DataFrame:
-    """Offer lookup with integer ranks of its plan tuples.
+    """Offer lookup with ``_plan_rank``, the rank of its plan tuple.
 
-    ``_plan_rank`` orders (main_tp, tariff_profile, line_type) and
-    ``_plan_any_rank`` orders (main_tp, tariff_profile), both NULLs last.
-    The lookup is a bounded catalogue, ranked in one task.
+    Ranks order (main_tp, tariff_profile, line_type) ascending, NULLs last,
+    so the smallest rank of a group also carries the group's smallest
+    (main_tp, tariff_profile). The lookup is a bounded catalogue, ranked in
+    one task.
     """
-    return offers.withColumn("_plan_rank", _dense_rank("main_tp", "tariff_profile", "line_type")).withColumn(
-        "_plan_any_rank", _dense_rank("main_tp", "tariff_profile")
-    )
+    return offers.withColumn("_plan_rank", _dense_rank("main_tp", "tariff_profile", "line_type"))
 
 
 def rank_cells(cells: DataFrame) -> DataFrame:
@@ -212,8 +211,7 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
                    offers: DataFrame, cells: DataFrame, run_date: str, broadcast_dims: bool = True) -> DataFrame:
     """Merge the ranked, enriched rows of both feeds into KPI rows.
 
-    ``side_5g`` and ``side_legacy`` carry ``_plan_rank``, ``_plan_any_rank``
-    and ``_loc_rank`` from :func:`rank_offers` and :func:`rank_cells`, whose
+    ``side_5g`` and ``side_legacy`` carry ``_plan_rank`` and ``_loc_rank`` from :func:`rank_offers` and :func:`rank_cells`, whose
     outputs ``offers`` and ``cells`` decode them again. ``side_legacy`` is the
     legacy feed before promotion, and ``members`` the 5G-side IMSIs.
     ``broadcast_dims`` says whether the decoding tables, which are no larger
@@ -221,7 +219,7 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
     """
     hint = F.broadcast if broadcast_dims else (lambda d: d)
     a = _rollup(side_5g, {"uplink_5g": F.col("uplink_vol"), "downlink_5g": F.col("downlink_vol")}, ["_plan_rank"])
-    b = _rollup(side_legacy, _split_values(), ["_plan_rank", "_plan_any_rank"])
+    b = _rollup(side_legacy, _split_values(), ["_plan_rank"])
     promoted = members.filter(F.col("servedimsi").isNotNull()).select("servedimsi", F.lit(True).alias("_promoted"))
     b = b.join(promoted, "servedimsi", "left")
     is_promoted = F.coalesce(F.col("_promoted"), F.lit(False))
@@ -236,36 +234,23 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
         F.when(is_promoted, zero).otherwise(F.col("downlink_4g")).alias("dn4_l"),
         is_promoted.alias("_promoted"),
         "_plan_rank",
-        "_plan_any_rank",
         "_loc_key",
     )
 
     plans = offers.select("_plan_rank", "main_tp", "tariff_profile", "line_type").dropDuplicates(["_plan_rank"])
-    plans_any = offers.select("_plan_any_rank", "main_tp", "tariff_profile").dropDuplicates(["_plan_any_rank"])
     places = cells.filter(F.col("_loc_rank").isNotNull()).select("_loc_rank", *GEO_COLUMNS).dropDuplicates(["_loc_rank"])
 
-    def decode(df: DataFrame, suffix: str, any_plan: bool) -> DataFrame:
+    def decode(df: DataFrame, suffix: str) -> DataFrame:
         df = df.withColumn("_loc_rank", _unpack_location("_loc_key"))
         df = df.join(hint(plans.select(
             "_plan_rank", *[F.col(c).alias(c + suffix) for c in ("main_tp", "tariff_profile", "line_type")])),
             "_plan_rank", "left")
-        if any_plan:
-            df = df.join(hint(plans_any.select(
-                "_plan_any_rank", *[F.col(c).alias(c + "_any") for c in ("main_tp", "tariff_profile")])),
-                "_plan_any_rank", "left")
         return df.join(hint(places.select(
             "_loc_rank", *[F.col(c).alias(c + suffix) for c in GEO_COLUMNS])), "_loc_rank", "left")
 
-    a = decode(a, "_5", False).drop("_plan_rank", "_loc_rank", "_loc_key")
-    b = decode(b, "_l", True).drop("_plan_rank", "_plan_any_rank", "_loc_rank", "_loc_key")
-    promoted_l = F.col("_promoted")
-    b = b.select(
-        "servedimsi", "up5_l", "dn5_l", "up4_l", "dn4_l",
-        F.when(promoted_l, F.lit("5G")).otherwise(F.col("line_type_l")).alias("line_type_l"),
-        F.when(promoted_l, F.col("main_tp_any")).otherwise(F.col("main_tp_l")).alias("main_tp_l"),
-        F.when(promoted_l, F.col("tariff_profile_any")).otherwise(F.col("tariff_profile_l")).alias("tariff_profile_l"),
-        *[c + "_l" for c in GEO_COLUMNS],
-    )
+    a = decode(a, "_5").drop("_plan_rank", "_loc_rank", "_loc_key")
+    b = decode(b, "_l").drop("_plan_rank", "_loc_rank", "_loc_key")
+    b = b.withColumn("line_type_l", F.when(F.col("_promoted"), F.lit("5G")).otherwise(F.col("line_type_l")))
     joined = a.join(b, "servedimsi", "full")
 
     def nz(c: str) -> Column:

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavelake.functions import comma_volume, dot_volume, lenient_bigint, parse_compact_timestamp, parse_usage_time
+from wavelake.functions import (
+    comma_volume,
+    dot_volume,
+    lenient_bigint,
+    parse_compact_timestamp,
+    parse_usage_time,
+    sum_slots,
+)
 from wavelake.operators.lookups import BROADCAST_MAX_ROWS, CELL_HEADER, lookup_rows
 from wavelake.operators.usage import (
     ARRIVAL_HEADER,
@@ -39,13 +46,6 @@ def offer_flags(offers: DataFrame) -> DataFrame:
     )
 
 
-def _slots(cols: list[str]) -> Column:
-    total = comma_volume(cols[0])
-    for c in cols[1:]:
-        total = total + comma_volume(c)
-    return total
-
-
 def _header_5g() -> Column:
     return F.coalesce(F.col("timeoffirstusage") == USAGE_TIME_HEADER, F.lit(False))
 
@@ -75,8 +75,8 @@ def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) ->
     el = egsn_5g.select(
         F.lit(FEED_LEGACY).alias("feed"),
         "servedimsi", "servedmsisdn", "offering_id", "cell_id", F.lit(None).cast("string").alias("timeoffirstusage"),
-        _slots(_UP_SLOTS).alias("uplink"),
-        _slots(_DOWN_SLOTS).alias("downlink"),
+        sum_slots("datavolumeuplink", LEGACY_SLOTS).alias("uplink"),
+        sum_slots("datavolumedownlink", LEGACY_SLOTS).alias("downlink"),
         _header_legacy().alias("_header"),
         F.col("offering_id").isNull().alias("_no_offer"),
         F.col("file_arriving_date").isNull().alias("_no_arrival"),
@@ -157,7 +157,7 @@ def duplicate_lookup_keys(offers: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _legacy_number(c: Column) -> Column:
     """The legacy slot rule before NULL becomes 0."""
-    return lenient_bigint(F.regexp_replace(c, ",00", ""))
+    return lenient_bigint(F.replace(c, F.lit(",00"), F.lit("")))
 
 
 def _unreadable(raw: Column, parsed: Column) -> Column:

@@ -43,10 +43,10 @@ class Staging:
     def from_parquet(cls, spark: SparkSession, folder: str) -> Staging:
         """Feeds stored as ``<folder>/<table>.parquet`` string tables."""
         return cls(
-            egsn=read_staging(spark, f"{folder}/stg_egsn.parquet"),
-            egsn_5g=read_staging(spark, f"{folder}/stg_egsn_5g.parquet"),
-            ofr=read_staging(spark, f"{folder}/stg_ofr.parquet"),
-            cell_site=read_staging(spark, f"{folder}/stg_cell_site.parquet"),
+            egsn=read_staging(spark, f"{folder}/stg_egsn.parquet", EGSN_COLUMNS),
+            egsn_5g=read_staging(spark, f"{folder}/stg_egsn_5g.parquet", EGSN_5G_COLUMNS),
+            ofr=read_staging(spark, f"{folder}/stg_ofr.parquet", OFR_COLUMNS),
+            cell_site=read_staging(spark, f"{folder}/stg_cell_site.parquet", CELL_SITE_COLUMNS),
         )
 
     @classmethod

@@ -1,3 +1,27 @@
-"""Independent SQL statements of what some jobs return, for cross-checks."""
+"""Independent SQL statements (DuckDB) of what some jobs return, by job name."""
 
-REFERENCE_SQL: dict[str, str] = {}
+from wavelake.operators import daily_sql
+
+REFERENCE_SQL: dict[str, str] = {
+    "offer_lookup": daily_sql.OFFER_LOOKUP_SQL,
+    "cell_lookup": daily_sql.CELL_LOOKUP_SQL,
+    "subscribers_5g": daily_sql.SUBSCRIBERS_5G_SQL,
+    "usage_5g_enriched": daily_sql.USAGE_5G_ENRICHED_SQL,
+    "usage_legacy_enriched": daily_sql.USAGE_LEGACY_ENRICHED_SQL,
+    "daily_usage_5g": daily_sql.DAILY_USAGE_5G_SQL,
+    "usage_by_line_type": daily_sql.USAGE_BY_LINE_TYPE_SQL,
+    "daily_usage_legacy": daily_sql.DAILY_USAGE_LEGACY_SQL,
+    "location_counts": daily_sql.LOCATION_COUNTS_SQL,
+    "dominant_location": daily_sql.DOMINANT_LOCATION_SQL,
+    "kpi_daily_subscriber": daily_sql.KPI_DAILY_SUBSCRIBER_SQL,
+    "daily_kpi_job": daily_sql.DAILY_KPI_JOB_SQL,
+    "regional_5g_volume": daily_sql.REGIONAL_5G_VOLUME_SQL,
+    "kpi_totals_by_date": daily_sql.KPI_TOTALS_BY_DATE_SQL,
+    "wilaya_5g_volume": daily_sql.WILAYA_5G_VOLUME_SQL,
+    "geography_volume_rollup": daily_sql.GEOGRAPHY_VOLUME_ROLLUP_SQL,
+    "top_subscribers_by_volume": daily_sql.TOP_SUBSCRIBERS_BY_VOLUME_SQL,
+    "line_type_mix": daily_sql.LINE_TYPE_MIX_SQL,
+    "tariff_profile_volume": daily_sql.TARIFF_PROFILE_VOLUME_SQL,
+    "fiveg_adoption_by_wilaya": daily_sql.FIVEG_ADOPTION_BY_WILAYA_SQL,
+    "upgrade_candidates": daily_sql.UPGRADE_CANDIDATES_SQL,
+}

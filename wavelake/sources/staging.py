@@ -21,19 +21,38 @@ from wavelake.schemas import STAGING_COLUMNS
 _WHOLE_LINE_SEP = "\u0000"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_sentinel(df: DataFrame, token: str = NULL_TOKEN, columns: Sequence[str] | None = None) -> DataFrame:
-    """Turn fields that are exactly ``token`` into NULL; other values are kept."""
+    """Turn fields that are exactly ``token`` into NULL; other values are kept.
+
+    Built as one ``selectExpr``, which is much cheaper to construct than
+    hundreds of separate column objects for the wide feed.
+    """
     targets = set(columns if columns is not None else df.columns)
-    return df.select(*[null_token(c, token).alias(c) if c in targets else F.col(c) for c in df.columns])
+    literal = "'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return df.selectExpr(*[
+        f"nullif({_quoted(c)}, {literal}) AS {_quoted(c)}" if c in targets else _quoted(c) for c in df.columns
+    ])
+
+
+def string_schema(columns: Sequence[str]) -> str:
+    """A schema of nullable strings with the given column names."""
+    return ", ".join(f"`{c}` string" for c in columns)
 
 
-def read_staging(spark: SparkSession, path: str, token: str = NULL_TOKEN) -> DataFrame:
+def read_staging(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                 token: str = NULL_TOKEN) -> DataFrame:
     """Read a staging table stored as Parquet strings, with ``token`` as NULL.
 
-    Projection and the NULL mapping are lazy, so a job that uses three
-    columns of a 218-column feed reads only those three from the files.
+    With ``columns`` the schema is declared instead of read from the file
+    footers. Projection and the NULL mapping are lazy, so a job that uses
+    three columns of a 218-column feed reads only those three.
     """
-    return null_sentinel(spark.read.parquet(path), token)
+    reader = spark.read.schema(string_schema(columns)) if columns else spark.read
+    return null_sentinel(reader.parquet(path), token)
 
 
 def read_lines(spark: SparkSession, path: str, skip_header: bool = True) -> DataFrame:
