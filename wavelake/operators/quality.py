@@ -196,29 +196,42 @@ def arrival_profile(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
     )
 
 
+# Columns profiled per aggregate. Wider aggregates generate code too large
+# to compile well; each chunk reads only its own columns from Parquet.
+PROFILE_CHUNK = 24
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def staging_null_profile(tables: dict[str, DataFrame], null_token: str = "?") -> DataFrame:
     """Per table and column: rows, NULL (or ``null_token``) values and empty values.
 
     ``tables`` are the raw staging tables, before the NULL token is mapped.
-    One aggregate per table computes every column's counts in one scan.
+    Columns are profiled in chunks, one single-row aggregate per chunk,
+    written as SQL expressions so that building the plan stays cheap.
     """
+    token = _sql_text(null_token)
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_total")]
-        for i, c in enumerate(df.columns):
-            col = F.col(c)
-            aggs.append(F.count_if(col.isNull() | (col == null_token)).alias(f"_n{i}"))
-            aggs.append(F.count_if(col == "").alias(f"_e{i}"))
-        one = df.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_e{i}").alias("empties"))
-            for i, c in enumerate(df.columns)
-        ])).alias("_c")
-        parts.append(one.select(F.lit(name).alias("table_name"), F.col("_total").alias("total"), stacked))
+        for start in range(0, len(df.columns), PROFILE_CHUNK):
+            chunk = df.columns[start:start + PROFILE_CHUNK]
+            aggs = ["count(1) AS _total"]
+            for i, c in enumerate(chunk):
+                q = "`" + c.replace("`", "``") + "`"
+                aggs.append(f"count_if({q} IS NULL OR {q} = {token}) AS _n{i}")
+                aggs.append(f"count_if({q} = '') AS _e{i}")
+            cells = ", ".join(f"{_sql_text(c)}, _n{i}, _e{i}" for i, c in enumerate(chunk))
+            parts.append(df.selectExpr(*aggs).selectExpr(
+                f"{_sql_text(name)} AS table_name",
+                f"stack({len(chunk)}, {cells}) AS (column_name, nulls, empties)",
+                "_total AS total",
+            ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", "_c.column_name", "total", "_c.nulls", "_c.empties")
+    return out.select("table_name", "column_name", "total", "nulls", "empties")
 
 
 def party_extract_quality(extract: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Independent SQL statements (DuckDB) of what some jobs return, by job name."""
 
-from wavelake.operators import daily_sql
+from wavelake.operators import daily_sql, party_sql, quality_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "offer_lookup": daily_sql.OFFER_LOOKUP_SQL,
@@ -24,4 +24,30 @@ REFERENCE_SQL: dict[str, str] = {
     "tariff_profile_volume": daily_sql.TARIFF_PROFILE_VOLUME_SQL,
     "fiveg_adoption_by_wilaya": daily_sql.FIVEG_ADOPTION_BY_WILAYA_SQL,
     "upgrade_candidates": daily_sql.UPGRADE_CANDIDATES_SQL,
+    "parse_party_events": party_sql.PARSE_PARTY_EVENTS_SQL,
+    "party_event_rejects": party_sql.PARTY_EVENT_REJECTS_SQL,
+    "precombine_party_events": party_sql.PRECOMBINE_PARTY_EVENTS_SQL,
+    "party_current_state": party_sql.PARTY_CURRENT_STATE_SQL,
+    "party_bootstrap_job": party_sql.PARTY_BOOTSTRAP_JOB_SQL,
+    "party_fold_changes": party_sql.PARTY_CURRENT_STATE_SQL,
+    "subscribers_by_wilaya": party_sql.SUBSCRIBERS_BY_WILAYA_SQL,
+    "top_wilayas": party_sql.TOP_WILAYAS_SQL,
+    "party_change_history": party_sql.PARTY_CHANGE_HISTORY_SQL,
+    "party_extract_quality": party_sql.PARTY_EXTRACT_QUALITY_SQL,
+    "late_event_profile": party_sql.LATE_EVENT_PROFILE_SQL,
+    "usage_volume_reconciliation": quality_sql.USAGE_VOLUME_RECONCILIATION_SQL,
+    "unknown_offer_ids": quality_sql.UNKNOWN_OFFER_IDS_SQL,
+    "unknown_cell_usage": quality_sql.UNKNOWN_CELL_USAGE_SQL,
+    "usage_duplicate_summary": quality_sql.USAGE_DUPLICATE_SUMMARY_SQL,
+    "duplicate_lookup_keys": quality_sql.DUPLICATE_LOOKUP_KEYS_SQL,
+    "malformed_volume_values": quality_sql.MALFORMED_VOLUME_VALUES_SQL,
+    "arrival_profile": quality_sql.ARRIVAL_PROFILE_SQL,
+    "staging_null_profile": quality_sql.STAGING_NULL_PROFILE_SQL,
+    "offer_usage_summary": quality_sql.OFFER_USAGE_SUMMARY_SQL,
+    "cell_traffic": quality_sql.CELL_TRAFFIC_SQL,
+    "hourly_5g_traffic": quality_sql.HOURLY_5G_TRAFFIC_SQL,
+    "imsi_msisdn_mapping": quality_sql.IMSI_MSISDN_MAPPING_SQL,
+    "unregistered_subscribers": quality_sql.UNREGISTERED_SUBSCRIBERS_SQL,
+    "segment_5g_volume": quality_sql.SEGMENT_5G_VOLUME_SQL,
+    "home_wilaya_mismatch": quality_sql.HOME_WILAYA_MISMATCH_SQL,
 }
