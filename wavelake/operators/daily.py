@@ -237,8 +237,9 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
         "_loc_key",
     )
 
-    plans = offers.select("_plan_rank", "main_tp", "tariff_profile", "line_type").dropDuplicates(["_plan_rank"])
-    places = cells.filter(F.col("_loc_rank").isNotNull()).select("_loc_rank", *GEO_COLUMNS).dropDuplicates(["_loc_rank"])
+    # A rank stands for exactly one tuple, so distinct rows are one per rank.
+    plans = offers.select("_plan_rank", "main_tp", "tariff_profile", "line_type").distinct()
+    places = cells.filter(F.col("_loc_rank").isNotNull()).select("_loc_rank", *GEO_COLUMNS).distinct()
 
     def decode(df: DataFrame, suffix: str) -> DataFrame:
         df = df.withColumn("_loc_rank", _unpack_location("_loc_key"))

@@ -62,7 +62,8 @@ def nearest_known_region(catalog: DataFrame, cell_degrees: float = GRID_DEGREES)
         probes = probes.select("id", "x", "y", (F.col("qx") + F.col("dx")).alias("gx"),
                                (F.col("qy") + F.col("dy")).alias("gy"))
         pairs = probes.join(known, ["gx", "gy"])
-        distance = F.sqrt((F.col("x") - F.col("nx")) ** 2 + (F.col("y") - F.col("ny")) ** 2)
+        dx, dy = F.col("x") - F.col("nx"), F.col("y") - F.col("ny")
+        distance = F.sqrt(dx * dx + dy * dy)
         best = pairs.groupBy("id").agg(
             F.min(F.struct(distance.alias("distance"), F.col("neighbour_id"), F.col("neighbour_region"))).alias("_b")
         ).select("id", "_b.distance", "_b.neighbour_id", "_b.neighbour_region")

@@ -6,7 +6,7 @@ party CTEs of :mod:`wavelake.operators.party_sql`.
 
 from __future__ import annotations
 
-from wavelake.operators.daily_sql import STAGING_CTES, _slot_sum, dot_volume_sql, lenient_bigint_sql
+from wavelake.operators.daily_sql import STAGING_CTES, _slot_sum, comma_volume_sql, dot_volume_sql, lenient_bigint_sql
 from wavelake.operators.party_sql import PARTY_CTES
 from wavelake.schemas import CELL_SITE_COLUMNS, EGSN_5G_COLUMNS, EGSN_COLUMNS, LEGACY_SLOTS, OFR_COLUMNS
 
@@ -167,3 +167,32 @@ FROM party p JOIN (
   GROUP BY servedmsisdn) b ON b.servedmsisdn = p.msisdn
 WHERE p.wilaya IS NULL OR p.wilaya <> b.code
 """, party=True)
+
+_SLOTS = ", ".join(
+    f"{{'slot': {i}, 'up': datavolumeuplink{i}, 'down': datavolumedownlink{i}, "
+    f"'start': ranstarttime{i}, 'end': ranendtime{i}}}"
+    for i in range(LEGACY_SLOTS)
+)
+
+
+def _compact_time(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]{{14}}') THEN TRY_STRPTIME({x}, '%Y%m%d%H%M%S') END"
+
+
+LEGACY_SLOT_USAGE_SQL = with_classified(f"""
+SELECT file_id, chargingid, servedimsi, CAST(s.slot AS INTEGER) AS slot,
+       {comma_volume_sql('s.up')} AS uplink, {comma_volume_sql('s.down')} AS downlink,
+       {_compact_time('s.start')} AS start_time, {_compact_time('s."end"')} AS end_time
+FROM (SELECT file_id, chargingid, servedimsi, unnest([{_SLOTS}]) AS s
+      FROM egsn5g
+      WHERE NOT COALESCE(offering_id = 'OFFERING_ID' OR file_arriving_date = 'File_Arriving_Date', false))
+WHERE s.up IS NOT NULL OR s.down IS NOT NULL OR s.start IS NOT NULL OR s."end" IS NOT NULL
+""")
+APPROX_HEAVY_HITTER_IMSIS_SQL = """
+WITH r AS (
+  SELECT NULLIF(servedimsi, '?') AS servedimsi FROM stg_egsn
+  WHERE COALESCE(NULLIF(timeoffirstusage, '?') <> 'timeOfFirstUsage', true) AND NULLIF(servedimsi, '?') IS NOT NULL),
+n AS (SELECT count(*) AS n FROM r)
+SELECT servedimsi, CAST(count(*) AS DOUBLE) AS records, count(*) / (SELECT n FROM n) AS share
+FROM r GROUP BY servedimsi HAVING count(*) >= 0.01 * (SELECT n FROM n)
+"""

@@ -1,6 +1,6 @@
 """Independent SQL statements (DuckDB) of what some jobs return, by job name."""
 
-from wavelake.operators import daily_sql, party_sql, quality_sql
+from wavelake.operators import daily_sql, lookups_sql, party_sql, quality_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "offer_lookup": daily_sql.OFFER_LOOKUP_SQL,
@@ -50,4 +50,9 @@ REFERENCE_SQL: dict[str, str] = {
     "unregistered_subscribers": quality_sql.UNREGISTERED_SUBSCRIBERS_SQL,
     "segment_5g_volume": quality_sql.SEGMENT_5G_VOLUME_SQL,
     "home_wilaya_mismatch": quality_sql.HOME_WILAYA_MISMATCH_SQL,
+    "legacy_slot_usage": quality_sql.LEGACY_SLOT_USAGE_SQL,
+    "approx_heavy_hitter_imsis": quality_sql.APPROX_HEAVY_HITTER_IMSIS_SQL,
+    "offer_catalog_as_of": lookups_sql.OFFER_CATALOG_AS_OF_SQL,
+    "cell_catalog_as_of": lookups_sql.CELL_CATALOG_AS_OF_SQL,
+    "cell_region_imputation": lookups_sql.CELL_REGION_IMPUTATION_SQL,
 }
