@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
@@ -27,9 +28,15 @@ FOLDER = tables("sf0.001")
 
 
 def _topic(spark, scratch, parts=3):
+    """The odd topic as files in delivery order: per partition by offset,
+    partitions side by side by the latest producer time so far."""
     events = spark.read.schema(TOPIC_SCHEMA).parquet(f"{tables('odd')}/subscription_events.parquet")
     path = f"{scratch}/topic"
-    events.repartitionByRange(parts, "offset", "partition").write.parquet(path)
+    upto = Window.partitionBy("partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = events.withColumn("_arrival", F.max("timestamp").over(upto)).withColumn(
+        "_file", F.ntile(parts).over(Window.orderBy("_arrival", "partition", "offset")))
+    for i in range(1, parts + 1):
+        ranked.filter(F.col("_file") == i).drop("_arrival", "_file").coalesce(1).write.mode("append").parquet(path)
     return events, read_event_stream(spark, "parquet", path, {"maxFilesPerTrigger": "1"})
 
 

@@ -40,7 +40,9 @@ def _slot_sum(prefix: str) -> str:
     return " + ".join(comma_volume_sql(f"{prefix}{i}") for i in range(LEGACY_SLOTS))
 
 
-STAGING_CTES = f"""
+def staging_ctes(run_date: str) -> str:
+    """The staging and KPI CTEs for one reporting day."""
+    return f"""
 egsn AS ({_nulled('stg_egsn', EGSN_COLUMNS)}),
 egsn5g AS ({_nulled('stg_egsn_5g', EGSN_5G_COLUMNS)}),
 ofr AS ({_nulled('stg_ofr', OFR_COLUMNS)}),
@@ -59,7 +61,7 @@ subs5g AS (
   SELECT DISTINCT servedimsi FROM egsn
   WHERE timeoffirstusage IS NOT NULL AND timeoffirstusage <> 'timeOfFirstUsage'),
 e5 AS (
-  SELECT '{RUN_DATE}' AS date, u.servedimsi, u.offering_id, o.line_type, o.main_tp, o.tariff_profile, u.cell_id,
+  SELECT '{run_date}' AS date, u.servedimsi, u.offering_id, o.line_type, o.main_tp, o.tariff_profile, u.cell_id,
          {dot_volume_sql('u.datavolumefbcuplink')} AS uplink_vol, {dot_volume_sql('u.datavolumefbcdownlink')} AS downlink_vol,
          c.region, c.wilaya, c.commune, c.longitude, c.latitude
   FROM egsn u JOIN offers o ON u.offering_id = o.ofr_id LEFT JOIN cells c ON u.cell_id = c.id
@@ -71,7 +73,7 @@ legacy AS (
   WHERE offering_id IS NOT NULL AND offering_id <> 'OFFERING_ID'
     AND file_arriving_date IS NOT NULL AND file_arriving_date <> 'File_Arriving_Date'),
 el AS (
-  SELECT '{RUN_DATE}' AS date, u.servedimsi, u.offering_id,
+  SELECT '{run_date}' AS date, u.servedimsi, u.offering_id,
          CASE WHEN s.servedimsi IS NOT NULL THEN '5G' ELSE o.line_type END AS line_type,
          o.main_tp, o.tariff_profile, u.cell_id, u.uplink_vol, u.downlink_vol,
          c.region, c.wilaya, c.commune, c.longitude, c.latitude
@@ -130,9 +132,12 @@ kpi_job AS (
 """
 
 
-def with_staging(select: str) -> str:
+STAGING_CTES = staging_ctes(RUN_DATE)
+
+
+def with_staging(select: str, run_date: str = RUN_DATE) -> str:
     """A statement over the staging views, with the KPI building blocks as CTEs."""
-    return f"WITH {STAGING_CTES.strip()}\n{select}"
+    return f"WITH {staging_ctes(run_date).strip()}\n{select}"
 
 
 OFFER_LOOKUP_SQL = with_staging("SELECT * FROM offers")
@@ -200,3 +205,8 @@ UPGRADE_CANDIDATES_SQL = with_staging(
     "CAST(row_number() OVER (PARTITION BY COALESCE(wilaya, 'UNKNOWN') ORDER BY vol_4g DESC, servedimsi) AS INTEGER) "
     "AS rank FROM kpi_job WHERE servedimsi IS NOT NULL AND vol_5g = 0 AND vol_4g > 0) WHERE rank <= 10"
 )
+
+BACKFILL_DATES = ("2026-05-31", "2026-06-01", "2026-06-02")
+KPI_BACKFILL_DATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({with_staging('SELECT * FROM kpi_job', d)})" for d in BACKFILL_DATES
+)

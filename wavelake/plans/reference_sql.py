@@ -15,6 +15,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dominant_location": daily_sql.DOMINANT_LOCATION_SQL,
     "kpi_daily_subscriber": daily_sql.KPI_DAILY_SUBSCRIBER_SQL,
     "daily_kpi_job": daily_sql.DAILY_KPI_JOB_SQL,
+    "kpi_backfill_dates": daily_sql.KPI_BACKFILL_DATES_SQL,
     "regional_5g_volume": daily_sql.REGIONAL_5G_VOLUME_SQL,
     "kpi_totals_by_date": daily_sql.KPI_TOTALS_BY_DATE_SQL,
     "wilaya_5g_volume": daily_sql.WILAYA_5G_VOLUME_SQL,
