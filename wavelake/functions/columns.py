@@ -69,8 +69,10 @@ def sum_slots(prefix: str, slots: int = 50) -> Column:
     small; fifty separate terms per direction compile into methods too
     large for the JIT and run several times slower.
     """
-    values = F.array(*[F.col(f"{prefix}{i}") for i in range(slots)])
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, v: total + comma_volume(v))
+    values = ", ".join(f"`{prefix}{i}`" for i in range(slots))
+    # The same rule as comma_volume, written as SQL so the plan is built in one call.
+    slot = f"coalesce(try_cast(regexp_extract(replace(v, ',00', ''), r'{_INTEGER_TEXT}', 1) AS BIGINT), 0L)"
+    return F.expr(f"aggregate(array({values}), 0L, (total, v) -> total + {slot})")
 
 
 def record_key(date: Column | str, imsi: Column | str) -> Column:

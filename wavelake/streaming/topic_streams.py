@@ -56,11 +56,23 @@ def event_rate(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
+    """Emit the earliest copy of a message the first time its group is seen.
+
+    Copies arrive in Arrow batches; only the earliest so far is kept, so a
+    message retried very many times never has to fit in memory at once.
+    """
+    seen = state.exists
+    first = None
+    for batch in batches:
+        if seen or batch.empty:
+            continue
+        candidate = batch.loc[[batch["offset"].idxmin()]]
+        if first is None or candidate["offset"].iloc[0] < first["offset"].iloc[0]:
+            first = candidate
+    if seen or first is None:
         return
     state.update((True,))
-    yield rows.loc[[rows["offset"].idxmin()], ["partition", "offset", "timestamp", "key", "value"]]
+    yield first[["partition", "offset", "timestamp", "key", "value"]]
 
 
 def start_retry_dedup(events: DataFrame, out: str, checkpoint: str, available_now: bool = False,
