@@ -130,3 +130,33 @@ def test_heavy_hitters_by_brute_force(spark):
 def test_gateway_sim_is_a_heavy_hitter(spark):
     got = rows_of(table_jobs.approx_heavy_hitter_imsis(spark, tables("sf0.01")))
     assert "001019990000001" in [r[0] for r in got]
+
+
+def test_change_history_with_one_dominant_customer(spark):
+    # Made-up messages: customer "1" sends most of them, with repeats, so its
+    # rows span several range partitions.
+    import datetime
+
+    from wavelake.operators.party import PARTY_FIELDS, party_change_history
+
+    rows = []
+    for o in range(400):
+        cid = "1" if o % 5 else str(2 + o % 3)
+        city = f"c{(o // 7) % 4}" if cid == "1" else "x"
+        rows.append((o % 2, o, datetime.datetime(2026, 6, 1) + datetime.timedelta(minutes=o), cid,
+                     "f", None, city, "16", "07", "GOLD"))
+    schema = ("partition int, offset bigint, timestamp timestamp, Id string, first_name string, last_name string, "
+              "city string, wilaya string, msisdn string, segmentation_category string")
+    parsed = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in party_change_history(parsed, parts=7).collect())
+    expected = []
+    by_id = {}
+    for r in sorted(rows, key=lambda r: (r[3], r[1], r[0])):
+        by_id.setdefault(r[3], []).append(r)
+    for cid, msgs in by_id.items():
+        kept = [m for i, m in enumerate(msgs) if i == 0 or m[4:] != msgs[i - 1][4:]]
+        for i, m in enumerate(kept):
+            nxt = kept[i + 1][2] if i + 1 < len(kept) else None
+            expected.append((cid, m[0], m[1], *m[4:], m[2], nxt, nxt is None))
+    assert len(PARTY_FIELDS) == 6
+    assert got == sorted(expected)

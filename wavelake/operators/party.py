@@ -9,11 +9,12 @@ of that id whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelake.functions import decode_payload, wilaya_from_postal
 from wavelake.operators.keyed import precombine, upsert
+from wavelake.operators.sequence import range_ordered, with_next, with_previous
 from wavelake.schemas import PARTY_COLUMNS
 
 # The event fields read, all as strings: a JSON number keeps its text, and a
@@ -115,29 +116,30 @@ def party_current_state(extract: DataFrame, events: DataFrame) -> DataFrame:
     return apply_party_changes(party_projection(extract), accepted_events(parse_party_events(events)))
 
 
-def party_change_history(parsed: DataFrame) -> DataFrame:
+def party_change_history(parsed: DataFrame, parts: int | None = None) -> DataFrame:
     """Versioned customer attributes, one row per effective change.
 
     Per id, in (offset, partition) order, a message whose six fields equal
     (NULL-safe) those of the one before it changes nothing and is dropped.
     ``valid_to`` is the next kept message's time, so it can precede
-    ``valid_from`` when producer times run late.
+    ``valid_from`` when producer times run late. Messages are range-
+    partitioned by id and offset, so one very active customer is spread
+    over many tasks; the session must have a checkpoint directory.
     """
-    accepted = accepted_events(parsed)
-    order = Window.partitionBy("Id").orderBy("offset", "partition")
-    same = F.lit(True)
+    order = ["offset", "partition"]
+    ranged = range_ordered(accepted_events(parsed), "Id", order, parts)
+    with_prev = with_previous(ranged, "Id", order, PARTY_FIELDS)
+    same = F.col("prev_exists")
     for c in PARTY_FIELDS:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(order))
-    first = F.lag("offset").over(order).isNull()
-    kept = accepted.withColumn("_changes", first | ~same).filter(F.col("_changes")).drop("_changes")
-    nxt = F.lead("timestamp").over(order)
-    is_last = F.lead("offset").over(order).isNull()
-    return kept.select(
+        same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
+    kept = with_prev.filter(~same).select(*ranged.columns)
+    versions = with_next(kept, "Id", order, ["timestamp"])
+    return versions.select(
         "Id",
         "partition",
         "offset",
         *PARTY_FIELDS,
         F.col("timestamp").alias("valid_from"),
-        nxt.alias("valid_to"),
-        is_last.alias("is_current"),
+        F.col("next_timestamp").alias("valid_to"),
+        (~F.col("next_exists")).alias("is_current"),
     )
