@@ -394,6 +394,67 @@ def legacy_slot_usage(egsn_5g: DataFrame) -> DataFrame:
     )
 
 
+
+
+def subscriber_mobility(classified: DataFrame, cells: DataFrame, run_date: str) -> DataFrame:
+    """Per subscriber on the day: accepted 5G-side records, and how many cells,
+    wilayas and regions they were served by.
+
+    Records are counted once each, before any lookup join; distinct counts
+    take every lookup row of a used cell, and records on a cell id that
+    the lookup does not know are counted apart.
+    """
+    usage = classified.filter((F.col("feed") == FEED_5G) & (F.col("reason") == "accepted"))
+    per_cell = usage.groupBy("servedimsi", "cell_id").agg(F.count(F.lit(1)).alias("_n"))
+    ids = _checked_broadcast(cells.select(F.col("id").alias("_known")).distinct())
+    flagged = per_cell.join(ids, per_cell["cell_id"] == ids["_known"], "left")
+    counts = flagged.groupBy("servedimsi").agg(
+        F.sum("_n").alias("records"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("unknown_cell_records"),
+        F.countDistinct("cell_id").alias("cells"),
+    )
+    geo = _checked_broadcast(cells.select(F.col("id").alias("_cell"), "wilaya", "region").distinct())
+    places = per_cell.join(geo, per_cell["cell_id"] == geo["_cell"], "inner").groupBy("servedimsi").agg(
+        F.countDistinct("wilaya").alias("wilayas"), F.countDistinct("region").alias("regions")
+    )
+    zero = F.lit(0).cast("bigint")
+    return counts.join(places, counts["servedimsi"].eqNullSafe(places["servedimsi"]), "left").select(
+        F.lit(run_date).alias("date"),
+        counts["servedimsi"],
+        "records",
+        "cells",
+        F.coalesce("wilayas", zero).alias("wilayas"),
+        F.coalesce("regions", zero).alias("regions"),
+        "unknown_cell_records",
+    )
+
+
+def offer_version_conflicts(classified: DataFrame, offers: DataFrame) -> DataFrame:
+    """Offer ids whose lookup rows disagree on line type, plan or tariff profile.
+
+    Counts distinct non-NULL values of each attribute over the id's rows,
+    and the accepted usage records of each feed that carry the id, which
+    the KPI multiplies by the id's row count.
+    """
+    versions = offers.groupBy("ofr_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("line_type").alias("line_types"),
+        F.countDistinct("main_tp").alias("main_tps"),
+        F.countDistinct("tariff_profile").alias("tariff_profiles"),
+    ).filter((F.col("line_types") > 1) | (F.col("main_tps") > 1) | (F.col("tariff_profiles") > 1))
+    usage = classified.filter(F.col("reason") == "accepted").groupBy("offering_id").agg(
+        F.count_if(F.col("feed") == FEED_5G).alias("records_5g"),
+        F.count_if(F.col("feed") == FEED_LEGACY).alias("records_legacy"),
+    )
+    joined = versions.join(usage, versions["ofr_id"] == usage["offering_id"], "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "ofr_id", "rows", "line_types", "main_tps", "tariff_profiles",
+        F.coalesce("records_5g", zero).alias("records_5g"),
+        F.coalesce("records_legacy", zero).alias("records_legacy"),
+    )
+
+
 __all__ = [
     "arrival_profile",
     "cell_traffic",
@@ -413,4 +474,6 @@ __all__ = [
     "unregistered_subscribers",
     "usage_duplicate_summary",
     "usage_volume_reconciliation",
+    "subscriber_mobility",
+    "offer_version_conflicts",
 ]

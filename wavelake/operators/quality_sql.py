@@ -196,3 +196,29 @@ n AS (SELECT count(*) AS n FROM r)
 SELECT servedimsi, CAST(count(*) AS DOUBLE) AS records, count(*) / (SELECT n FROM n) AS share
 FROM r GROUP BY servedimsi HAVING count(*) >= 0.01 * (SELECT n FROM n)
 """
+SUBSCRIBER_MOBILITY_SQL = with_classified("""
+SELECT '2026-06-01' AS date, c.servedimsi, c.records, c.cells, COALESCE(p.wilayas, 0) AS wilayas,
+       COALESCE(p.regions, 0) AS regions, c.unknown_cell_records
+FROM (
+  SELECT servedimsi, count(*) AS records, count(DISTINCT cell_id) AS cells,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cells x WHERE x.id = k.cell_id)) AS unknown_cell_records
+  FROM classified k WHERE feed = '5g' AND reason = 'accepted' GROUP BY servedimsi) c
+LEFT JOIN (
+  SELECT k.servedimsi, count(DISTINCT x.wilaya) AS wilayas, count(DISTINCT x.region) AS regions
+  FROM classified k JOIN cells x ON x.id = k.cell_id
+  WHERE k.feed = '5g' AND k.reason = 'accepted' GROUP BY k.servedimsi) p
+  ON p.servedimsi IS NOT DISTINCT FROM c.servedimsi
+""")
+OFFER_VERSION_CONFLICTS_SQL = with_classified("""
+SELECT v.ofr_id, v.rows, v.line_types, v.main_tps, v.tariff_profiles,
+       COALESCE(u.records_5g, 0) AS records_5g, COALESCE(u.records_legacy, 0) AS records_legacy
+FROM (
+  SELECT ofr_id, count(*) AS rows, count(DISTINCT line_type) AS line_types, count(DISTINCT main_tp) AS main_tps,
+         count(DISTINCT tariff_profile) AS tariff_profiles
+  FROM offers GROUP BY ofr_id
+  HAVING count(DISTINCT line_type) > 1 OR count(DISTINCT main_tp) > 1 OR count(DISTINCT tariff_profile) > 1) v
+LEFT JOIN (
+  SELECT offering_id, count(*) FILTER (WHERE feed = '5g') AS records_5g,
+         count(*) FILTER (WHERE feed = 'legacy') AS records_legacy
+  FROM classified WHERE reason = 'accepted' GROUP BY offering_id) u ON u.offering_id = v.ofr_id
+""")

@@ -44,12 +44,12 @@ def usage_segments(kpi: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataF
     segment 0 holds the subscribers furthest from 5G.
     """
     features = segment_features(kpi)
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed),
     ])
-    model = pipeline.fit(features)
+    model = stages.fit(features)
     clustered = model.transform(features).drop("_raw", "_features")
     order = clustered.groupBy("_cluster").agg(F.avg("share_5g").alias("_share"), F.avg("log_vol_4g").alias("_v4"))
     ranks = order.select(

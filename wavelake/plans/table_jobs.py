@@ -268,6 +268,17 @@ def imsi_msisdn_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return quality.imsi_msisdn_mapping(_classified(spark, folder))
 
 
+def subscriber_mobility(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    st = staging(spark, folder)
+    return quality.subscriber_mobility(_classified(spark, folder), lookups.cell_lookup(st.cell_site), run_date)
+
+
+def offer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    st = staging(spark, folder)
+    offers = lookups.offer_lookup(st.ofr)
+    return quality.offer_version_conflicts(quality.classified_usage(st.egsn, st.egsn_5g, offers), offers)
+
+
 def device_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
     shared_folder(spark)
     st = staging(spark, folder)
