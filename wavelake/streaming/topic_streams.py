@@ -26,6 +26,21 @@ EVENT_RATE_SCHEMA = "window_start timestamp, window_end timestamp, event_type st
 FIRST_DELIVERY_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    State of window counts and of seen messages can outgrow executor memory;
+    RocksDB keeps it on local disk, with changes checkpointed as usual.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -38,6 +53,7 @@ def start_event_rate(events: DataFrame, out: str, checkpoint: str, window: str =
     Updated counts are published each trigger as one batch folder under
     ``out``; state for windows older than the watermark is dropped.
     """
+    use_disk_state_store(events.sparkSession)
     typed = events.select("timestamp", event_type(F.col("value")).alias("event_type")).withWatermark(
         "timestamp", lateness
     )
@@ -82,6 +98,7 @@ def start_retry_dedup(events: DataFrame, out: str, checkpoint: str, available_no
     The file sink commits each batch's files in its log exactly once, so
     readers of ``out`` never see a message twice, even across restarts.
     """
+    use_disk_state_store(events.sparkSession)
     firsts = events.groupBy("partition", "key", "value").applyInPandasWithState(
         _first_delivery,
         outputStructType=FIRST_DELIVERY_SCHEMA,

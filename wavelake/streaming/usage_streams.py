@@ -107,8 +107,12 @@ def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFra
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, landed, batch_id)
-        refresh_kpi(spark, batch, landed, offers, cells, table_path, run_date)
+        batch.persist()
+        try:
+            write_batch(batch, landed, batch_id)
+            refresh_kpi(spark, batch, landed, offers, cells, table_path, run_date)
+        finally:
+            batch.unpersist()
 
     writer = narrow_usage(egsn, egsn_5g).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
     return _trigger(writer, available_now, interval).start()
