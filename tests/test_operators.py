@@ -160,3 +160,15 @@ def test_change_history_with_one_dominant_customer(spark):
             expected.append((cid, m[0], m[1], *m[4:], m[2], nxt, nxt is None))
     assert len(PARTY_FIELDS) == 6
     assert got == sorted(expected)
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up chain of 64 SIMs, each sharing one device with the next.
+    n = 64
+    names = [f"s{i:03d}" for i in range(n)]
+    edges = spark.createDataFrame(
+        [(names[i], f"d{i}") for i in range(n - 1)] + [(names[i + 1], f"d{i}") for i in range(n - 1)],
+        "vertex string, hub string")
+    vertices = spark.createDataFrame([(v,) for v in names], "vertex string")
+    labels = {r["vertex"]: r["label"] for r in connected_components(vertices, edges).collect()}
+    assert set(labels.values()) == {"s000"}

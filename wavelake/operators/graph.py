@@ -5,8 +5,9 @@ Two IMSIs are linked when they are seen with the same device (the first
 minimum-label propagation over the bipartite IMSI-device graph: each
 round, a device takes the smallest label of its IMSIs and each IMSI the
 smallest label of its devices. Every round is two joins and two hash
-aggregates; the label table is checkpointed each round, so lineage stays
-short and a lost executor recomputes at most one round.
+aggregates, plus a pointer-jumping join; the label table is checkpointed
+each round, so lineage stays short and a lost executor recomputes at most
+one round.
 """
 
 from __future__ import annotations
@@ -43,17 +44,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex of each vertex's component in a bipartite graph.
 
     ``vertices`` has ``vertex``; ``edges`` has (``vertex``, ``hub``), one row
-    per distinct link. Returns (``vertex``, ``label``). Runs until no label
-    changes; the session must have a checkpoint directory.
+    per distinct link. Returns (``vertex``, ``label``). Each round spreads
+    the smallest label through the hubs, then lets every vertex take its
+    label's own label (pointer jumping), so long chains settle in a number
+    of rounds logarithmic in their length. Runs until no label changes;
+    the session must have a checkpoint directory.
     """
     labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
     edges = edges.checkpoint()
     while True:
         hub_labels = edges.join(labels, "vertex").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_labels, "hub").groupBy("vertex").agg(F.min("hub_label").alias("offered"))
-        updated = labels.join(offered, "vertex", "left").select(
-            "vertex", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_moved"),
+        spread = labels.join(offered, "vertex", "left").select(
+            "vertex", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
+        )
+        jumps = spread.select(F.col("vertex").alias("_target"), F.col("label").alias("_jump"))
+        jumped = spread.join(jumps, spread["label"] == jumps["_target"], "left").select(
+            "vertex", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
+        )
+        updated = jumped.join(labels.withColumnRenamed("label", "_old"), "vertex").select(
+            "vertex", "label", (F.col("label") < F.col("_old")).alias("_moved")
         ).checkpoint()
         moved = updated.filter(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
