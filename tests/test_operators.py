@@ -172,3 +172,17 @@ def test_components_on_a_long_chain(spark):
     vertices = spark.createDataFrame([(v,) for v in names], "vertex string")
     labels = {r["vertex"]: r["label"] for r in connected_components(vertices, edges).collect()}
     assert set(labels.values()) == {"s000"}
+
+
+def test_ranked_locations_agree_with_dominant(spark):
+    from wavelake.operators import daily
+
+    e5, el = table_jobs.usage_5g_enriched(spark, tables("odd")), table_jobs.usage_legacy_enriched(spark, tables("odd"))
+    counts = daily.location_counts(e5, el)
+    first = daily.rank_locations(counts).filter("rank = 1").drop("rank")
+    assert rows_of(first) == rows_of(daily.dominant_location(counts))
+    usage = daily.daily_usage_5g(e5)
+    with_place = daily.attach_location(usage, daily.dominant_location(counts).filter("side = '5g'"))
+    assert with_place.count() == usage.count()
+    plans = daily.representative_offer(e5)
+    assert rows_of(plans) == rows_of(usage.select("date", "servedimsi", "main_tp", "tariff_profile", "line_type"))

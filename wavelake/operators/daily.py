@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from wavelake.functions import key_field, nulls_last_key, record_key
 from wavelake.operators.lookups import BROADCAST_MAX_ROWS, lookup_rows
 from wavelake.operators.usage import (
-    LEGACY_LINE_TYPES,
     enrich_5g,
+    filter_line_types,
     enrich_legacy,
     join_cells,
     join_offers,
@@ -88,7 +88,7 @@ def usage_by_line_type(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _split_values(up: str = "uplink_vol", down: str = "downlink_vol") -> dict[str, Column]:
+def split_by_generation(up: str = "uplink_vol", down: str = "downlink_vol") -> dict[str, Column]:
     """Legacy volumes routed to a 5G or a non-5G column, with 0 in the other."""
     is_5g = F.col("line_type") == "5G"
     zero = F.lit(0).cast("bigint")
@@ -101,7 +101,7 @@ def _split_values(up: str = "uplink_vol", down: str = "downlink_vol") -> dict[st
 
 
 def _split_sums() -> list[Column]:
-    return [F.sum(v).alias(n) for n, v in _split_values().items()]
+    return [F.sum(v).alias(n) for n, v in split_by_generation().items()]
 
 
 def daily_usage_legacy(enriched: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
     """
     hint = F.broadcast if broadcast_dims else (lambda d: d)
     a = _rollup(side_5g, {"uplink_5g": F.col("uplink_vol"), "downlink_5g": F.col("downlink_vol")}, ["_plan_rank"])
-    b = _rollup(side_legacy, _split_values(), ["_plan_rank"])
+    b = _rollup(side_legacy, split_by_generation(), ["_plan_rank"])
     promoted = members.filter(F.col("servedimsi").isNotNull()).select("servedimsi", F.lit(True).alias("_promoted"))
     b = b.join(promoted, "servedimsi", "left")
     is_promoted = F.coalesce(F.col("_promoted"), F.lit(False))
@@ -252,25 +252,80 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
     a = decode(a, "_5").drop("_plan_rank", "_loc_rank", "_loc_key")
     b = decode(b, "_l").drop("_plan_rank", "_loc_rank", "_loc_key")
     b = b.withColumn("line_type_l", F.when(F.col("_promoted"), F.lit("5G")).otherwise(F.col("line_type_l")))
-    joined = a.join(b, "servedimsi", "full")
-
-    def nz(c: str) -> Column:
-        return F.coalesce(F.col(c), zero)
-
-    has_imsi = F.col("servedimsi").isNotNull()
+    merged = join_feeds(a, b, ["servedimsi"])
     date = F.lit(run_date)
-    geo = [F.when(has_imsi, F.coalesce(F.col(c + "_5"), F.col(c + "_l"))).alias(c) for c in GEO_COLUMNS]
-    return joined.select(
+    return merged.select(
         date.alias("date"),
         "servedimsi",
-        F.coalesce(F.col("line_type_5"), F.col("line_type_l")).alias("line_type"),
-        (nz("up4_l") + nz("dn4_l")).alias("vol_4g"),
-        (nz("uplink_5g") + nz("downlink_5g") + nz("up5_l") + nz("dn5_l")).alias("vol_5g"),
+        *prefer_5g_attributes(["line_type"], default=None),
+        *total_volumes(["up4_l", "dn4_l"], ["uplink_5g", "downlink_5g", "up5_l", "dn5_l"]),
         record_key(date, F.col("servedimsi")).alias("record_key"),
-        F.coalesce(F.col("main_tp_5"), F.col("main_tp_l"), F.lit(UNKNOWN)).alias("main_tp"),
-        F.coalesce(F.col("tariff_profile_5"), F.col("tariff_profile_l"), F.lit(UNKNOWN)).alias("tariff_profile"),
-        *geo,
+        *prefer_5g_attributes(["main_tp", "tariff_profile"], default=UNKNOWN),
+        *location_per_column(GEO_COLUMNS),
+    )
+
+
+def join_feeds(side_5g: DataFrame, side_legacy: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer join of the two feeds' per-subscriber rows on ``keys``.
+
+    Key columns are merged; a NULL key never matches, so each side's
+    NULL-IMSI row stays a row of its own.
+    """
+    return side_5g.join(side_legacy, keys, "full")
+
+
+def total_volumes(volumes_4g: list[str], volumes_5g: list[str]) -> list[Column]:
+    """``vol_4g`` and ``vol_5g`` as sums of the given columns, NULL counting 0."""
+    zero = F.lit(0).cast("bigint")
+
+    def total(cols: list[str]) -> Column:
+        out = F.coalesce(F.col(cols[0]), zero)
+        for c in cols[1:]:
+            out = out + F.coalesce(F.col(c), zero)
+        return out
+
+    return [total(volumes_4g).alias("vol_4g"), total(volumes_5g).alias("vol_5g")]
+
+
+def prefer_5g_attributes(columns: list[str], default: str | None) -> list[Column]:
+    """Per column, the 5G side's value (``<c>_5``), else the legacy side's
+    (``<c>_l``), else ``default``."""
+    fallback = [] if default is None else [F.lit(default)]
+    return [F.coalesce(F.col(c + "_5"), F.col(c + "_l"), *fallback).alias(c) for c in columns]
+
+
+def location_per_column(columns: list[str]) -> list[Column]:
+    """Location columns taken from the 5G side, else the legacy side, column by
+    column; rows without an IMSI get none."""
+    has_imsi = F.col("servedimsi").isNotNull()
+    return [F.when(has_imsi, F.coalesce(F.col(c + "_5"), F.col(c + "_l"))).alias(c) for c in columns]
+
+
+def attach_location(totals: DataFrame, locations: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per-subscriber totals with their dominant location (left join on ``keys``)."""
+    keys = keys or KEYS
+    return totals.join(locations.select(*keys, *GEO_COLUMNS), keys, "left")
+
+
+def representative_offer(enriched: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One plan per group: the smallest (main_tp, tariff_profile, line_type), NULLs last."""
+    keys = keys or KEYS
+    picked = enriched.groupBy(*keys).agg(F.min(_plan_key("main_tp", "tariff_profile", "line_type")).alias("_plan"))
+    return picked.select(
+        *keys,
+        key_field("_plan", 0).alias("main_tp"),
+        key_field("_plan", 1).alias("tariff_profile"),
+        key_field("_plan", 2).alias("line_type"),
+    )
+
+
+def rank_locations(counts: DataFrame) -> DataFrame:
+    """``location_counts`` rows ranked within (side, date, servedimsi): most
+    records first, then geography ascending with NULLs last."""
+    order = Window.partitionBy("side", *KEYS).orderBy(
+        F.col("records").desc(), *[F.col(c).asc_nulls_last() for c in GEO_COLUMNS]
     )
+    return counts.withColumn("rank", F.row_number().over(order))
 
 
 def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame, cells: DataFrame,
@@ -295,7 +350,7 @@ def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFra
     if cell_rows <= BROADCAST_MAX_ROWS:
         cells = F.broadcast(cells)
     side_5g = join_cells(join_offers(usage_5g, offers), cells)
-    legacy = join_offers(usage_legacy, offers).filter(F.col("line_type").isin(*LEGACY_LINE_TYPES))
+    legacy = filter_line_types(join_offers(usage_legacy, offers))
     side_legacy = join_cells(legacy, cells)
     members = usage_5g.select("servedimsi").distinct()
     return kpi_from_sides(side_5g, side_legacy, members, offers, cells, run_date, small)

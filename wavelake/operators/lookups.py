@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import lenient_float, strip_quotes
+from wavelake.operators.usage import drop_header_rows, require_values
 
 # Largest lookup, in rows, that is shipped whole to every task. Lookup rows
 # are a handful of short strings, so this bounds a broadcast at tens of MB.
@@ -51,9 +52,8 @@ def offer_lookup(ofr: DataFrame) -> DataFrame:
         strip_quotes("main_tp").alias("main_tp"),
         strip_quotes("tariff_profile").alias("tariff_profile"),
     )
-    return cleaned.filter(
-        F.col("ofr_id").isNotNull() & (F.col("ofr_id") != "") & (F.col("ofr_id") != OFFER_HEADER)
-    )
+    return drop_header_rows(require_values(cleaned, not_null=["ofr_id"], not_empty=["ofr_id"]),
+                            {"ofr_id": OFFER_HEADER})
 
 
 def cell_lookup(cell_site: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def cell_lookup(cell_site: DataFrame) -> DataFrame:
 
     Text is kept as given. ``altitude`` holds the latitude.
     """
-    return cell_site.filter(F.col("id").isNotNull() & (F.col("id") != CELL_HEADER)).select(
+    kept = drop_header_rows(require_values(cell_site, not_null=["id"]), {"id": CELL_HEADER})
+    return kept.select(
         "id",
         "region",
         "wilaya",

@@ -52,27 +52,33 @@ def event_document(value: Column) -> Column:
     return F.from_json(decode_payload(value), EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE"})
 
 
-def parse_party_events(events: DataFrame) -> DataFrame:
-    """One party-shaped row per message, with its partition, offset and time.
+def extract_party_fields(document: Column) -> list[Column]:
+    """The seven party columns pulled from a parsed event document.
 
-    ``wilaya`` is the first two characters of the postal code. Missing or
-    malformed fields give NULL; unreadable messages give all-NULL fields.
+    ``wilaya`` is the first two characters of the postal code; missing or
+    malformed fields give NULL.
     """
-    doc = events.select("partition", "offset", "timestamp", event_document(F.col("value")).alias("_doc"))
-    customer = F.col("_doc.customer")
+    customer = document.getField("customer")
     address = customer.getField("legal-address")
-    return doc.select(
-        "partition",
-        "offset",
-        "timestamp",
+    return [
         customer.getField("id").alias("Id"),
         customer.getField("first-name").alias("first_name"),
         customer.getField("last-name").alias("last_name"),
         address.getField("city").alias("city"),
         wilaya_from_postal(address.getField("postal-code")).alias("wilaya"),
-        F.col("_doc.subscription.msisdn").alias("msisdn"),
+        document.getField("subscription").getField("msisdn").alias("msisdn"),
         customer.getField("segmentation-category").alias("segmentation_category"),
-    )
+    ]
+
+
+def parse_party_events(events: DataFrame) -> DataFrame:
+    """One party-shaped row per message, with its partition, offset and time.
+
+    Each value is decoded and parsed once; unreadable messages give
+    all-NULL fields.
+    """
+    doc = events.select("partition", "offset", "timestamp", event_document(F.col("value")).alias("_doc"))
+    return doc.select("partition", "offset", "timestamp", *extract_party_fields(F.col("_doc")))
 
 
 def _usable_id() -> Column:

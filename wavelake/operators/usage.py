@@ -13,6 +13,8 @@ projection after the scan, so no join or shuffle ever carries raw slots.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +35,47 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def drop_header_rows(df: DataFrame, titles: dict[str, str]) -> DataFrame:
+    """Drop rows where a column holds its header title (exact, case-sensitive).
+
+    Like any comparison, this also drops rows where that column is NULL.
+    """
+    keep = F.lit(True)
+    for column, title in titles.items():
+        keep = keep & (F.col(column) != title)
+    return df.filter(keep)
+
+
+def require_values(df: DataFrame, not_null: Sequence[str] = (), not_empty: Sequence[str] = ()) -> DataFrame:
+    """Keep rows whose ``not_null`` columns are set and ``not_empty`` columns are not ''."""
+    keep = F.lit(True)
+    for column in not_null:
+        keep = keep & F.col(column).isNotNull()
+    for column in not_empty:
+        keep = keep & (F.col(column) != "")
+    return df.filter(keep)
+
+
+def filter_line_types(df: DataFrame, allowed: Sequence[str] = LEGACY_LINE_TYPES) -> DataFrame:
+    """Keep rows whose offer line type is exactly one of ``allowed``."""
+    return df.filter(F.col("line_type").isin(*allowed))
+
+
+def stamp_date(df: DataFrame, run_date: str) -> DataFrame:
+    """Add the reporting day as the string column ``date``."""
+    return df.withColumn("date", F.lit(run_date))
+
+
 def has_usage_time(egsn: DataFrame) -> DataFrame:
     """5G-side rows with a usage time that are not the file's header row."""
-    t = F.col("timeoffirstusage")
-    return egsn.filter(t.isNotNull() & (t != USAGE_TIME_HEADER))
+    return drop_header_rows(require_values(egsn, not_null=["timeoffirstusage"]),
+                            {"timeoffirstusage": USAGE_TIME_HEADER})
 
 
 def legacy_records(egsn_5g: DataFrame) -> DataFrame:
     """Legacy rows with an offer id and an arrival date, header rows dropped."""
-    o, d = F.col("offering_id"), F.col("file_arriving_date")
-    return egsn_5g.filter(o.isNotNull() & (o != OFFERING_HEADER) & d.isNotNull() & (d != ARRIVAL_HEADER))
+    kept = require_values(egsn_5g, not_null=["offering_id", "file_arriving_date"])
+    return drop_header_rows(kept, {"offering_id": OFFERING_HEADER, "file_arriving_date": ARRIVAL_HEADER})
 
 
 def subscribers_5g(egsn: DataFrame) -> DataFrame:
@@ -104,7 +137,7 @@ def promote_5g(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
 def enrich_5g(egsn: DataFrame, offers: DataFrame, cells: DataFrame, run_date: str) -> DataFrame:
     """5G-side usage rows joined to offers and cells, dated ``run_date``."""
     usage = join_offers(usage_5g_volumes(egsn), offers)
-    return join_cells(usage, cells).withColumn("date", F.lit(run_date)).select(*ENRICHED_COLUMNS)
+    return stamp_date(join_cells(usage, cells), run_date).select(*ENRICHED_COLUMNS)
 
 
 def enrich_legacy(egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame, subscribers: DataFrame,
@@ -114,7 +147,6 @@ def enrich_legacy(egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame, subsc
     Only 3G, 4G and 5G offers are kept, and the filter runs before
     promotion, so a 2G record is dropped even for a 5G subscriber.
     """
-    usage = join_offers(usage_legacy_volumes(egsn_5g), offers)
-    usage = usage.filter(F.col("line_type").isin(*LEGACY_LINE_TYPES))
+    usage = filter_line_types(join_offers(usage_legacy_volumes(egsn_5g), offers))
     usage = promote_5g(usage, subscribers)
-    return join_cells(usage, cells).withColumn("date", F.lit(run_date)).select(*ENRICHED_COLUMNS)
+    return stamp_date(join_cells(usage, cells), run_date).select(*ENRICHED_COLUMNS)
