@@ -183,18 +183,22 @@ def rank_cells(cells: DataFrame) -> DataFrame:
     return ranked.withColumn("_loc_rank", F.when(F.col("region").isNotNull(), F.col("_loc_rank")))
 
 
-def _rollup(rows: DataFrame, values: dict[str, Column], ranks: list[str]) -> DataFrame:
-    """Per IMSI: sums of ``values``, smallest ``ranks`` and the packed best location.
+def _by_location(rows: DataFrame, values: dict[str, Column], ranks: list[str]) -> DataFrame:
+    """Per (IMSI, location rank): record count, sums of ``values`` and smallest ``ranks``.
 
-    The first aggregate groups by IMSI and location, the second by IMSI.
-    All buffers are fixed-width numbers, so both run as hash aggregates
-    with map-side partial aggregation.
+    All buffers are fixed-width numbers, so this runs as a hash aggregate
+    with map-side partial aggregation. The results add up across inputs:
+    partials of two sets of rows merge into the partials of their union.
     """
-    by_location = rows.groupBy("servedimsi", "_loc_rank").agg(
+    return rows.groupBy("servedimsi", "_loc_rank").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(v).alias(n) for n, v in values.items()],
         *[F.min(r).alias(r) for r in ranks],
     )
+
+
+def _per_subscriber(by_location: DataFrame, values: list[str], ranks: list[str]) -> DataFrame:
+    """Per IMSI: total sums, smallest ranks and the packed best location."""
     packed = F.shiftleft(F.col("_n"), _LOCATION_BITS) + (F.lit(_LOCATION_MASK) - F.col("_loc_rank"))
     return by_location.groupBy("servedimsi").agg(
         *[F.sum(n).alias(n) for n in values],
@@ -207,19 +211,44 @@ def _unpack_location(key: str) -> Column:
     return (F.lit(_LOCATION_MASK) - F.col(key).bitwiseAND(F.lit(_LOCATION_MASK))).cast("int")
 
 
+SIDE_5G_VALUES = ["uplink_5g", "downlink_5g"]
+SIDE_LEGACY_VALUES = ["uplink_5g_from_legacy", "downlink_5g_from_legacy", "uplink_4g", "downlink_4g"]
+
+
+def partials_5g(side_5g: DataFrame) -> DataFrame:
+    """Per (IMSI, location) partial totals of ranked, enriched 5G-side rows."""
+    values = {"uplink_5g": F.col("uplink_vol"), "downlink_5g": F.col("downlink_vol")}
+    return _by_location(side_5g, values, ["_plan_rank"])
+
+
+def partials_legacy(side_legacy: DataFrame) -> DataFrame:
+    """Per (IMSI, location) partial totals of ranked, enriched legacy rows, before promotion."""
+    return _by_location(side_legacy, split_by_generation(), ["_plan_rank"])
+
+
 def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFrame,
                    offers: DataFrame, cells: DataFrame, run_date: str, broadcast_dims: bool = True) -> DataFrame:
     """Merge the ranked, enriched rows of both feeds into KPI rows.
 
-    ``side_5g`` and ``side_legacy`` carry ``_plan_rank`` and ``_loc_rank`` from :func:`rank_offers` and :func:`rank_cells`, whose
-    outputs ``offers`` and ``cells`` decode them again. ``side_legacy`` is the
+    ``side_5g`` and ``side_legacy`` carry ``_plan_rank`` and ``_loc_rank``
+    from :func:`rank_offers` and :func:`rank_cells`; ``side_legacy`` is the
     legacy feed before promotion, and ``members`` the 5G-side IMSIs.
+    """
+    return kpi_from_partials(partials_5g(side_5g), partials_legacy(side_legacy), members,
+                             offers, cells, run_date, broadcast_dims)
+
+
+def kpi_from_partials(part_5g: DataFrame, part_legacy: DataFrame, members: DataFrame,
+                      offers: DataFrame, cells: DataFrame, run_date: str, broadcast_dims: bool = True) -> DataFrame:
+    """KPI rows from per-(IMSI, location) partials of both feeds.
+
+    ``offers`` and ``cells`` are the ranked lookups that decode the ranks.
     ``broadcast_dims`` says whether the decoding tables, which are no larger
     than the lookups, were checked small enough to broadcast.
     """
     hint = F.broadcast if broadcast_dims else (lambda d: d)
-    a = _rollup(side_5g, {"uplink_5g": F.col("uplink_vol"), "downlink_5g": F.col("downlink_vol")}, ["_plan_rank"])
-    b = _rollup(side_legacy, split_by_generation(), ["_plan_rank"])
+    a = _per_subscriber(part_5g, SIDE_5G_VALUES, ["_plan_rank"])
+    b = _per_subscriber(part_legacy, SIDE_LEGACY_VALUES, ["_plan_rank"])
     promoted = members.filter(F.col("servedimsi").isNotNull()).select("servedimsi", F.lit(True).alias("_promoted"))
     b = b.join(promoted, "servedimsi", "left")
     is_promoted = F.coalesce(F.col("_promoted"), F.lit(False))
@@ -328,15 +357,11 @@ def rank_locations(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order))
 
 
-def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame, cells: DataFrame,
-                   run_date: str) -> DataFrame:
-    """KPI rows from accepted usage narrowed to (servedimsi, offering_id, cell_id,
-    uplink_vol, downlink_vol), per feed, and the cleaned lookups.
+def ranked_lookups(offers: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """Ranked offer and cell lookups, broadcast when their size is checked small.
 
-    ``usage_5g`` is every 5G-side row with a usage time, which also defines
-    the IMSIs promoted to 5G on the legacy side. Both lookups are
-    size-checked and broadcast; a cell catalogue with more rows than
-    ``MAX_LOCATIONS`` is refused.
+    Returns the two lookups and whether both are broadcast. A cell
+    catalogue with more rows than ``MAX_LOCATIONS`` is refused.
     """
     offers = rank_offers(offers)
     small = lookup_rows(offers) <= BROADCAST_MAX_ROWS
@@ -346,14 +371,34 @@ def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFra
     if cell_rows > MAX_LOCATIONS:
         raise ValueError(f"cell lookup has more than {MAX_LOCATIONS} rows")
     cells = rank_cells(cells)
-    small = small and cell_rows <= BROADCAST_MAX_ROWS
     if cell_rows <= BROADCAST_MAX_ROWS:
         cells = F.broadcast(cells)
+    return offers, cells, small and cell_rows <= BROADCAST_MAX_ROWS
+
+
+def usage_partials(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame,
+                   cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Partials of both feeds and the 5G-side IMSIs, from narrowed usage rows.
+
+    ``offers`` and ``cells`` come from :func:`ranked_lookups`.
+    """
     side_5g = join_cells(join_offers(usage_5g, offers), cells)
-    legacy = filter_line_types(join_offers(usage_legacy, offers))
-    side_legacy = join_cells(legacy, cells)
+    side_legacy = join_cells(filter_line_types(join_offers(usage_legacy, offers)), cells)
     members = usage_5g.select("servedimsi").distinct()
-    return kpi_from_sides(side_5g, side_legacy, members, offers, cells, run_date, small)
+    return partials_5g(side_5g), partials_legacy(side_legacy), members
+
+
+def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame, cells: DataFrame,
+                   run_date: str) -> DataFrame:
+    """KPI rows from accepted usage narrowed to (servedimsi, offering_id, cell_id,
+    uplink_vol, downlink_vol), per feed, and the cleaned lookups.
+
+    ``usage_5g`` is every 5G-side row with a usage time, which also defines
+    the IMSIs promoted to 5G on the legacy side.
+    """
+    offers, cells, small = ranked_lookups(offers, cells)
+    part_5g, part_legacy, members = usage_partials(usage_5g, usage_legacy, offers, cells)
+    return kpi_from_partials(part_5g, part_legacy, members, offers, cells, run_date, small)
 
 
 def kpi_daily_subscriber(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame,
@@ -374,7 +419,10 @@ __all__ = [
     "enrich_5g",
     "enrich_legacy",
     "kpi_daily_subscriber",
+    "kpi_from_partials",
     "kpi_from_sides",
+    "ranked_lookups",
+    "usage_partials",
     "kpi_from_usage",
     "location_counts",
     "usage_by_line_type",

@@ -14,15 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wavelake.operators.daily import kpi_from_usage
+from wavelake.operators.daily import (
+    SIDE_5G_VALUES,
+    SIDE_LEGACY_VALUES,
+    kpi_from_partials,
+    ranked_lookups,
+    usage_partials,
+)
 from wavelake.operators.keyed import read_table, upsert_partitioned
 from wavelake.operators.usage import enrich_5g, usage_5g_volumes, usage_legacy_volumes
 from wavelake.plans.kpi_job import KPI_PRECOMBINE, read_kpi_table
 from wavelake.schemas import EGSN_5G_COLUMNS, EGSN_COLUMNS, KPI_SCHEMA
 from wavelake.sources.staging import null_sentinel
-from wavelake.streaming.batches import newest_per_key, write_batch
+from wavelake.streaming.batches import batch_folder, newest_per_key, write_batch
 
 REGION_TOTALS_SCHEMA = "region string, records bigint, volume bigint"
+SIDE_5G, SIDE_LEGACY, SIDE_MEMBER = "5g", "legacy", "member"
 NARROW_SCHEMA = (
     "feed string, servedimsi string, offering_id string, cell_id string, uplink_vol bigint, downlink_vol bigint"
 )
@@ -77,40 +84,94 @@ def narrow_usage(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
     ).select(*[f.split()[0] for f in NARROW_SCHEMA.split(", ")])
 
 
-def refresh_kpi(spark: SparkSession, new_rows: DataFrame, landed: str, offers: DataFrame, cells: DataFrame,
-                table_path: str, run_date: str) -> None:
-    """Recompute the KPI rows of the IMSIs in ``new_rows`` and upsert them.
-
-    Each affected IMSI's row is rebuilt from all of its landed usage, so
-    the table equals the batch KPI over every file landed so far.
+# Running partial totals per (side, IMSI, location rank); one version per batch.
+PARTIALS_SCHEMA = (
+    "side string, servedimsi string, _loc_rank int, _n bigint, uplink_5g bigint, downlink_5g bigint, "
+    "uplink_5g_from_legacy bigint, downlink_5g_from_legacy bigint, uplink_4g bigint, downlink_4g bigint, "
+    "_plan_rank int"
+)
+_PARTIAL_COLUMNS = [f.split()[0] for f in PARTIALS_SCHEMA.split(", ")]
+_SUMMED = ["_n", *SIDE_5G_VALUES, *SIDE_LEGACY_VALUES]
+
+
+def _as_partials(df: DataFrame, side: str) -> DataFrame:
+    present = set(df.columns)
+    return df.select(*[
+        F.lit(side).alias(c) if c == "side"
+        else (F.col(c) if c in present else F.lit(None)).cast(t).alias(c)
+        for c, t in (f.split() for f in PARTIALS_SCHEMA.split(", "))
+    ])
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Partials of several inputs added up per (side, IMSI, location rank)."""
+    return partials.groupBy("side", "servedimsi", "_loc_rank").agg(
+        *[F.sum(c).alias(c) for c in _SUMMED], F.min("_plan_rank").alias("_plan_rank")
+    ).select(*_PARTIAL_COLUMNS)
+
+
+def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The partials written by the batch before ``batch_id``, if any."""
+    if batch_id == 0:
+        return None
+    earlier = read_table(spark, batch_folder(folder, batch_id - 1), PARTIALS_SCHEMA)
+    if earlier is not None:
+        return earlier
+    versions = read_table(spark, folder, PARTIALS_SCHEMA + ", batch string")
+    if versions is None:
+        return None
+    last = versions.select("batch").distinct().filter(F.col("batch") < f"{batch_id:012d}").agg(F.max("batch")).first()[0]
+    return None if last is None else versions.filter(F.col("batch") == last).drop("batch")
+
+
+def refresh_kpi(spark: SparkSession, batch: DataFrame, batch_id: int, partials: str, offers: DataFrame,
+                cells: DataFrame, small: bool, table_path: str, run_date: str) -> None:
+    """Fold one batch of narrowed usage into the running partials and upsert
+    the KPI rows of the IMSIs it touches.
+
+    Version ``batch_id`` of the partials is the previous version plus this
+    batch's partials, so a replayed batch rebuilds the same version. Each
+    touched IMSI's row is rebuilt from its running partials, so the table
+    equals the batch KPI over every file landed so far.
     """
-    all_rows = read_table(spark, landed, NARROW_SCHEMA + ", batch string")
-    touched = new_rows.select(F.col("servedimsi").alias("_imsi")).distinct()
-    rows = all_rows.join(touched, all_rows["servedimsi"].eqNullSafe(touched["_imsi"]), "left_semi")
-    kpi = kpi_from_usage(
-        rows.filter(F.col("feed") == "5g").drop("feed", "batch"),
-        rows.filter(F.col("feed") == "legacy").drop("feed", "batch"),
-        offers, cells, run_date,
-    )
+    part_5g, part_legacy, members = usage_partials(
+        batch.filter(F.col("feed") == "5g").drop("feed"), batch.filter(F.col("feed") == "legacy").drop("feed"),
+        offers, cells)
+    new = _as_partials(part_5g, SIDE_5G).unionByName(_as_partials(part_legacy, SIDE_LEGACY)).unionByName(
+        _as_partials(members, SIDE_MEMBER))
+    previous = _previous_version(spark, partials, batch_id)
+    merged = merge_partials(new if previous is None else previous.unionByName(new))
+    write_batch(merged, partials, batch_id)
+    current = spark.read.schema(PARTIALS_SCHEMA).parquet(batch_folder(partials, batch_id))
+    touched = batch.select(F.col("servedimsi").alias("_imsi")).distinct()
+    mine = current.join(touched, current["servedimsi"].eqNullSafe(touched["_imsi"]), "left_semi")
+    side = F.col("side")
+    kpi = kpi_from_partials(
+        mine.filter(side == SIDE_5G).select("servedimsi", "_loc_rank", "_n", *SIDE_5G_VALUES, "_plan_rank"),
+        mine.filter(side == SIDE_LEGACY).select("servedimsi", "_loc_rank", "_n", *SIDE_LEGACY_VALUES, "_plan_rank"),
+        mine.filter(side == SIDE_MEMBER).select("servedimsi"),
+        offers, cells, run_date, small)
     upsert_partitioned(spark, kpi, table_path, ["record_key"], "date", [run_date], KPI_PRECOMBINE, KPI_SCHEMA)
 
 
 def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame,
-                          cells: DataFrame, landed: str, table_path: str, checkpoint: str, run_date: str,
+                          cells: DataFrame, partials: str, table_path: str, checkpoint: str, run_date: str,
                           available_now: bool = False, interval: str = "5 minutes") -> StreamingQuery:
     """Start keeping the day's KPI table current from streams of both feeds.
 
-    Each micro-batch's narrowed rows are kept as one batch folder under
-    ``landed``; then only the IMSIs they touch are recomputed and upserted
-    by ``record_key``. A replayed batch rewrites the same folder and upserts
-    the same rows, so it changes nothing.
+    Each micro-batch is narrowed, folded into running partial totals per
+    (IMSI, location) kept as one version per batch under ``partials``, and
+    only the IMSIs it touches are rebuilt and upserted by ``record_key``.
+    The cost of a batch follows the partials, not the day's raw volume. The
+    offer and cell lookups must stay the same for the day, as the partials
+    hold their ranks.
     """
+    ranked_offers, ranked_cells, small = ranked_lookups(offers, cells)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch, landed, batch_id)
-            refresh_kpi(spark, batch, landed, offers, cells, table_path, run_date)
+            refresh_kpi(spark, batch, batch_id, partials, ranked_offers, ranked_cells, small, table_path, run_date)
         finally:
             batch.unpersist()
 
