@@ -1,11 +1,12 @@
 """Streaming jobs over usage files as they land.
 
-``live_5g_volume_by_region`` keeps running totals per region of 5G-side
-records and volume; ``incremental_kpi`` keeps the day's KPI table current
-while usage files of both feeds keep landing. Both read the staging
-folders with Spark's incremental file source, which remembers in the
-checkpoint which files it has read, so a restart neither skips nor
-repeats a file.
+``start_live_5g_volume`` keeps running totals per region of 5G-side
+records and volume. ``start_incremental_kpi`` keeps the day's KPI table
+current while usage files of both feeds keep landing: each micro-batch is
+folded into running partial totals per (IMSI, location), and only the
+IMSIs it touches are rebuilt and upserted. Both read the staging folders
+with Spark's incremental file source, which remembers in the checkpoint
+which files it has read, so a restart neither skips nor repeats a file.
 """
 
 from __future__ import annotations
