@@ -43,7 +43,8 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_b
     other stored rows, repeats included, are kept as they are.
     """
     latest = precombine(incoming, keys, order_by).select(*current.columns)
-    kept = current.join(latest.select(*keys), list(keys), "left_anti")
+    # Any incoming row names a replaced key, so the anti join needs no precombine.
+    kept = current.join(incoming.select(*keys), list(keys), "left_anti")
     return kept.unionByName(latest)
 
 
