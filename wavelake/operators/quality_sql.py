@@ -222,3 +222,9 @@ LEFT JOIN (
          count(*) FILTER (WHERE feed = 'legacy') AS records_legacy
   FROM classified WHERE reason = 'accepted' GROUP BY offering_id) u ON u.offering_id = v.ofr_id
 """)
+SILVER_REGION_OVERVIEW_SQL = with_classified("""
+SELECT COALESCE(region, 'UNKNOWN') AS region, count(servedimsi) AS subscribers,
+       CAST(sum(vol_5g) AS BIGINT) AS vol_5g, CAST(sum(vol_4g) AS BIGINT) AS vol_4g,
+       (SELECT count(DISTINCT Id) FROM party) AS customers
+FROM kpi_job GROUP BY 1
+""", party=True)
