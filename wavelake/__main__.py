@@ -1,6 +1,6 @@
 """Command-line entry for the scheduled jobs.
 
-Run with ``spark-submit --py-files wavelake.zip -m wavelake <job> ...`` or
+Run with ``spark-submit --py-files wavelake.zip wavelake/__main__.py <job> ...`` or
 ``python -m wavelake <job> ...`` next to a Spark installation. The session
 comes from the submit configuration; ``spark.checkpoint.dir`` should name a
 folder shared by the cluster.
