@@ -228,3 +228,28 @@ SELECT COALESCE(region, 'UNKNOWN') AS region, count(servedimsi) AS subscribers,
        (SELECT count(DISTINCT Id) FROM party) AS customers
 FROM kpi_job GROUP BY 1
 """, party=True)
+
+
+def _device(x: str) -> str:
+    return f"CASE WHEN regexp_full_match(substr({x}, 1, 14), '[0-9]{{14}}') THEN substr({x}, 1, 14) END"
+
+
+# Components by recursive reachability over SIM pairs sharing a device;
+# quadratic in component size, which is fine for a check on small tables.
+DEVICE_SHARING_GROUPS_SQL = "WITH RECURSIVE " + ",\n".join([STAGING_CTES.strip(), f"""
+sightings AS (
+  SELECT servedimsi, {_device('servedimeisv')} AS device FROM egsn
+  WHERE timeoffirstusage IS DISTINCT FROM 'timeOfFirstUsage' AND servedimsi IS NOT NULL
+  UNION ALL
+  SELECT servedimsi, {_device('servedimei')} AS device FROM egsn5g
+  WHERE NOT COALESCE(offering_id = 'OFFERING_ID' OR file_arriving_date = 'File_Arriving_Date', false)
+    AND servedimsi IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.servedimsi AS a, b.servedimsi AS b
+  FROM sightings a JOIN sightings b ON a.device = b.device),
+reach(a, b) AS (
+  SELECT DISTINCT servedimsi, servedimsi FROM sightings
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)""".strip()]) + """
+SELECT a AS servedimsi, min(b) AS group_id, count(DISTINCT b) AS group_size FROM reach GROUP BY a
+"""
