@@ -186,3 +186,19 @@ def test_ranked_locations_agree_with_dominant(spark):
     assert with_place.count() == usage.count()
     plans = daily.representative_offer(e5)
     assert rows_of(plans) == rows_of(usage.select("date", "servedimsi", "main_tp", "tariff_profile", "line_type"))
+
+
+def test_segments_are_nearest_centroids(spark):
+    import numpy as np
+
+    from wavelake.operators.segments import FEATURES, fit_usage_segments, segment_features
+
+    features = segment_features(table_jobs.kpi_job_rows(spark, tables("sf0.01")))
+    model = fit_usage_segments(features, k=4)
+    scaler, kmeans = model.stages[1], model.stages[2]
+    mean, std = np.array(scaler.mean.toArray()), np.array(scaler.std.toArray())
+    centers = np.array([c for c in kmeans.clusterCenters()])
+    rows = model.transform(features).select(*FEATURES, "_cluster").collect()
+    x = (np.array([[r[c] for c in FEATURES] for r in rows]) - mean) / np.where(std == 0, 1, std)
+    nearest = np.argmin(((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert list(nearest) == [r["_cluster"] for r in rows]

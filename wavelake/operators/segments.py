@@ -8,7 +8,7 @@ model trains on the whole table in distributed passes; no sample is taken.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -37,6 +37,16 @@ def segment_features(kpi: DataFrame) -> DataFrame:
     )
 
 
+def fit_usage_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> PipelineModel:
+    """Fit the scaler and k-means model on per-subscriber features."""
+    stages = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed),
+    ])
+    return stages.fit(features)
+
+
 def usage_segments(kpi: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Each subscriber's segment, with the features the segment was drawn from.
 
@@ -44,18 +54,12 @@ def usage_segments(kpi: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataF
     segment 0 holds the subscribers furthest from 5G.
     """
     features = segment_features(kpi)
-    stages = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed),
-    ])
-    model = stages.fit(features)
+    model = fit_usage_segments(features, k, seed)
     clustered = model.transform(features).drop("_raw", "_features")
     order = clustered.groupBy("_cluster").agg(F.avg("share_5g").alias("_share"), F.avg("log_vol_4g").alias("_v4"))
     ranks = order.select(
         "_cluster",
-        (F.row_number().over(Window.orderBy("_share", "_v4", "_cluster")) - 1)
-        .cast("int").alias("segment"),
+        (F.row_number().over(Window.orderBy("_share", "_v4", "_cluster")) - 1).cast("int").alias("segment"),
     )
     return clustered.join(F.broadcast(ranks), "_cluster").select(
         "servedimsi", "segment", "vol_4g", "vol_5g", "line_type", "main_tp", "region", "share_5g"
