@@ -27,6 +27,7 @@ from wavelake.operators.usage import (
     USAGE_TIME_HEADER,
 )
 from wavelake.schemas import LEGACY_SLOTS
+from wavelake.sources.staging import sql_text
 
 FEED_5G = "5g"
 FEED_LEGACY = "legacy"
@@ -201,10 +202,6 @@ def arrival_profile(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
 PROFILE_CHUNK = 24
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def staging_null_profile(tables: dict[str, DataFrame], null_token: str = "?") -> DataFrame:
     """Per table and column: rows, NULL (or ``null_token``) values and empty values.
 
@@ -212,7 +209,7 @@ def staging_null_profile(tables: dict[str, DataFrame], null_token: str = "?") ->
     Columns are profiled in chunks, one single-row aggregate per chunk,
     written as SQL expressions so that building the plan stays cheap.
     """
-    token = _sql_text(null_token)
+    token = sql_text(null_token)
     parts = []
     for name, df in tables.items():
         for start in range(0, len(df.columns), PROFILE_CHUNK):
@@ -222,9 +219,9 @@ def staging_null_profile(tables: dict[str, DataFrame], null_token: str = "?") ->
                 q = "`" + c.replace("`", "``") + "`"
                 aggs.append(f"count_if({q} IS NULL OR {q} = {token}) AS _n{i}")
                 aggs.append(f"count_if({q} = '') AS _e{i}")
-            cells = ", ".join(f"{_sql_text(c)}, _n{i}, _e{i}" for i, c in enumerate(chunk))
+            cells = ", ".join(f"{sql_text(c)}, _n{i}, _e{i}" for i, c in enumerate(chunk))
             parts.append(df.selectExpr(*aggs).selectExpr(
-                f"{_sql_text(name)} AS table_name",
+                f"{sql_text(name)} AS table_name",
                 f"stack({len(chunk)}, {cells}) AS (column_name, nulls, empties)",
                 "_total AS total",
             ))

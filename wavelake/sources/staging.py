@@ -25,6 +25,11 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_sentinel(df: DataFrame, token: str = NULL_TOKEN, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn fields that are exactly ``token`` into NULL; other values are kept.
 
@@ -32,7 +37,7 @@ def null_sentinel(df: DataFrame, token: str = NULL_TOKEN, columns: Sequence[str]
     hundreds of separate column objects for the wide feed.
     """
     targets = set(columns if columns is not None else df.columns)
-    literal = "'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    literal = sql_text(token)
     return df.selectExpr(*[
         f"nullif({_quoted(c)}, {literal}) AS {_quoted(c)}" if c in targets else _quoted(c) for c in df.columns
     ])
