@@ -71,18 +71,22 @@ def extract_party_fields(document: Column) -> list[Column]:
     ]
 
 
-def parse_party_events(events: DataFrame) -> DataFrame:
+def parse_party_events(events: DataFrame, keep_text: bool = False) -> DataFrame:
     """One party-shaped row per message, with its partition, offset and time.
 
     Each value is decoded and parsed once; unreadable messages give
-    all-NULL fields.
+    all-NULL fields. With ``keep_text`` the decoded value is kept as
+    ``text``, for setting rejects apart from the same parse.
     """
-    doc = events.select("partition", "offset", "timestamp", event_document(F.col("value")).alias("_doc"))
-    return doc.select("partition", "offset", "timestamp", *extract_party_fields(F.col("_doc")))
+    text = decode_payload(F.col("value"))
+    doc = events.select("partition", "offset", "timestamp", text.alias("text"))
+    doc = doc.select("*", F.from_json(F.col("text"), EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE"}).alias("_doc"))
+    extra = ["text"] if keep_text else []
+    return doc.select("partition", "offset", "timestamp", *extract_party_fields(F.col("_doc")), *extra)
 
 
 def _usable_id() -> Column:
-    return F.col("Id").isNotNull() & (F.col("Id") != "")
+    return F.coalesce(F.col("Id") != "", F.lit(False))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -90,16 +94,14 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
     return parsed.filter(_usable_id())
 
 
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Parsed messages (with ``text``) whose customer id is NULL or empty."""
+    return parsed.filter(~_usable_id()).select("partition", "offset", "timestamp", "text")
+
+
 def party_event_rejects(events: DataFrame) -> DataFrame:
     """Messages with a NULL or empty customer id, with their decoded text."""
-    doc = events.select(
-        "partition",
-        "offset",
-        "timestamp",
-        decode_payload(F.col("value")).alias("text"),
-        event_document(F.col("value")).getField("customer").getField("id").alias("_id"),
-    )
-    return doc.filter(F.col("_id").isNull() | (F.col("_id") == "")).drop("_id")
+    return rejected(parse_party_events(events, keep_text=True))
 
 
 def precombine_party_events(parsed: DataFrame) -> DataFrame:
