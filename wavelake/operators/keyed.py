@@ -68,7 +68,8 @@ def upsert_partitioned(spark: SparkSession, incoming: DataFrame, path: str, keys
     Only ``partitions`` (values of ``partition_by``) are read, merged and
     rewritten; incoming rows of other partitions are ignored, and every
     other partition is left untouched. Rerunning with the same input
-    leaves the table as it was.
+    leaves the table as it was. Each file is sorted by ``keys``, so Parquet
+    statistics let readers of a few keys skip most row groups.
     """
     columns = [f.split()[0] for f in schema.split(", ")]
     wanted = F.col(partition_by).isin(*partitions)
@@ -78,7 +79,7 @@ def upsert_partitioned(spark: SparkSession, incoming: DataFrame, path: str, keys
         current = spark.createDataFrame([], schema)
     merged = upsert(current.select(*columns).filter(wanted), incoming, keys, order_by)
     (
-        merged.write.mode("overwrite")
+        merged.sortWithinPartitions(*keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
