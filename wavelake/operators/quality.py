@@ -452,6 +452,24 @@ def offer_version_conflicts(classified: DataFrame, offers: DataFrame) -> DataFra
     )
 
 
+
+def customer_data_activity(classified: DataFrame, party: DataFrame) -> DataFrame:
+    """Per registered wilaya: current customers, those whose phone used data,
+    and those with 5G-side usage, counted as distinct customer ids.
+
+    Usage is reduced to one row per phone number before it meets the party
+    rows, so a heavily used number costs one row in the join.
+    """
+    usage = classified.filter((F.col("reason") == "accepted") & F.col("servedmsisdn").isNotNull())
+    phones = usage.groupBy("servedmsisdn").agg(F.max(F.col("feed") == FEED_5G).alias("_on_5g"))
+    joined = party.join(phones, party["msisdn"] == phones["servedmsisdn"], "left")
+    active = F.col("servedmsisdn").isNotNull()
+    return joined.groupBy(F.coalesce(F.col("wilaya"), F.lit("UNKNOWN")).alias("wilaya")).agg(
+        F.countDistinct("Id").alias("customers"),
+        F.countDistinct(F.when(active, F.col("Id"))).alias("active_customers"),
+        F.countDistinct(F.when(active & F.col("_on_5g"), F.col("Id"))).alias("customers_5g"),
+    )
+
 __all__ = [
     "arrival_profile",
     "cell_traffic",
@@ -473,4 +491,5 @@ __all__ = [
     "usage_volume_reconciliation",
     "subscriber_mobility",
     "offer_version_conflicts",
+    "customer_data_activity",
 ]

@@ -253,3 +253,13 @@ reach(a, b) AS (
   SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)""".strip()]) + """
 SELECT a AS servedimsi, min(b) AS group_id, count(DISTINCT b) AS group_size FROM reach GROUP BY a
 """
+CUSTOMER_DATA_ACTIVITY_SQL = with_classified("""
+SELECT COALESCE(p.wilaya, 'UNKNOWN') AS wilaya, count(DISTINCT p.Id) AS customers,
+       count(DISTINCT CASE WHEN u.servedmsisdn IS NOT NULL THEN p.Id END) AS active_customers,
+       count(DISTINCT CASE WHEN u.servedmsisdn IS NOT NULL AND u.on_5g THEN p.Id END) AS customers_5g
+FROM party p
+LEFT JOIN (SELECT servedmsisdn, bool_or(feed = '5g') AS on_5g FROM classified
+           WHERE reason = 'accepted' AND servedmsisdn IS NOT NULL GROUP BY servedmsisdn) u
+  ON u.servedmsisdn = p.msisdn
+GROUP BY 1
+""", party=True)

@@ -56,6 +56,7 @@ REFERENCE_SQL: dict[str, str] = {
     "offer_version_conflicts": quality_sql.OFFER_VERSION_CONFLICTS_SQL,
     "silver_sql_access": quality_sql.SILVER_REGION_OVERVIEW_SQL,
     "device_sharing_groups": quality_sql.DEVICE_SHARING_GROUPS_SQL,
+    "customer_data_activity": quality_sql.CUSTOMER_DATA_ACTIVITY_SQL,
     "approx_heavy_hitter_imsis": quality_sql.APPROX_HEAVY_HITTER_IMSIS_SQL,
     "offer_catalog_as_of": lookups_sql.OFFER_CATALOG_AS_OF_SQL,
     "cell_catalog_as_of": lookups_sql.CELL_CATALOG_AS_OF_SQL,

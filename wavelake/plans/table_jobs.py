@@ -347,6 +347,10 @@ def segment_5g_volume(spark: SparkSession, folder: str) -> DataFrame:
     return quality.segment_5g_volume(_classified(spark, folder), party_current_state(spark, folder))
 
 
+def customer_data_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_data_activity(_classified(spark, folder), party_current_state(spark, folder))
+
+
 def home_wilaya_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     st = staging(spark, folder)
     return quality.home_wilaya_mismatch(_classified(spark, folder), st.cell_site, party_current_state(spark, folder))
