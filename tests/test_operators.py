@@ -202,3 +202,19 @@ def test_segments_are_nearest_centroids(spark):
     x = (np.array([[r[c] for c in FEATURES] for r in rows]) - mean) / np.where(std == 0, 1, std)
     nearest = np.argmin(((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert list(nearest) == [r["_cluster"] for r in rows]
+
+
+def test_neighbours_across_empty_partitions(spark):
+    from wavelake.operators.sequence import range_ordered, with_next, with_previous
+
+    rows = [("k", i, f"v{i}") for i in range(6)] + [("j", 0, "w0"), ("m", 3, "z3")]
+    df = spark.createDataFrame(rows, "key string, pos int, val string")
+    ranged = range_ordered(df, "key", ["pos"], parts=40)
+    both = with_next(with_previous(ranged, "key", ["pos"], ["val"]), "key", ["pos"], ["val"])
+    got = {(r["key"], r["pos"]): (r["prev_val"], r["next_val"]) for r in both.collect()}
+    expected = {}
+    for key in ("j", "k", "m"):
+        vals = sorted((p, v) for k, p, v in rows if k == key)
+        for i, (p, v) in enumerate(vals):
+            expected[(key, p)] = (vals[i - 1][1] if i else None, vals[i + 1][1] if i + 1 < len(vals) else None)
+    assert got == expected
