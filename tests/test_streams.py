@@ -102,3 +102,22 @@ def test_incremental_kpi_matches_batch_after_each_wave(spark, scratch):
         )
         expected = precombine(kpi_rows(so_far, "2026-06-01"), ["record_key"], KPI_PRECOMBINE)
         assert rows_of(kpi_table(spark, f"{scratch}/kpi")) == rows_of(expected)
+
+
+def test_retry_dedup_with_one_message_copied_many_times(spark, scratch):
+    # Made-up topic: one message re-sent 600 times across three files, plus a
+    # few single messages, written in offset order but shuffled within files.
+    import datetime
+
+    t0 = datetime.datetime(2026, 6, 1)
+    rows = [(b"k", b"hot", "customer-subscription", 0, o, t0, 0) for o in range(5, 605)]
+    rows += [(None, f"m{o}".encode(), "customer-subscription", 0, o, t0, 0) for o in range(5)]
+    df = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    path = f"{scratch}/topic"
+    for lo, hi in ((0, 200), (200, 400), (400, 700)):
+        df.filter((F.col("offset") >= lo) & (F.col("offset") < hi)).orderBy(F.rand(7)).coalesce(1) \
+            .write.mode("append").parquet(path)
+    stream = read_event_stream(spark, "parquet", path, {"maxFilesPerTrigger": "1"})
+    start_retry_dedup(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    kept = sorted((r["offset"], bytes(r["value"])) for r in first_deliveries_written(spark, f"{scratch}/out").collect())
+    assert kept == [(0, b"m0"), (1, b"m1"), (2, b"m2"), (3, b"m3"), (4, b"m4"), (5, b"hot")]
