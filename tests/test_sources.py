@@ -60,3 +60,23 @@ def test_publish_lines_as_messages(spark, scratch):
     publish_events(lines_as_messages(spark.read.text(f"{scratch}/lines")), fmt="parquet", path=f"{scratch}/sink")
     values = sorted(bytes(r["value"]) for r in published(spark, f"{scratch}/sink").collect())
     assert values == sorted([b'{"a":1}', b'{"a":1}', '{"b":"é"}'.encode()])
+
+
+def test_kpi_from_landed_text_equals_kpi_from_parquet(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import tables
+    from wavelake.plans.kpi_job import Staging, kpi_rows
+
+    folder = tables("sf0.001")
+    folders = {}
+    for name, sep in (("stg_egsn", "|"), ("stg_egsn_5g", "\t"), ("stg_ofr", "|"), ("stg_cell_site", "|")):
+        raw = spark.read.parquet(f"{folder}/{name}.parquet")
+        line = F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("?")) for c in raw.columns]).alias(sep.join(raw.columns))
+        out = f"{scratch}/{name}"
+        raw.select(line).repartition(3).write.option("header", "true").option("sep", "\u0000") \
+            .option("quote", "").csv(out)
+        folders[name] = out
+    from_text = kpi_rows(Staging.from_text(spark, folders), "2026-06-01")
+    from_parquet = kpi_rows(Staging.from_parquet(spark, folder), "2026-06-01")
+    assert rows_of(from_text) == rows_of(from_parquet)
