@@ -51,3 +51,14 @@ def test_partitioned_upsert_ignores_rows_outside_its_partitions(spark, scratch):
     upsert_partitioned(spark, second, table, ["k"], "date", ["d1"], ["v"], schema)
     got = rows_of(spark.read.schema(schema).parquet(table).select("k", "v", "date"))
     assert got == normalized([("a", 9, "d1"), ("b", 1, "d2")])
+
+
+def test_registration_adds_only_new_partitions(spark, scratch):
+    schema = "k string, v bigint, date string"
+    table = f"{scratch}/t"
+    for day in ("d1", "d2"):
+        df = spark.createDataFrame([("a", 1, day)], schema)
+        upsert_partitioned(spark, df, table, ["k"], "date", [day], ["v"], schema)
+        register_table(spark, "keyed_daily", table, schema, "date", [day])
+    assert sorted(r[0] for r in spark.sql("SHOW PARTITIONS keyed_daily").collect()) == ["date=d1", "date=d2"]
+    assert spark.table("keyed_daily").count() == 2

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavelake.sources.staging import sql_text
+
 
 def bulk_load(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``; duplicate keys stay."""
@@ -100,15 +102,36 @@ def fold_changes(state: DataFrame, path: str) -> None:
     state.write.mode("errorifexists").parquet(path)
 
 
+def _registered_location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _same_place(location: str, path: str) -> bool:
+    return location.rstrip("/").split(":", 1)[-1].endswith(path.rstrip("/").split(":", 1)[-1])
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: str,
-                   partition_by: str | None = None) -> None:
+                   partition_by: str | None = None, partitions: Sequence[str] | None = None) -> None:
     """Publish the Parquet table at ``path`` in the catalog as ``name``.
 
-    An existing entry is repointed; the files are never touched, as the
-    table is external. Partitions on disk are discovered and registered.
+    When ``name`` already points at ``path`` and ``partitions`` are given,
+    only those partitions are added, so a daily run does not relist the
+    table's history. Otherwise the entry is (re)created and all partitions
+    on disk are discovered. The files are never touched: the table is
+    external.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    location = _registered_location(spark, name)
+    if partition_by and partitions is not None and location and _same_place(location, path):
+        for value in partitions:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition_by} = {sql_text(value)})")
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     partitioned = f" PARTITIONED BY ({partition_by})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{partitioned} LOCATION '{path}'")

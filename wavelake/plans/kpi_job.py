@@ -84,7 +84,7 @@ def run_daily_kpi(spark: SparkSession, staging: Staging, table_path: str, run_da
     rows = kpi_rows(staging, run_date)
     upsert_partitioned(spark, rows, table_path, ["record_key"], "date", [run_date], KPI_PRECOMBINE, KPI_SCHEMA)
     if table_name:
-        register_table(spark, table_name, table_path, KPI_SCHEMA, "date")
+        register_table(spark, table_name, table_path, KPI_SCHEMA, "date", [run_date])
     return read_kpi_table(spark, table_path)
 
 
