@@ -82,7 +82,7 @@ def daily_kpi_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
 def kpi_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Run the KPI job for three dates, then the middle one again, into one table."""
     table = fresh_folder(spark, "kpi_backfill")
-    return backfill_kpi(spark, staging(spark, folder), table, BACKFILL_DATES + ["2026-06-01"])
+    return backfill_kpi(spark, staging(spark, folder), table, BACKFILL_DATES + ["2026-06-01"], "kpi_backfill")
 
 
 def offer_lookup(spark: SparkSession, folder: str) -> DataFrame:
