@@ -121,3 +121,13 @@ def test_retry_dedup_with_one_message_copied_many_times(spark, scratch):
     start_retry_dedup(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
     kept = sorted((r["offset"], bytes(r["value"])) for r in first_deliveries_written(spark, f"{scratch}/out").collect())
     assert kept == [(0, b"m0"), (1, b"m1"), (2, b"m2"), (3, b"m3"), (4, b"m4"), (5, b"hot")]
+
+
+def test_compacting_batch_outputs_keeps_newest_rows(spark, scratch):
+    from wavelake.streaming.batches import compact_newest, write_batch
+
+    schema = "region string, records bigint, volume bigint"
+    write_batch(spark.createDataFrame([("EST", 1, 10), ("SUD", 2, 20)], schema), f"{scratch}/out", 0)
+    write_batch(spark.createDataFrame([("EST", 3, 30)], schema), f"{scratch}/out", 1)
+    got = rows_of(compact_newest(spark, f"{scratch}/out", schema, ["region"], f"{scratch}/compact"))
+    assert got == [("EST", 3, 30), ("SUD", 2, 20)]
