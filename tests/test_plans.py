@@ -29,3 +29,20 @@ def test_reports_have_no_cross_products(spark):
                  "cell_region_imputation"):
         plan = _plan(getattr(table_jobs, name)(spark, tables("sf0.001")))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_lookups_beyond_the_bound_are_not_broadcast(spark):
+    from wavelake.operators.lookups import bounded_broadcast
+
+    big = spark.range(0, 100).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
+        refused = big.join(bounded_broadcast(small, max_rows=3), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(refused)
+        assert refused.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
