@@ -94,3 +94,30 @@ def test_volume_rules_on_generated_text(spark, texts):
     got = df.select("t", lenient_bigint("t"), dot_volume("t"), comma_volume("t")).collect()
     for t, lenient, dot, comma in got:
         assert (lenient, dot, comma) == (_lenient(t), _dot(t), _comma(t)), t
+
+
+_DECIMAL = re.compile(r"\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*")
+
+
+def _float_text(text):
+    if text is None:
+        return None
+    m = _DECIMAL.fullmatch(text)
+    return None if not m else float(m.group(1))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.,eN/A \t", max_size=10)), min_size=200, max_size=200))
+def test_float_rule_on_generated_text(spark, texts):
+    import struct
+
+    from wavelake.functions import lenient_float
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for t, got in df.select("t", lenient_float("t")).collect():
+        want = _float_text(t)
+        if want is None:
+            assert got is None, t
+        else:
+            as_float32 = struct.unpack("f", struct.pack("f", want))[0]
+            assert got == as_float32, t
