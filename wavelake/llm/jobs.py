@@ -11,8 +11,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelake.llm.html_text import extract_pages
 from wavelake.llm.language import fit_languages, language
+from wavelake.llm.licences import document_licences
+from wavelake.llm.neighbours import nearest
 from wavelake.llm.packing import pack_documents
+from wavelake.llm.repeats import remove_repeats
 from wavelake.llm.simhash import near_duplicates
 from wavelake.llm.token_files import file_starts, read_token_files, write_token_files
 from wavelake.llm.versions import compare_with_edits
@@ -85,3 +89,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited version, with their likenesses."""
     return compare_with_edits(documents(spark, folder))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents state, with the number of statements."""
+    return document_licences(documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest(rows, queries=F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, laid out in lines."""
+    return extract_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is covered by repeated strings, and a digest of the rest."""
+    found = remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    removed = F.expr("aggregate(_cut.removed, 0L, (n, s) -> n + s.stop - s.start)")
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("_cut.removed").cast("long").alias("n_spans"),
+        F.sha2("_cut.kept", 256).alias("kept_sha256"),
+    )
