@@ -20,7 +20,7 @@ from wavelake.llm.repeats import remove_repeats
 from wavelake.llm.simhash import near_duplicates
 from wavelake.llm.token_files import file_starts, read_token_files, write_token_files
 from wavelake.llm.versions import compare_with_edits
-from wavelake.llm.word_pieces import read_word_pieces, token_ids, token_text
+from wavelake.llm.word_pieces import read_word_pieces, token_ids_and_text
 from wavelake.plans.workspace import fresh_folder
 
 
@@ -37,13 +37,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     pieces = tokenizer(spark)
-    ids = documents(spark, folder).select("doc_id", token_ids("text", pieces).alias("ids"))
-    decoded = ids.withColumn("decoded", token_text("ids", pieces))
-    return decoded.select(
+    both = documents(spark, folder).select("doc_id", token_ids_and_text("text", pieces).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -224,6 +224,17 @@ def token_ids(text: Column | str, pieces: Broadcast) -> Column:
     return F.arrow_udf(ids_of, "array<int>")(text)
 
 
+def token_ids_and_text(text: Column | str, pieces: Broadcast) -> Column:
+    """A struct of a text's ``ids`` and the text that they decode to, made in one pass."""
+
+    def both_of(texts: pa.Array) -> pa.Array:
+        offsets, ids = pieces.value.encode(texts)
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+        return pa.StructArray.from_arrays([lists, pieces.value.decode(lists)], names=["ids", "decoded"])
+
+    return F.arrow_udf(both_of, "ids array<int>, decoded string")(text)
+
+
 def packed_token_ids(text: Column | str, pieces: Broadcast) -> Column:
     """The ids of a text as ``binary``: little-endian unsigned 32-bit integers."""
 
