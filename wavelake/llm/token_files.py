@@ -113,11 +113,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, docs_now, ids_now, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
 
         def row() -> pa.RecordBatch:
-            ends = np.cumsum([len(x) for x in ids_now])
-            content = build_file(np.array(docs_now, np.int64), ends, np.concatenate(ids_now))
+            doc_ids, lengths, ids = (np.concatenate(x) for x in zip(*waiting))
+            content = build_file(doc_ids, np.cumsum(lengths), ids)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part]), pa.array([number]), pa.array([size]), pa.array([content], pa.binary())],
                 names=["part", "number", "ids", "content"],
@@ -125,14 +125,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id:
 
         for batch in batches:
             offsets, ids = tokenizer.value.encode(batch.column(1))
-            for i, doc_id in enumerate(batch.column(0).to_pylist()):
-                docs_now.append(NO_DOC if doc_id is None else doc_id)
-                ids_now.append(np.append(ids[offsets[i] : offsets[i + 1]], np.uint32(end_id)))
-                size += len(ids_now[-1])
+            ids = np.insert(ids, offsets[1:], end_id)
+            doc_ids = batch.column(0).fill_null(NO_DOC).to_numpy()
+            offsets = offsets + np.arange(len(offsets))
+            done = 0
+            while done < len(doc_ids):
+                # The document that fills the file is its last.
+                stop = min(int(np.searchsorted(offsets, offsets[done] + FILE_IDS - size)), len(doc_ids))
+                waiting.append((doc_ids[done:stop], np.diff(offsets[done : stop + 1]), ids[offsets[done] : offsets[stop]]))
+                size += int(offsets[stop] - offsets[done])
+                done = stop
                 if size >= FILE_IDS:
                     yield row()
-                    number, docs_now, ids_now, size = number + 1, [], [], 0
-        if docs_now:
+                    number, waiting, size = number + 1, [], 0
+        if waiting:
             yield row()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 NO_MERGE = np.int32(2**31 - 1)
 LONG_WORD = 64
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 KNOWN_CHUNKS = 400_000
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
@@ -152,7 +152,8 @@ class WordPieces:
                 out += [self.special[piece]] if piece in self.special else self.words(piece)
             return out
         if chunk.isascii():
-            return ASCII_WORDS.findall(chunk.lower())
+            chunk = chunk.lower()
+            return [chunk] if chunk.isalpha() else ASCII_WORDS.findall(chunk)
         # Lower case is taken letter by letter, so a final sigma has no form of its own.
         return self.word_pattern.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
 
