@@ -218,3 +218,20 @@ def test_neighbours_across_empty_partitions(spark):
         for i, (p, v) in enumerate(vals):
             expected[(key, p)] = (vals[i - 1][1] if i else None, vals[i + 1][1] if i + 1 < len(vals) else None)
     assert got == expected
+
+
+def test_lookup_ranks_spread_over_tasks_equal_those_of_one(spark):
+    from wavelake.operators.daily import GEO_COLUMNS, rank_cells
+
+    rows = [(str(i), f"r{i % 7}" if i % 11 else None, f"w{i % 53}", None if i % 5 == 0 else f"c{i % 19}", "1", str(i % 3))
+            for i in range(3000)]
+    cells = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["cell_id", *GEO_COLUMNS]))
+    assert rows_of(rank_cells(cells, small=False).select("cell_id", "_loc_rank")) == rows_of(
+        rank_cells(cells, small=True).select("cell_id", "_loc_rank"))
+
+
+def test_table_location_is_compared_whole(spark):
+    from wavelake.operators.keyed import _same_place
+
+    assert _same_place(spark, "file:/data/kpi", "/data/kpi/")
+    assert not _same_place(spark, "file:/lake/data/kpi", "/data/kpi")

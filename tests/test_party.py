@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import normalized, rows_of
@@ -25,7 +26,7 @@ from wavelake.plans.party_table import (
 from wavelake.schemas import TOPIC_SCHEMA
 from wavelake.sources.events import read_event_stream
 from wavelake.sources.staging import scan_quoted_csv
-from wavelake.streaming.party_stream import run_party_stream
+from wavelake.streaming.party_stream import run_party_stream, start_party_stream
 
 CSV = '''Id|first_name|last_name|city|province|contact_phone|segmentation_category|unused
 1|Ana|One|"Alger|Centre"|16|0700000001|GOLD|x
@@ -111,12 +112,61 @@ def test_fold_writes_new_base(spark, bootstrapped):
     folded = rows_of(fold_party(spark, bootstrapped))
     after = read_state(spark, bootstrapped)
     assert folded == EXPECTED
-    assert after.base != before.base and after.change_set != before.change_set
+    assert after.base != before.base and after.change_set == before.change_set
     assert rows_of(spark.read.parquet(after.base)) == EXPECTED
     assert rows_of(party_rows(spark, bootstrapped)) == EXPECTED
     assert spark.read.parquet(before.base).count() == 3
 
 
+def test_restart_after_a_fold_goes_on_where_it_was(spark, bootstrapped, scratch):
+    topic = f"{scratch}/topic"
+    _messages(spark, [0, 1, 2]).coalesce(1).write.parquet(topic)
+    for offsets in ([3, 4], None):
+        stream = read_event_stream(spark, "parquet", topic, {"maxFilesPerTrigger": "1"})
+        run_party_stream(spark, stream, bootstrapped, available_now=True)
+        fold_party(spark, bootstrapped)
+        if offsets:
+            _messages(spark, offsets).coalesce(1).write.mode("append").parquet(topic)
+    assert rows_of(party_rows(spark, bootstrapped)) == EXPECTED
+    changes = spark.read.parquet(read_state(spark, bootstrapped).changes)
+    assert changes.select("batch").distinct().count() == 2  # nothing was read again
+
+
+def test_fold_under_a_running_stream(spark, bootstrapped, scratch):
+    topic = f"{scratch}/topic"
+    _messages(spark, [0, 1, 2]).coalesce(1).write.parquet(topic)
+    query = start_party_stream(spark, read_event_stream(spark, "parquet", topic), bootstrapped, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        fold_party(spark, bootstrapped)
+        _messages(spark, [3, 4]).coalesce(1).write.mode("append").parquet(topic)
+        query.processAllAvailable()
+        assert rows_of(party_rows(spark, bootstrapped)) == EXPECTED
+        bootstrap_party(spark, scan_quoted_csv(spark, f"{scratch}/party.csv"), bootstrapped)
+        _messages(spark, [3]).coalesce(1).write.mode("append").parquet(topic)
+        with pytest.raises(StreamingQueryException, match="bootstrapped anew"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def test_sql_view_sees_every_change(spark, bootstrapped, scratch):
+    from wavelake.plans.silver import publish_silver, query_silver
+    from wavelake.schemas import KPI_SCHEMA
+
+    spark.createDataFrame([], KPI_SCHEMA).write.parquet(f"{scratch}/kpi/date=2026-06-01")
+    publish_silver(spark, f"{scratch}/kpi", bootstrapped)
+    same = lambda: rows_of(query_silver(spark, "SELECT * FROM party_current")) == rows_of(party_rows(spark, bootstrapped))
+    assert same()
+    state = read_state(spark, bootstrapped)
+    write_change_batch(_messages(spark, [0, 1, 2]), state, "0")
+    assert same()
+    fold_party(spark, bootstrapped)
+    assert same()
+    write_change_batch(_messages(spark, [3, 4]), state, "1")
+    assert same() and rows_of(party_rows(spark, bootstrapped)) == EXPECTED
+
+
 def test_stream_equals_batch_on_topic(spark, scratch):
     from tests.conftest import tables
     from wavelake.operators.party import party_current_state

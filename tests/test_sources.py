@@ -80,3 +80,26 @@ def test_kpi_from_landed_text_equals_kpi_from_parquet(spark, scratch):
     from_text = kpi_rows(Staging.from_text(spark, folders), "2026-06-01")
     from_parquet = kpi_rows(Staging.from_parquet(spark, folder), "2026-06-01")
     assert rows_of(from_text) == rows_of(from_parquet)
+
+
+def test_landed_parts_scan_without_loss(spark, scratch):
+    """Landing splits large files and merges small ones; headers then stand anywhere."""
+    from wavelake.sources.staging import scan_pipe_staging
+    from wavelake.streaming.landing import land_files
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    wanted = []
+    for name, rows in [("large", 20_000), *((f"small{i}", 1) for i in range(12))]:
+        lines = [f"{name}|{i}" for i in range(rows)]
+        wanted += lines
+        with open(f"{source}/{name}.txt", "w", encoding="utf-8") as file:
+            file.write("\n".join(['"File_ID"|"N"' if rows == 1 else "FILE_ID|N", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        land_files(spark, source, f"{scratch}/staging", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = scan_pipe_staging(spark, f"{scratch}/staging", ["file_id", "n"], landed=True)
+    assert sorted("|".join(r) for r in found.collect()) == sorted(wanted)

@@ -24,6 +24,10 @@ Plan choices, made for large feeds:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +42,7 @@ from wavelake.operators.usage import (
     usage_5g_volumes,
     usage_legacy_volumes,
 )
+from wavelake.plans.workspace import shared_folder
 
 GEO_COLUMNS = ["region", "wilaya", "commune", "longitude", "latitude"]
 KEYS = ["date", "servedimsi"]
@@ -149,37 +154,51 @@ def dominant_location(counts: DataFrame) -> DataFrame:
     return best.select("side", *KEYS, *_location_fields(F.col("_best"), "records"))
 
 
-# Ranks of locations are packed below record counts in one 64-bit key, so
+# Ranks of locations are packed below record counts in one decimal key, so
 # that a plain ``max`` picks the most frequent location and, on ties, the
-# first in geography order. Lookups above this size are refused.
-_LOCATION_BITS = 24
-_LOCATION_MASK = (1 << _LOCATION_BITS) - 1
-MAX_LOCATIONS = _LOCATION_MASK
+# first in geography order.
+_RANKS = 2**31
+
 
+def _ranked(lookup: DataFrame, cols: Sequence[str], name: str, small: bool) -> DataFrame:
+    """``lookup`` with the dense rank ``name`` of its tuples of ``cols``, ascending with NULLs last.
 
-def _dense_rank(*cols: str) -> Column:
-    """Rank of a tuple among the lookup's rows, ascending with NULLs last."""
+    A lookup checked ``small`` is ranked in one task. Otherwise its distinct
+    tuples are dealt out by ranges and ranked within each, on top of the
+    tuples in the ranges before.
+    """
     order = [F.col(c).asc_nulls_last() for c in cols]
-    return F.dense_rank().over(Window.orderBy(*order))
+    if small:
+        return lookup.withColumn(name, F.dense_rank().over(Window.orderBy(*order)))
+    shared_folder(lookup.sparkSession)
+    tuples = lookup.select(*cols).distinct().repartitionByRange(*order)
+    tuples = tuples.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = tuples.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))  # one row for each task
+    before = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranks = tuples.withColumn("_within", within).join(before, "_part").select(
+        *[F.col(c).alias(f"_of_{c}") for c in cols], (F.col("_before") + F.col("_within")).cast("int").alias(name)
+    )
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in cols])
+    return lookup.join(ranks, same).drop(*[f"_of_{c}" for c in cols])
 
 
-def rank_offers(offers: DataFrame) -> DataFrame:
+def rank_offers(offers: DataFrame, small: bool = True) -> DataFrame:
     """Offer lookup with ``_plan_rank``, the rank of its plan tuple.
 
     Ranks order (main_tp, tariff_profile, line_type) ascending, NULLs last,
     so the smallest rank of a group also carries the group's smallest
-    (main_tp, tariff_profile). The lookup is a bounded catalogue, ranked in
-    one task.
+    (main_tp, tariff_profile).
     """
-    return offers.withColumn("_plan_rank", _dense_rank("main_tp", "tariff_profile", "line_type"))
+    return _ranked(offers, ["main_tp", "tariff_profile", "line_type"], "_plan_rank", small)
 
 
-def rank_cells(cells: DataFrame) -> DataFrame:
+def rank_cells(cells: DataFrame, small: bool = True) -> DataFrame:
     """Cell lookup with ``_loc_rank``, the rank of its location in geography order.
 
     Cells with a NULL region get no rank, as they never count as a location.
     """
-    ranked = cells.withColumn("_loc_rank", _dense_rank(*GEO_COLUMNS))
+    ranked = _ranked(cells, GEO_COLUMNS, "_loc_rank", small)
     return ranked.withColumn("_loc_rank", F.when(F.col("region").isNotNull(), F.col("_loc_rank")))
 
 
@@ -199,7 +218,8 @@ def _by_location(rows: DataFrame, values: dict[str, Column], ranks: list[str]) -
 
 def _per_subscriber(by_location: DataFrame, values: list[str], ranks: list[str]) -> DataFrame:
     """Per IMSI: total sums, smallest ranks and the packed best location."""
-    packed = F.shiftleft(F.col("_n"), _LOCATION_BITS) + (F.lit(_LOCATION_MASK) - F.col("_loc_rank"))
+    count = F.col("_n").cast("decimal(20,0)") * F.lit(_RANKS).cast("decimal(10,0)")
+    packed = (count + (F.lit(_RANKS - 1) - F.col("_loc_rank"))).cast("decimal(38,0)")
     return by_location.groupBy("servedimsi").agg(
         *[F.sum(n).alias(n) for n in values],
         *[F.min(r).alias(r) for r in ranks],
@@ -208,7 +228,7 @@ def _per_subscriber(by_location: DataFrame, values: list[str], ranks: list[str])
 
 
 def _unpack_location(key: str) -> Column:
-    return (F.lit(_LOCATION_MASK) - F.col(key).bitwiseAND(F.lit(_LOCATION_MASK))).cast("int")
+    return (F.lit(_RANKS - 1) - (F.col(key) % F.lit(_RANKS))).cast("int")
 
 
 SIDE_5G_VALUES = ["uplink_5g", "downlink_5g"]
@@ -360,20 +380,17 @@ def rank_locations(counts: DataFrame) -> DataFrame:
 def ranked_lookups(offers: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Ranked offer and cell lookups, broadcast when their size is checked small.
 
-    Returns the two lookups and whether both are broadcast. A cell
-    catalogue with more rows than ``MAX_LOCATIONS`` is refused.
+    Returns the two lookups and whether both are broadcast.
     """
-    offers = rank_offers(offers)
-    small = lookup_rows(offers) <= BROADCAST_MAX_ROWS
-    if small:
+    small_offers = lookup_rows(offers) <= BROADCAST_MAX_ROWS
+    offers = rank_offers(offers, small_offers)
+    small_cells = lookup_rows(cells) <= BROADCAST_MAX_ROWS
+    cells = rank_cells(cells, small_cells)
+    if small_offers:
         offers = F.broadcast(offers)
-    cell_rows = lookup_rows(cells, MAX_LOCATIONS)
-    if cell_rows > MAX_LOCATIONS:
-        raise ValueError(f"cell lookup has more than {MAX_LOCATIONS} rows")
-    cells = rank_cells(cells)
-    if cell_rows <= BROADCAST_MAX_ROWS:
+    if small_cells:
         cells = F.broadcast(cells)
-    return offers, cells, small and cell_rows <= BROADCAST_MAX_ROWS
+    return offers, cells, small_offers and small_cells
 
 
 def usage_partials(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame,

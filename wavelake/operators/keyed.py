@@ -111,8 +111,15 @@ def _registered_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _same_place(location: str, path: str) -> bool:
-    return location.rstrip("/").split(":", 1)[-1].endswith(path.rstrip("/").split(":", 1)[-1])
+def _same_place(spark: SparkSession, location: str, path: str) -> bool:
+    """Whether two paths name the same folder, each with its file system filled in."""
+    sc = spark.sparkContext
+
+    def qualified(name: str) -> str:
+        place = sc._jvm.org.apache.hadoop.fs.Path(name)
+        return place.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+    return qualified(location) == qualified(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str,
@@ -128,7 +135,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: str,
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     location = _registered_location(spark, name)
-    if partition_by and partitions is not None and location and _same_place(location, path):
+    if partition_by and partitions is not None and location and _same_place(spark, location, path):
         for value in partitions:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition_by} = {sql_text(value)})")
         return

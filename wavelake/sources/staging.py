@@ -90,14 +90,31 @@ def split_fields(lines: DataFrame, columns: Sequence[str], sep: str, token: str
     return fields.select(*[null_token(F.get(F.col("_fields"), i), token).alias(c) for i, c in enumerate(columns)])
 
 
-def scan_pipe_staging(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read pipe-delimited staging files by position into string columns."""
-    return split_fields(read_lines(spark, path), columns, "|")
+def landed_data_lines(spark: SparkSession, path: str, columns: Sequence[str], sep: str) -> DataFrame:
+    """Lines of a landed folder that are not a header.
+
+    Landing splits and merges files, so a header may stand anywhere. It is
+    known by its content: the column titles, in any case, quoted or not.
+    """
+    titles = sep.join(columns).lower()
+    lines = read_lines(spark, path, skip_header=False)
+    return lines.filter(F.lower(F.replace("value", F.lit('"'), F.lit(""))) != titles)
+
+
+def scan_pipe_staging(spark: SparkSession, path: str, columns: Sequence[str], landed: bool = False) -> DataFrame:
+    """Read pipe-delimited staging files by position into string columns.
+
+    ``landed`` says that the files are parts written by a landing job
+    instead of original files, each with its header.
+    """
+    lines = landed_data_lines(spark, path, columns, "|") if landed else read_lines(spark, path)
+    return split_fields(lines, columns, "|")
 
 
-def scan_tab_staging(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the tab-delimited legacy feed by position into string columns."""
-    return split_fields(read_lines(spark, path), columns, "\t")
+def scan_tab_staging(spark: SparkSession, path: str, columns: Sequence[str], landed: bool = False) -> DataFrame:
+    """Read the tab-delimited legacy feed by position into string columns; ``landed`` as for pipes."""
+    lines = landed_data_lines(spark, path, columns, "\t") if landed else read_lines(spark, path)
+    return split_fields(lines, columns, "\t")
 
 
 def scan_catalog_table(spark: SparkSession, name: str, path: str, columns: Sequence[str] | None = None,
