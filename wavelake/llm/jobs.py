@@ -24,8 +24,17 @@ from wavelake.llm.word_pieces import read_word_pieces, token_ids_and_text
 from wavelake.plans.workspace import fresh_folder
 
 
+TEXTS_AT_ONCE = 3_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def tokenizer(spark: SparkSession, folder: str | None = None) -> Broadcast:
-    """The word-end tokenizer of ``folder``, or of the folder in TOKENIZER_DIR."""
+    """The word-end tokenizer of ``folder``, or of the folder in TOKENIZER_DIR.
+
+    Texts and their ids are large rows, so the session passes no more than
+    TEXTS_AT_ONCE of them to Python together from now on.
+    """
+    spark.conf.set(BATCH_ROWS, str(min(int(spark.conf.get(BATCH_ROWS)), TEXTS_AT_ONCE)))
     return read_word_pieces(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

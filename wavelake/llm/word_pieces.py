@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 NO_MERGE = np.int32(2**31 - 1)
 LONG_WORD = 64
 SLICE_BYTES = 16_000_000
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 300_000
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
 
@@ -196,6 +196,8 @@ class WordPieces:
             offsets.append(ends[1:] // 4 + total)
             ids.append(found)
             total += len(found)
+        # Arrow would keep the slices' memory for itself.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(offsets), np.concatenate([np.zeros(0, "<u4"), *ids])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
