@@ -235,3 +235,12 @@ def test_table_location_is_compared_whole(spark):
 
     assert _same_place(spark, "file:/data/kpi", "/data/kpi/")
     assert not _same_place(spark, "file:/lake/data/kpi", "/data/kpi")
+
+
+def test_region_of_a_far_cell_is_found_in_few_steps(spark):
+    from wavelake.operators.geo import nearest_known_region
+
+    rows = [("a", "EST", 5.0, 36.0), ("b", "SUD", 3.0, 30.0), ("c", None, 541.0, 36.0), ("d", None, 3.1, 30.0),
+            ("e", None, 3.1, 30.0), ("f", None, None, 1.0)]
+    found = nearest_known_region(spark.createDataFrame(rows, "id string, region string, longitude double, latitude double"))
+    assert rows_of(found.select("id", "region", "neighbour_id")) == [("c", "EST", "a"), ("d", "SUD", "b"), ("e", "SUD", "b")]

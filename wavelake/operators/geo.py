@@ -1,11 +1,11 @@
 """Nearest-neighbour imputation of missing cell regions.
 
-Known cells are bucketed on a grid of ``cell_degrees`` squares. A cell
-with no region is paired only with known cells in the block of grid
-squares around it, ``k`` squares in every direction. A neighbour found
-closer than ``k * cell_degrees`` is exact, because every cell outside the
-block is at least that far. Unresolved cells retry with ``k`` doubled, so
-no cell is ever paired with the whole catalogue unless it must be.
+Places are bucketed on a grid. A place with no region is paired only with
+known places in the 3 by 3 grid squares around it. A neighbour found
+closer than the side of a square is exact, because everything outside the
+block is at least that far. Unresolved places retry with squares twice as
+large, so a place costs nine probes in each round, however far it lies from
+the others. Cells at the same coordinates are searched once.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 GRID_DEGREES = 0.25
 
 
-def _grid(c: str, size: float):
-    return F.floor(F.col(c).cast("double") / F.lit(size)).cast("bigint")
-
-
 def nearest_known_region(catalog: DataFrame, cell_degrees: float = GRID_DEGREES) -> DataFrame:
     """For each cell with coordinates but no region, the nearest known cell.
 
@@ -29,54 +25,40 @@ def nearest_known_region(catalog: DataFrame, cell_degrees: float = GRID_DEGREES)
     to the smallest neighbour id. Returns (id, region, neighbour_id,
     distance).
     """
-    coords = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    known = catalog.filter(coords & F.col("region").isNotNull()).select(
-        F.col("id").alias("neighbour_id"),
-        F.col("region").alias("neighbour_region"),
-        F.col("longitude").cast("double").alias("nx"),
-        F.col("latitude").cast("double").alias("ny"),
-        _grid("longitude", cell_degrees).alias("gx"),
-        _grid("latitude", cell_degrees).alias("gy"),
-    ).checkpoint()
-    todo = catalog.filter(coords & F.col("region").isNull()).select(
-        "id",
-        F.col("longitude").cast("double").alias("x"),
-        F.col("latitude").cast("double").alias("y"),
-        _grid("longitude", cell_degrees).alias("qx"),
-        _grid("latitude", cell_degrees).alias("qy"),
+    places = catalog.filter("longitude IS NOT NULL AND latitude IS NOT NULL").select(
+        "id", "region", F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y")
     ).checkpoint()
-    extent = known.select(F.col("gx").alias("ex"), F.col("gy").alias("ey")).unionByName(
-        todo.select(F.col("qx").alias("ex"), F.col("qy").alias("ey"))
-    )
-    span = extent.agg(
-        F.max("ex").alias("max_x"), F.min("ex").alias("min_x"), F.max("ey").alias("max_y"), F.min("ey").alias("min_y")
-    ).first()
+    known = places.filter("region IS NOT NULL").groupBy(F.col("x").alias("nx"), F.col("y").alias("ny")).agg(
+        F.min(F.struct(F.col("id").alias("neighbour_id"), F.col("region").alias("neighbour_region"))).alias("_cell")
+    ).select("nx", "ny", "_cell.*").checkpoint()
+    missing = places.filter("region IS NULL")
+    todo = missing.select("x", "y").distinct().checkpoint()
+    span = places.agg(F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).first()[0]
     has_known = known.limit(1).count() > 0
-    found = []
-    k = 1
+    found, side = [], cell_degrees
+    near = F.sequence(F.lit(-1), F.lit(1))
     while has_known and todo.limit(1).count() > 0:
-        # Once the block spans the whole extent, every known cell is a candidate.
-        whole = k > max(span["max_x"] - span["min_x"], span["max_y"] - span["min_y"])
-        steps = F.sequence(F.lit(-k), F.lit(k))
-        probes = todo.select("*", F.explode(steps).alias("dx")).select("*", F.explode(steps).alias("dy"))
-        probes = probes.select("id", "x", "y", (F.col("qx") + F.col("dx")).alias("gx"),
-                               (F.col("qy") + F.col("dy")).alias("gy"))
-        pairs = probes.join(known, ["gx", "gy"])
+        whole = side > span  # the block then holds every known place
+        square = lambda c, size=side: F.floor(F.col(c) / F.lit(size)).cast("bigint")
+        probes = todo.withColumn("dx", F.explode(near)).withColumn("dy", F.explode(near)).select(
+            "x", "y", (square("x") + F.col("dx")).alias("gx"), (square("y") + F.col("dy")).alias("gy")
+        )
+        pairs = probes.join(known.withColumns({"gx": square("nx"), "gy": square("ny")}), ["gx", "gy"])
         dx, dy = F.col("x") - F.col("nx"), F.col("y") - F.col("ny")
-        distance = F.sqrt(dx * dx + dy * dy)
-        best = pairs.groupBy("id").agg(
-            F.min(F.struct(distance.alias("distance"), F.col("neighbour_id"), F.col("neighbour_region"))).alias("_b")
-        ).select("id", "_b.distance", "_b.neighbour_id", "_b.neighbour_region")
-        done = best if whole else best.filter(F.col("distance") < F.lit(k * cell_degrees))
-        done = done.checkpoint()
+        best = pairs.groupBy("x", "y").agg(F.min(F.struct(
+            F.sqrt(dx * dx + dy * dy).alias("distance"), "neighbour_id", "neighbour_region"
+        )).alias("_b")).select("x", "y", "_b.*")
+        done = (best if whole else best.filter(F.col("distance") < F.lit(side))).checkpoint()
         found.append(done)
-        todo = todo.join(done.select("id"), "id", "left_anti").checkpoint()
         if whole:
             break
-        k *= 2
+        todo = todo.join(done.select("x", "y"), ["x", "y"], "left_anti").checkpoint()
+        side *= 2
     if not found:
         return catalog.sparkSession.createDataFrame([], "id string, region string, neighbour_id string, distance double")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select("id", F.col("neighbour_region").alias("region"), "neighbour_id", "distance")
+    return missing.select("id", "x", "y").join(out, ["x", "y"]).select(
+        "id", F.col("neighbour_region").alias("region"), "neighbour_id", "distance"
+    )
