@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavelake.llm.jobs import documents, tokenizer
+from wavelake.llm.jobs import documents, pass_few_texts, tokenizer
 from wavelake.llm.language import fit_languages, keep_identified
 from wavelake.llm.packing import pack_documents
 from wavelake.llm.repeats import remove_repeated_text
@@ -19,11 +19,13 @@ from wavelake.plans.workspace import fresh_folder
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents in no language that the labelled ones teach, such as those without letters."""
+    pass_few_texts(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
+    pass_few_texts(spark)
     return keep_one_of_each(docs, shingle=3, max_bits=3)
 
 

@@ -28,13 +28,15 @@ TEXTS_AT_ONCE = 3_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def tokenizer(spark: SparkSession, folder: str | None = None) -> Broadcast:
-    """The word-end tokenizer of ``folder``, or of the folder in TOKENIZER_DIR.
-
-    Texts and their ids are large rows, so the session passes no more than
-    TEXTS_AT_ONCE of them to Python together from now on.
-    """
+def pass_few_texts(spark: SparkSession) -> None:
+    """Has the session pass no more than TEXTS_AT_ONCE rows to Python together
+    from now on, as texts and their ids are large."""
     spark.conf.set(BATCH_ROWS, str(min(int(spark.conf.get(BATCH_ROWS)), TEXTS_AT_ONCE)))
+
+
+def tokenizer(spark: SparkSession, folder: str | None = None) -> Broadcast:
+    """The word-end tokenizer of ``folder``, or of the folder in TOKENIZER_DIR."""
+    pass_few_texts(spark)
     return read_word_pieces(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -75,6 +77,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and its near-duplicate component."""
+    pass_few_texts(spark)
     found = near_duplicates(documents(spark, folder), shingle=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -86,6 +89,7 @@ def held_out() -> Column:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from the labels of the documents not held out."""
+    pass_few_texts(spark)
     docs = documents(spark, folder)
     model = fit_languages(docs.filter(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language("text", model).alias("found"))

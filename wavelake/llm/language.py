@@ -28,7 +28,7 @@ TRIPLES = 1 << 16
 SWITCH = 15.0
 UNLIKELY = -1000.0
 UNKNOWN = "und"
-SLICE_ROWS = 2000
+SLICE_ROWS = 500
 
 # First code points of stretches of scripts; letters before the first are Latin.
 SCRIPTS = [
