@@ -11,10 +11,13 @@ from wavelake.functions.columns import (
     null_token,
     nulls_last_key,
     parse_compact_timestamp,
+    parse_usage_hour,
     parse_usage_time,
     record_key,
     strip_quotes,
     sum_slots,
+    volume_add,
+    volume_sum,
     wilaya_from_postal,
 )
 
@@ -29,9 +32,12 @@ __all__ = [
     "null_token",
     "nulls_last_key",
     "parse_compact_timestamp",
+    "parse_usage_hour",
     "parse_usage_time",
     "record_key",
     "strip_quotes",
     "sum_slots",
+    "volume_add",
+    "volume_sum",
     "wilaya_from_postal",
 ]

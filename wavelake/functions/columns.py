@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # The literal text that landed files use for a missing value.
 NULL_TOKEN = "?"
+# Volumes are 64-bit integers; a larger total is given as this one.
+LARGEST_VOLUME = 2**63 - 1
 
 # An optional sign, digits, then optionally a point and more digits.
 # ``\z`` anchors at the very end, so a trailing newline does not match.
@@ -62,8 +64,24 @@ def lenient_float(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), _DECIMAL_TEXT, 1).try_cast("float")
 
 
+def volume_sum(c: Column | str) -> Column:
+    """Total of a group's volumes; NULL where none is set.
+
+    A total that leaves the 64-bit range is given as ``LARGEST_VOLUME``, so
+    one absurd reading can't stop a job.
+    """
+    c = _col(c)
+    return F.coalesce(F.try_sum(c), F.when(F.count(c) > 0, F.lit(LARGEST_VOLUME)))
+
+
+def volume_add(a: Column, b: Column) -> Column:
+    """``a + b`` by the rule of :func:`volume_sum`; NULL if either is."""
+    return F.when(a.isNotNull() & b.isNotNull(), F.coalesce(F.try_add(a, b), F.lit(LARGEST_VOLUME)))
+
+
 def sum_slots(prefix: str, slots: int = 50) -> Column:
-    """Row-wise sum of :func:`comma_volume` over ``prefix0`` .. ``prefix{slots-1}``.
+    """Row-wise sum of :func:`comma_volume` over ``prefix0`` .. ``prefix{slots-1}``,
+    held in the 64-bit range like :func:`volume_sum`.
 
     One higher-order ``aggregate`` over the slot array keeps the expression
     small; fifty separate terms per direction compile into methods too
@@ -72,7 +90,8 @@ def sum_slots(prefix: str, slots: int = 50) -> Column:
     values = ", ".join(f"`{prefix}{i}`" for i in range(slots))
     # The same rule as comma_volume, written as SQL so the plan is built in one call.
     slot = f"coalesce(try_cast(regexp_extract(replace(v, ',00', ''), r'{_INTEGER_TEXT}', 1) AS BIGINT), 0L)"
-    return F.expr(f"aggregate(array({values}), 0L, (total, v) -> total + {slot})")
+    added = f"coalesce(try_add(total, {slot}), {LARGEST_VOLUME}L)"
+    return F.expr(f"aggregate(array({values}), 0L, (total, v) -> {added})")
 
 
 def record_key(date: Column | str, imsi: Column | str) -> Column:
@@ -91,18 +110,22 @@ def wilaya_from_postal(c: Column | str) -> Column:
 
 
 def parse_compact_timestamp(c: Column | str) -> Column:
-    """``yyyyMMddHHmmss`` text to a timestamp; any other text gives NULL."""
-    c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(c, F.lit("yyyyMMddHHmmss")))
+    """``yyyyMMddHHmmss`` text to a timestamp without time zone; any other text gives NULL."""
+    parts = F.regexp_extract(_col(c), r"^[0-9]{14}\z", 0)
+    spaced = F.regexp_replace(parts, r"^(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    return spaced.try_cast("timestamp_ntz")
 
 
 def parse_usage_time(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to a timestamp; any other text gives NULL."""
-    c = _col(c)
-    return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
+    """``yyyy-MM-dd HH:mm:ss`` text to a timestamp without time zone; any other text gives NULL."""
+    text = F.regexp_extract(_col(c), r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", 0)
+    return text.try_cast("timestamp_ntz")
+
+
+def parse_usage_hour(c: Column | str) -> Column:
+    """The hour of a usage time, by the rule of :func:`parse_usage_time`."""
+    hour = F.concat(F.substring(_col(c), 1, 13), F.lit(":00:00"))
+    return F.when(parse_usage_time(c).isNotNull(), hour.try_cast("timestamp_ntz"))
 
 
 def nulls_last_key(*cols: Column | str) -> Column:

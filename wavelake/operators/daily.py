@@ -31,7 +31,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelake.functions import key_field, nulls_last_key, record_key
+from wavelake.functions import key_field, nulls_last_key, record_key, volume_add, volume_sum
 from wavelake.operators.lookups import BROADCAST_MAX_ROWS, lookup_rows
 from wavelake.operators.usage import (
     enrich_5g,
@@ -73,8 +73,8 @@ def daily_usage_5g(enriched: DataFrame) -> DataFrame:
     row: the smallest (main_tp, tariff_profile, line_type), NULLs last.
     """
     agg = enriched.groupBy(*KEYS).agg(
-        F.sum("uplink_vol").alias("uplink_5g"),
-        F.sum("downlink_vol").alias("downlink_5g"),
+        volume_sum("uplink_vol").alias("uplink_5g"),
+        volume_sum("downlink_vol").alias("downlink_5g"),
         F.min(_plan_key("main_tp", "tariff_profile", "line_type")).alias("_plan"),
     )
     return agg.select(
@@ -88,8 +88,8 @@ def daily_usage_5g(enriched: DataFrame) -> DataFrame:
 def usage_by_line_type(enriched: DataFrame) -> DataFrame:
     """Legacy uplink and downlink totals per (date, servedimsi, line_type)."""
     return enriched.groupBy(*KEYS, "line_type").agg(
-        F.sum("uplink_vol").alias("uplink_legacy"),
-        F.sum("downlink_vol").alias("downlink_legacy"),
+        volume_sum("uplink_vol").alias("uplink_legacy"),
+        volume_sum("downlink_vol").alias("downlink_legacy"),
     )
 
 
@@ -106,7 +106,7 @@ def split_by_generation(up: str = "uplink_vol", down: str = "downlink_vol") -> d
 
 
 def _split_sums() -> list[Column]:
-    return [F.sum(v).alias(n) for n, v in split_by_generation().items()]
+    return [volume_sum(v).alias(n) for n, v in split_by_generation().items()]
 
 
 def daily_usage_legacy(enriched: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def _by_location(rows: DataFrame, values: dict[str, Column], ranks: list[str]) -
     """
     return rows.groupBy("servedimsi", "_loc_rank").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(v).alias(n) for n, v in values.items()],
+        *[volume_sum(v).alias(n) for n, v in values.items()],
         *[F.min(r).alias(r) for r in ranks],
     )
 
@@ -221,7 +221,7 @@ def _per_subscriber(by_location: DataFrame, values: list[str], ranks: list[str])
     count = F.col("_n").cast("decimal(20,0)") * F.lit(_RANKS).cast("decimal(10,0)")
     packed = (count + (F.lit(_RANKS - 1) - F.col("_loc_rank"))).cast("decimal(38,0)")
     return by_location.groupBy("servedimsi").agg(
-        *[F.sum(n).alias(n) for n in values],
+        *[volume_sum(n).alias(n) for n in values],
         *[F.min(r).alias(r) for r in ranks],
         F.max(packed).alias("_loc_key"),
     )
@@ -275,9 +275,9 @@ def kpi_from_partials(part_5g: DataFrame, part_legacy: DataFrame, members: DataF
     zero = F.lit(0).cast("bigint")
     b = b.select(
         "servedimsi",
-        F.when(is_promoted, F.col("uplink_5g_from_legacy") + F.col("uplink_4g"))
+        F.when(is_promoted, volume_add(F.col("uplink_5g_from_legacy"), F.col("uplink_4g")))
         .otherwise(F.col("uplink_5g_from_legacy")).alias("up5_l"),
-        F.when(is_promoted, F.col("downlink_5g_from_legacy") + F.col("downlink_4g"))
+        F.when(is_promoted, volume_add(F.col("downlink_5g_from_legacy"), F.col("downlink_4g")))
         .otherwise(F.col("downlink_5g_from_legacy")).alias("dn5_l"),
         F.when(is_promoted, zero).otherwise(F.col("uplink_4g")).alias("up4_l"),
         F.when(is_promoted, zero).otherwise(F.col("downlink_4g")).alias("dn4_l"),
@@ -330,7 +330,7 @@ def total_volumes(volumes_4g: list[str], volumes_5g: list[str]) -> list[Column]:
     def total(cols: list[str]) -> Column:
         out = F.coalesce(F.col(cols[0]), zero)
         for c in cols[1:]:
-            out = out + F.coalesce(F.col(c), zero)
+            out = volume_add(out, F.coalesce(F.col(c), zero))
         return out
 
     return [total(volumes_4g).alias("vol_4g"), total(volumes_5g).alias("vol_5g")]

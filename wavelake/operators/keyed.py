@@ -14,6 +14,8 @@ partition, so a retried task re-reads intact inputs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,12 +44,15 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_b
     """``current`` with ``incoming`` applied by key, as a lazy DataFrame.
 
     Keys present in ``incoming`` replace every stored row with that key;
-    other stored rows, repeats included, are kept as they are.
+    other stored rows, repeats included, are kept as they are. A key with a
+    NULL in it replaces nothing. Both inputs are computed once: their rows
+    are put together by key, and an incoming row ranks before stored ones.
     """
     latest = precombine(incoming, keys, order_by).select(*current.columns)
-    # Any incoming row names a replaced key, so the anti join needs no precombine.
-    kept = current.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(latest)
+    rows = current.withColumn("_stored", F.lit(1)).unionByName(latest.withColumn("_stored", F.lit(0)))
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("_stored"))
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    return rows.withColumn("_rank", rank).filter((F.col("_rank") == 1) | no_key).drop("_stored", "_rank")
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:

@@ -16,8 +16,10 @@ from wavelake.functions import (
     dot_volume,
     lenient_bigint,
     parse_compact_timestamp,
-    parse_usage_time,
+    parse_usage_hour,
     sum_slots,
+    volume_add,
+    volume_sum,
 )
 from wavelake.operators.lookups import BROADCAST_MAX_ROWS, CELL_HEADER, lookup_rows
 from wavelake.operators.usage import (
@@ -95,14 +97,14 @@ def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) ->
     )
     return rows.select(
         "feed", reason.alias("reason"), "servedimsi", "servedmsisdn", "offering_id", "cell_id", "timeoffirstusage",
-        "uplink", "downlink", (F.col("uplink") + F.col("downlink")).alias("volume"),
+        "uplink", "downlink", volume_add(F.col("uplink"), F.col("downlink")).alias("volume"),
     )
 
 
 def usage_volume_reconciliation(classified: DataFrame) -> DataFrame:
     """Records and volume per (feed, reason)."""
     return classified.groupBy("feed", "reason").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("volume").alias("volume")
+        F.count(F.lit(1)).alias("records"), volume_sum("volume").alias("volume")
     )
 
 
@@ -114,7 +116,7 @@ def unknown_offer_ids(classified: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.countDistinct("servedimsi").alias("subscribers"),
-            F.sum("volume").alias("volume"),
+            volume_sum("volume").alias("volume"),
         )
     )
 
@@ -126,15 +128,24 @@ def unknown_cell_usage(enriched_5g: DataFrame, enriched_legacy: DataFrame, cells
         enriched_legacy.select(F.lit(FEED_LEGACY).alias("feed"), "cell_id", "uplink_vol", "downlink_vol")
     )
     unknown = rows.join(ids, F.col("cell_id") == F.col("_cell"), "left_anti")
-    volume = F.coalesce(F.col("uplink_vol"), F.lit(0)) + F.coalesce(F.col("downlink_vol"), F.lit(0))
-    return unknown.groupBy("feed", "cell_id").agg(F.count(F.lit(1)).alias("records"), F.sum(volume).alias("volume"))
+    zero = F.lit(0).cast("bigint")
+    volume = volume_add(F.coalesce(F.col("uplink_vol"), zero), F.coalesce(F.col("downlink_vol"), zero))
+    return unknown.groupBy("feed", "cell_id").agg(
+        F.count(F.lit(1)).alias("records"), volume_sum(volume).alias("volume")
+    )
 
 
 def usage_duplicate_summary(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
-    """Total, distinct and surplus rows per (feed, file_id), header rows included."""
+    """Total, distinct and surplus rows per (feed, file_id), header rows included.
+
+    Takes the feeds as stored, so a ``?`` differs from a NULL. Only a digest
+    of each row is shuffled, not its columns.
+    """
 
     def per_file(df: DataFrame, feed: str) -> DataFrame:
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # As JSON, no two different rows read the same.
+        digest = F.sha2(F.to_json(F.array(*df.columns)), 256).alias("_row")
+        copies = df.groupBy("file_id", digest).agg(F.count(F.lit(1)).alias("_copies"))
         return copies.groupBy("file_id").agg(
             F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         ).select(F.lit(feed).alias("feed"), "file_id", "rows", "distinct_rows")
@@ -251,7 +262,7 @@ def offer_usage_summary(classified: DataFrame, offers: DataFrame) -> DataFrame:
         F.count_if(F.col("feed") == FEED_5G).alias("records_5g"),
         F.count_if(F.col("feed") == FEED_LEGACY).alias("records_legacy"),
         F.countDistinct("servedimsi").alias("subscribers"),
-        F.sum("volume").alias("volume"),
+        volume_sum("volume").alias("volume"),
     )
     ids = offers.select(F.col("ofr_id")).distinct()
     joined = ids.join(usage, ids["ofr_id"] == usage["offering_id"], "left")
@@ -268,7 +279,7 @@ def cell_traffic(classified: DataFrame, cells: DataFrame) -> DataFrame:
     per_cell = rows.groupBy("cell_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("servedimsi").alias("subscribers"),
-        F.sum("volume").alias("volume"),
+        volume_sum("volume").alias("volume"),
     )
     ids = _checked_broadcast(cells.select(F.col("id").alias("_cell")).distinct())
     joined = per_cell.join(ids, F.col("cell_id") == F.col("_cell"), "left")
@@ -278,12 +289,12 @@ def cell_traffic(classified: DataFrame, cells: DataFrame) -> DataFrame:
 def hourly_5g_traffic(classified: DataFrame) -> DataFrame:
     """Accepted 5G-side records, subscribers and volume per hour of first usage."""
     rows = classified.filter((F.col("feed") == FEED_5G) & (F.col("reason") == "accepted"))
-    hour = F.date_trunc("hour", parse_usage_time("timeoffirstusage")).alias("hour")
+    hour = parse_usage_hour("timeoffirstusage").alias("hour")
     return rows.groupBy(hour).agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("servedimsi").alias("subscribers"),
-        F.sum("uplink").alias("uplink"),
-        F.sum("downlink").alias("downlink"),
+        volume_sum("uplink").alias("uplink"),
+        volume_sum("downlink").alias("downlink"),
     )
 
 
@@ -298,34 +309,41 @@ def imsi_msisdn_mapping(classified: DataFrame) -> DataFrame:
 
 
 def unregistered_subscribers(classified: DataFrame, party: DataFrame) -> DataFrame:
-    """Phone numbers active in usage that no current party row carries."""
+    """Phone numbers active in usage that no current party row carries.
+
+    Usage is counted per number first, so a busy number is one row in the join.
+    """
     rows = classified.filter((F.col("reason") != "header") & F.col("servedmsisdn").isNotNull())
-    known = party.select(F.col("msisdn")).filter(F.col("msisdn").isNotNull()).distinct()
-    unknown = rows.join(known, rows["servedmsisdn"] == known["msisdn"], "left_anti")
-    return unknown.groupBy("servedmsisdn").agg(
+    numbers = rows.groupBy("servedmsisdn").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("servedimsi").alias("imsis")
     )
+    known = party.select(F.col("msisdn")).filter(F.col("msisdn").isNotNull()).distinct()
+    return numbers.join(known, numbers["servedmsisdn"] == known["msisdn"], "left_anti")
 
 
 def segment_5g_volume(classified: DataFrame, party: DataFrame) -> DataFrame:
     """Accepted 5G-side usage per customer segment, linked by phone number.
 
     When several party rows share a number, the smallest id decides; an
-    unmatched record is ``NO_PARTY`` and a NULL segment ``UNKNOWN``.
+    unmatched record is ``NO_PARTY`` and a NULL segment ``UNKNOWN``. Usage is
+    totalled per number and SIM before the join.
     """
     owner = party.filter(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(
         F.min(F.struct(F.col("Id").isNull().alias("n"), F.col("Id").alias("id"),
                        F.col("segmentation_category").alias("seg"))).alias("_owner")
     )
-    rows = classified.filter((F.col("feed") == FEED_5G) & (F.col("reason") == "accepted"))
+    accepted = classified.filter((F.col("feed") == FEED_5G) & (F.col("reason") == "accepted"))
+    rows = accepted.groupBy("servedmsisdn", "servedimsi").agg(
+        F.count(F.lit(1)).alias("_records"), volume_sum("volume").alias("volume")
+    )
     joined = rows.join(owner, rows["servedmsisdn"] == owner["msisdn"], "left")
     segment = F.when(F.col("msisdn").isNull(), F.lit("NO_PARTY")).otherwise(
         F.coalesce(F.col("_owner.seg"), F.lit("UNKNOWN"))
     )
     return joined.groupBy(segment.alias("segment")).agg(
-        F.count(F.lit(1)).alias("records"),
+        F.sum("_records").alias("records"),
         F.countDistinct("servedimsi").alias("subscribers"),
-        F.sum("volume").alias("volume"),
+        volume_sum("volume").alias("volume"),
     )
 
 

@@ -56,14 +56,14 @@ UNKNOWN_CELL_USAGE_SQL = with_classified(
     "AS volume FROM (SELECT '5g' AS feed, * FROM e5 UNION ALL SELECT 'legacy' AS feed, * FROM el) u "
     "WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE c.id = u.cell_id) GROUP BY 1, 2"
 )
-USAGE_DUPLICATE_SUMMARY_SQL = with_classified("""
+USAGE_DUPLICATE_SUMMARY_SQL = """
 SELECT feed, file_id, rows, distinct_rows, rows - distinct_rows AS surplus FROM (
   SELECT '5g' AS feed, file_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
-  FROM (SELECT *, count(*) AS n FROM egsn GROUP BY ALL) GROUP BY file_id
+  FROM (SELECT *, count(*) AS n FROM stg_egsn GROUP BY ALL) GROUP BY file_id
   UNION ALL
   SELECT 'legacy' AS feed, file_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
-  FROM (SELECT *, count(*) AS n FROM egsn5g GROUP BY ALL) GROUP BY file_id)
-""")
+  FROM (SELECT *, count(*) AS n FROM stg_egsn_5g GROUP BY ALL) GROUP BY file_id)
+"""
 DUPLICATE_LOOKUP_KEYS_SQL = with_classified("""
 SELECT 'offer' AS lookup, ofr_id AS id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM offers GROUP BY ALL) GROUP BY ofr_id HAVING sum(n) > 1

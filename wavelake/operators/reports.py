@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavelake.functions import volume_add, volume_sum
+
 UNKNOWN = "UNKNOWN"
 
 # Relative accuracy of the quantile sketch: 1 / 10,000 of the group size.
@@ -25,7 +27,7 @@ def _known(c: str) -> Column:
 
 def regional_5g_volume(kpi: DataFrame) -> DataFrame:
     """Total 5G volume per region; a NULL region is reported as ``UNKNOWN``."""
-    return kpi.groupBy(_known("region")).agg(F.sum("vol_5g").alias("vol_5g"))
+    return kpi.groupBy(_known("region")).agg(volume_sum("vol_5g").alias("vol_5g"))
 
 
 def subscribers_by_wilaya(party: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def kpi_totals_by_date(kpi: DataFrame) -> DataFrame:
     return kpi.groupBy("date").agg(
         F.count(F.lit(1)).alias("kpi_rows"),
         F.count("servedimsi").alias("subscribers"),
-        F.sum("vol_4g").alias("vol_4g"),
-        F.sum("vol_5g").alias("vol_5g"),
+        volume_sum("vol_4g").alias("vol_4g"),
+        volume_sum("vol_5g").alias("vol_5g"),
         F.count_if(F.col("vol_5g") > 0).alias("users_5g"),
         F.count_if(F.col("line_type") == "5G").alias("line_5g"),
     )
@@ -55,8 +57,8 @@ def kpi_totals_by_date(kpi: DataFrame) -> DataFrame:
 def wilaya_5g_volume(kpi: DataFrame) -> DataFrame:
     """5G and 4G volume and distinct subscribers per (region, wilaya)."""
     return kpi.groupBy(_known("region"), _known("wilaya")).agg(
-        F.sum("vol_5g").alias("vol_5g"),
-        F.sum("vol_4g").alias("vol_4g"),
+        volume_sum("vol_5g").alias("vol_5g"),
+        volume_sum("vol_4g").alias("vol_4g"),
         F.countDistinct("servedimsi").alias("subscribers"),
     )
 
@@ -65,8 +67,8 @@ def geography_volume_rollup(kpi: DataFrame) -> DataFrame:
     """Volumes per commune, wilaya and region, with subtotals and a grand total."""
     named = kpi.select(_known("region"), _known("wilaya"), _known("commune"), "vol_5g", "vol_4g")
     rolled = named.rollup("region", "wilaya", "commune").agg(
-        F.sum("vol_5g").alias("vol_5g"),
-        F.sum("vol_4g").alias("vol_4g"),
+        volume_sum("vol_5g").alias("vol_5g"),
+        volume_sum("vol_4g").alias("vol_4g"),
         F.grouping_id().alias("_gid"),
     )
     level = (
@@ -81,7 +83,7 @@ def geography_volume_rollup(kpi: DataFrame) -> DataFrame:
 def top_subscribers_by_volume(kpi: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` subscribers with the largest total volume; ``rank`` from 1."""
     rows = kpi.filter(F.col("servedimsi").isNotNull()).select(
-        "servedimsi", (F.col("vol_4g") + F.col("vol_5g")).alias("total"), "vol_5g", "vol_4g", "line_type"
+        "servedimsi", (volume_add(F.col("vol_4g"), F.col("vol_5g"))).alias("total"), "vol_5g", "vol_4g", "line_type"
     )
     order = [F.col("total").desc(), F.col("servedimsi").asc()]
     top = rows.orderBy(*order).limit(n)
@@ -92,8 +94,8 @@ def line_type_mix(kpi: DataFrame) -> DataFrame:
     """Rows and volume per reported line type, with 5G-only subscribers."""
     return kpi.groupBy(_known("line_type")).agg(
         F.count(F.lit(1)).alias("kpi_rows"),
-        F.sum("vol_5g").alias("vol_5g"),
-        F.sum("vol_4g").alias("vol_4g"),
+        volume_sum("vol_5g").alias("vol_5g"),
+        volume_sum("vol_4g").alias("vol_4g"),
         F.count_if((F.col("vol_4g") == 0) & (F.col("vol_5g") > 0)).alias("only_5g"),
     )
 
@@ -102,8 +104,8 @@ def tariff_profile_volume(kpi: DataFrame) -> DataFrame:
     """Rows and volume per (main_tp, tariff_profile)."""
     return kpi.groupBy("main_tp", "tariff_profile").agg(
         F.count(F.lit(1)).alias("kpi_rows"),
-        F.sum("vol_5g").alias("vol_5g"),
-        F.sum("vol_4g").alias("vol_4g"),
+        volume_sum("vol_5g").alias("vol_5g"),
+        volume_sum("vol_4g").alias("vol_4g"),
     )
 
 
@@ -112,10 +114,10 @@ def fiveg_adoption_by_wilaya(kpi: DataFrame) -> DataFrame:
     agg = kpi.filter(F.col("servedimsi").isNotNull()).groupBy(_known("region"), _known("wilaya")).agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.count_if(F.col("vol_5g") > 0).alias("users_5g"),
-        F.sum("vol_5g").alias("_v5"),
-        F.sum("vol_4g").alias("_v4"),
+        volume_sum("vol_5g").alias("_v5"),
+        volume_sum("vol_4g").alias("_v4"),
     )
-    total = F.col("_v4") + F.col("_v5")
+    total = volume_add(F.col("_v4"), F.col("_v5"))
     return agg.select(
         "region",
         "wilaya",
@@ -143,7 +145,7 @@ def upgrade_candidates(kpi: DataFrame, n: int = 10) -> DataFrame:
 
 def approx_volume_quantiles(kpi: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily volume per region."""
-    v = F.col("vol_4g") + F.col("vol_5g")
+    v = volume_add(F.col("vol_4g"), F.col("vol_5g"))
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = kpi.groupBy(_known("region")).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(

@@ -2,8 +2,9 @@
 
 Subscribers of one KPI day are clustered with k-means (Spark MLlib) on
 scaled features of their day: log 4G and 5G volume, 5G share of volume,
-whether the line is reported as 5G and whether the plan is postpaid. The
-model trains on the whole table in distributed passes; no sample is taken.
+whether the line is reported as 5G, whether the plan is postpaid or hybrid,
+and how common 5G use is in the subscriber's wilaya. The model trains on
+the whole table in distributed passes; no sample is taken.
 """
 
 from __future__ import annotations
@@ -11,18 +12,31 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURES = ["log_vol_4g", "log_vol_5g", "share_5g", "line_5g", "postpaid"]
+from wavelake.functions import volume_add
+
+FEATURES = ["log_vol_4g", "log_vol_5g", "share_5g", "line_5g", "postpaid", "hybrid", "local_5g"]
 SEGMENTS = 5
 SEED = 7
 
 
+def _is(column: str, value: str) -> Column:
+    return F.coalesce((F.col(column) == value).cast("double"), F.lit(0.0))
+
+
 def segment_features(kpi: DataFrame) -> DataFrame:
-    """Per-subscriber feature columns from KPI rows with an IMSI."""
-    total = F.col("vol_4g") + F.col("vol_5g")
-    return kpi.filter(F.col("servedimsi").isNotNull()).select(
+    """Per-subscriber feature columns from KPI rows with an IMSI.
+
+    ``local_5g`` is the share of the wilaya's subscribers with 5G volume;
+    subscribers without a wilaya form a group of their own. ``kpi`` is read
+    twice, so it should be a stored table.
+    """
+    total = volume_add(F.col("vol_4g"), F.col("vol_5g"))
+    rows = kpi.filter(F.col("servedimsi").isNotNull()).withColumn("_place", F.coalesce("wilaya", F.lit("")))
+    places = rows.groupBy("_place").agg(F.avg((F.col("vol_5g") > 0).cast("double")).alias("local_5g"))
+    return rows.join(places, "_place").select(
         "servedimsi",
         "vol_4g",
         "vol_5g",
@@ -32,8 +46,10 @@ def segment_features(kpi: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("vol_4g"), F.lit(0)).cast("double")).alias("log_vol_4g"),
         F.log1p(F.greatest(F.col("vol_5g"), F.lit(0)).cast("double")).alias("log_vol_5g"),
         F.when(total > 0, F.col("vol_5g") / total).otherwise(F.lit(0.0)).alias("share_5g"),
-        (F.col("line_type") == "5G").cast("double").alias("line_5g"),
-        F.coalesce((F.col("main_tp") == "POSTPAID").cast("double"), F.lit(0.0)).alias("postpaid"),
+        _is("line_type", "5G").alias("line_5g"),
+        _is("main_tp", "POSTPAID").alias("postpaid"),
+        _is("main_tp", "HYBRID").alias("hybrid"),
+        "local_5g",
     )
 
 
@@ -51,9 +67,10 @@ def usage_segments(kpi: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataF
     """Each subscriber's segment, with the features the segment was drawn from.
 
     Segments are numbered by ascending mean 5G share of their members, so
-    segment 0 holds the subscribers furthest from 5G.
+    segment 0 holds the subscribers furthest from 5G. The KPI rows are
+    computed once and kept in the session's checkpoint directory.
     """
-    features = segment_features(kpi)
+    features = segment_features(kpi.checkpoint())
     model = fit_usage_segments(features, k, seed)
     clustered = model.transform(features).drop("_raw", "_features")
     order = clustered.groupBy("_cluster").agg(F.avg("share_5g").alias("_share"), F.avg("log_vol_4g").alias("_v4"))

@@ -29,6 +29,9 @@ ARRIVAL_HEADER = "File_Arriving_Date"
 # Offer line types kept on the legacy side, before promotion to 5G.
 LEGACY_LINE_TYPES = ("3G", "4G", "5G")
 
+# Tasks that share the records of one SIM when they are looked up by IMSI.
+SIM_PARTS = 16
+
 ENRICHED_COLUMNS = [
     "date", "servedimsi", "offering_id", "line_type", "main_tp", "tariff_profile", "cell_id",
     "uplink_vol", "downlink_vol", "region", "wilaya", "commune", "longitude", "latitude",
@@ -124,14 +127,18 @@ def promote_5g(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
 
     A membership left join on ``servedimsi``; ``subscribers`` holds one row
     per IMSI, so no usage row is repeated, and a NULL IMSI never matches.
+    One SIM can hold a large part of all records, so each SIM's records are
+    dealt out over SIM_PARTS tasks, and each of those gets the member.
     """
-    members = subscribers.select(F.col("servedimsi").alias("_member"), F.lit(True).alias("_is_5g")).filter(
-        F.col("_member").isNotNull()
+    members = subscribers.filter(F.col("servedimsi").isNotNull()).select(
+        F.col("servedimsi").alias("_member"), F.lit(True).alias("_is_5g"),
+        F.explode(F.sequence(F.lit(0), F.lit(SIM_PARTS - 1))).alias("_member_part"),
     )
-    joined = usage.join(members, usage["servedimsi"] == members["_member"], "left")
-    return joined.withColumn(
+    dealt = usage.withColumn("_part", F.pmod(F.xxhash64(*usage.columns), F.lit(SIM_PARTS)).cast("int"))
+    same = (F.col("servedimsi") == F.col("_member")) & (F.col("_part") == F.col("_member_part"))
+    return dealt.join(members, same, "left").withColumn(
         "line_type", F.when(F.col("_is_5g"), F.lit("5G")).otherwise(F.col("line_type"))
-    ).drop("_member", "_is_5g")
+    ).drop("_member", "_is_5g", "_part", "_member_part")
 
 
 def enrich_5g(egsn: DataFrame, offers: DataFrame, cells: DataFrame, run_date: str) -> DataFrame:

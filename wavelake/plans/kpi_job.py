@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wavelake.functions import record_key
 from wavelake.operators.daily import kpi_daily_subscriber
 from wavelake.operators.keyed import register_table, upsert_partitioned
 from wavelake.operators.lookups import cell_lookup, offer_lookup
+from wavelake.plans.workspace import fresh_folder
 from wavelake.schemas import (
     CELL_SITE_COLUMNS,
     EGSN_5G_COLUMNS,
@@ -81,19 +84,29 @@ def run_daily_kpi(spark: SparkSession, staging: Staging, table_path: str, run_da
     as they are, and a rerun for the same day leaves it unchanged. Returns
     the table's full content after the run.
     """
-    rows = kpi_rows(staging, run_date)
+    _store_day(spark, kpi_rows(staging, run_date), table_path, run_date, table_name)
+    return read_kpi_table(spark, table_path)
+
+
+def _store_day(spark: SparkSession, rows: DataFrame, table_path: str, run_date: str, table_name: str | None) -> None:
+    """Upserts one day's KPI rows into the table and registers its partition."""
     upsert_partitioned(spark, rows, table_path, ["record_key"], "date", [run_date], KPI_PRECOMBINE, KPI_SCHEMA)
     if table_name:
         register_table(spark, table_name, table_path, KPI_SCHEMA, "date", [run_date])
-    return read_kpi_table(spark, table_path)
 
 
 def backfill_kpi(spark: SparkSession, staging: Staging, table_path: str, run_dates: Sequence[str],
                  table_name: str | None = None) -> DataFrame:
-    """Run the daily KPI for each of ``run_dates`` in order into one table.
+    """Run the daily KPI for each of ``run_dates`` (at least one) in order into one table.
 
-    Each run replaces only its own date's partition.
+    Each run replaces only its own date's partition. Totals don't depend on
+    the date, so they are computed once, kept in the shared folder, and
+    stamped with each date.
     """
+    folder = fresh_folder(spark, "kpi_rows")
+    kpi_rows(staging, run_dates[0]).write.parquet(folder)
+    totals = spark.read.parquet(folder)
     for run_date in run_dates:
-        run_daily_kpi(spark, staging, table_path, run_date, table_name)
+        dated = totals.withColumn("date", F.lit(run_date)).withColumn("record_key", record_key("date", "servedimsi"))
+        _store_day(spark, dated, table_path, run_date, table_name)
     return read_kpi_table(spark, table_path)

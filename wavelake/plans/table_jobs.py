@@ -172,6 +172,7 @@ def approx_distinct_subscribers_by_wilaya(spark: SparkSession, folder: str) -> D
 
 
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
+    shared_folder(spark)
     return segments.usage_segments(kpi_job_rows(spark, folder))
 
 
@@ -222,8 +223,8 @@ def unknown_cell_usage(spark: SparkSession, folder: str, run_date: str = DEFAULT
 
 
 def usage_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
-    st = staging(spark, folder)
-    return quality.usage_duplicate_summary(st.egsn, st.egsn_5g)
+    feeds = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("stg_egsn", "stg_egsn_5g")]
+    return quality.usage_duplicate_summary(*feeds)
 
 
 def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,11 @@ remembers it was seen, so a retry arriving in any later batch is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wavelake.operators.keyed import read_table
 from wavelake.operators.topic import event_type
 from wavelake.streaming.batches import newest_per_key, write_batch
 
@@ -71,45 +68,35 @@ def event_rate(spark: SparkSession, out: str) -> DataFrame:
     return newest_per_key(spark, out, EVENT_RATE_SCHEMA, ["window_start", "event_type"])
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a message the first time its group is seen.
-
-    Copies arrive in Arrow batches; only the earliest so far is kept, so a
-    message retried very many times never has to fit in memory at once.
-    """
-    seen = state.exists
-    first = None
-    for batch in batches:
-        if seen or batch.empty:
-            continue
-        candidate = batch.loc[[batch["offset"].idxmin()]]
-        if first is None or candidate["offset"].iloc[0] < first["offset"].iloc[0]:
-            first = candidate
-    if seen or first is None:
-        return
-    state.update((True,))
-    yield first[["partition", "offset", "timestamp", "key", "value"]]
-
-
 def start_retry_dedup(events: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                       interval: str = "1 minute") -> StreamingQuery:
-    """Start emitting each message's first delivery to a Parquet file sink.
+    """Start writing each message's first delivery, one folder under ``out`` per batch.
 
-    The file sink commits each batch's files in its log exactly once, so
-    readers of ``out`` never see a message twice, even across restarts.
+    The state of a message is its earliest copy and the times of the first
+    and the latest batch that held one. The two are equal only in the batch
+    that brings the first copy, so later copies change the state but aren't
+    written. A batch replayed after a stop keeps its time and rewrites its
+    own folder, so readers never see a message twice.
     """
     use_disk_state_store(events.sparkSession)
-    firsts = events.groupBy("partition", "key", "value").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=FIRST_DELIVERY_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    timed = events.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy("partition", "key", "value").agg(
+        F.min(F.struct("offset", "timestamp")).alias("_copy"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_latest_batch"),
     )
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(out)
+    firsts = seen.filter("_first_batch = _latest_batch").select(
+        "partition", "_copy.offset", "_copy.timestamp", "key", "value"
+    )
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_batch(batch, out, batch_id)
+    )
+    return _trigger(writer, available_now, interval).start()
 
 
 def first_deliveries_written(spark: SparkSession, out: str) -> DataFrame:
-    """Messages emitted by :func:`start_retry_dedup`."""
-    return spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(out)
+    """Messages written by :func:`start_retry_dedup`; none before its first batch."""
+    rows = read_table(spark, out, FIRST_DELIVERY_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], FIRST_DELIVERY_SCHEMA)
+    return rows.select("partition", "offset", "timestamp", "key", "value")

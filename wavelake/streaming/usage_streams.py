@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wavelake.functions import volume_add, volume_sum
 from wavelake.operators.daily import (
     SIDE_5G_VALUES,
     SIDE_LEGACY_VALUES,
@@ -23,6 +24,7 @@ from wavelake.operators.daily import (
     usage_partials,
 )
 from wavelake.operators.keyed import read_table, upsert_partitioned
+from wavelake.operators.lookups import BROADCAST_MAX_ROWS, lookup_rows
 from wavelake.operators.usage import enrich_5g, usage_5g_volumes, usage_legacy_volumes
 from wavelake.plans.kpi_job import KPI_PRECOMBINE, read_kpi_table
 from wavelake.schemas import KPI_SCHEMA
@@ -63,9 +65,10 @@ def start_live_5g_volume(egsn: DataFrame, offers: DataFrame, cells: DataFrame, o
     updated totals as one batch folder under ``out``.
     """
     enriched = enrich_5g(egsn, offers, cells, run_date)
-    volume = F.coalesce(F.col("uplink_vol"), F.lit(0)) + F.coalesce(F.col("downlink_vol"), F.lit(0))
+    zero = F.lit(0).cast("bigint")
+    volume = volume_add(F.coalesce(F.col("uplink_vol"), zero), F.coalesce(F.col("downlink_vol"), zero))
     totals = enriched.groupBy(F.coalesce(F.col("region"), F.lit("UNKNOWN")).alias("region")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(volume).alias("volume")
+        F.count(F.lit(1)).alias("records"), volume_sum(volume).alias("volume")
     )
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: write_batch(batch, out, batch_id)
@@ -107,7 +110,7 @@ def _as_partials(df: DataFrame, side: str) -> DataFrame:
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Partials of several inputs added up per (side, IMSI, location rank)."""
     return partials.groupBy("side", "servedimsi", "_loc_rank").agg(
-        *[F.sum(c).alias(c) for c in _SUMMED], F.min("_plan_rank").alias("_plan_rank")
+        *[volume_sum(c).alias(c) for c in _SUMMED], F.min("_plan_rank").alias("_plan_rank")
     ).select(*_PARTIAL_COLUMNS)
 
 
@@ -155,6 +158,28 @@ def refresh_kpi(spark: SparkSession, batch: DataFrame, batch_id: int, partials:
     upsert_partitioned(spark, kpi, table_path, ["record_key"], "date", [run_date], KPI_PRECOMBINE, KPI_SCHEMA)
 
 
+def kept_lookups(spark: SparkSession, partials: str, offers: DataFrame,
+                 cells: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """The ranked lookups that the totals at ``partials`` are built with.
+
+    Totals hold ranks of plans and locations, so the lookups of the first
+    start are stored beside them and used by every later one. Returns them
+    like :func:`ranked_lookups`.
+    """
+    kept, small = [], True
+    for name, ranked in zip(("offers", "cells"), ranked_lookups(offers, cells)):
+        path = f"{partials}-{name}"
+        schema = ", ".join(f"{c} {t}" for c, t in ranked.dtypes)
+        stored = read_table(spark, path, schema)
+        if stored is None or stored.isEmpty():
+            ranked.write.mode("append").parquet(path)
+            stored = spark.read.schema(schema).parquet(path)
+        fits = lookup_rows(stored) <= BROADCAST_MAX_ROWS
+        kept.append(F.broadcast(stored) if fits else stored)
+        small = small and fits
+    return kept[0], kept[1], small
+
+
 def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame,
                           cells: DataFrame, partials: str, table_path: str, checkpoint: str, run_date: str,
                           available_now: bool = False, interval: str = "5 minutes") -> StreamingQuery:
@@ -163,11 +188,11 @@ def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFra
     Each micro-batch is narrowed, folded into running partial totals per
     (IMSI, location) kept as one version per batch under ``partials``, and
     only the IMSIs it touches are rebuilt and upserted by ``record_key``.
-    The cost of a batch follows the partials, not the day's raw volume. The
-    offer and cell lookups must stay the same for the day, as the partials
-    hold their ranks.
+    The cost of a batch follows the partials, not the day's raw volume. A
+    restart goes on with the lookups of the first start, so a changed offer
+    or cell counts from the next day's totals on.
     """
-    ranked_offers, ranked_cells, small = ranked_lookups(offers, cells)
+    ranked_offers, ranked_cells, small = kept_lookups(spark, partials, offers, cells)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
