@@ -10,7 +10,7 @@ from tests.llm.rows import documents
 from wavelake.llm import jobs
 from wavelake.llm.html_text import Layout, visible_text
 from wavelake.llm.language import fit_languages, keep_identified, language
-from wavelake.llm.licences import document_licences
+from wavelake.llm.licences import RULES, SENTENCES, document_licences
 from wavelake.llm.neighbours import nearest
 
 
@@ -71,6 +71,25 @@ def test_licences_by_sentence_runs(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "MIT", 1), (2, "Apache-2.0", 1), (2, "all-rights-reserved", 1)}
 
 
+def test_every_rule_finds_its_own_notice(spark):
+    wording = dict(SENTENCES)
+    notices = [(licence, " ".join(wording[known] for known in run)) for licence, run in RULES]
+    notices += [
+        ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify\n"
+         "it under the terms of the GNU General Public License as published by\n"
+         "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n"),
+        ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or\n"
+         "modify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; "
+         "either version 2\nof the License, or (at your option) any later version.\n"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n"
+         "License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+         "file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(notices)]
+    found = document_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, licence, 1) for i, (licence, _) in enumerate(notices)]
+
+
 def test_page_layout(spark):
     show = lambda html: Layout().page(html)
     assert show("<p>One<p>Two <b>bold</b>  x<ul><li>a<li>b</ul>tail") == "One\n\nTwo bold x\n\n- a\n- b\n\ntail"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Identifier and wording of known licence sentences.
+# Identifier and wording of known licence sentences, each cut wherever SENTENCE_END cuts a document.
 SENTENCES = [
     ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
@@ -31,8 +31,9 @@ SENTENCES = [
     ("apache-2-name", "This project is licensed under the Apache License, Version 2.0."),
     ("apache-2-terms", "you may not use this file except in compliance with the License."),
     ("apache-2-copy", "You may obtain a copy of the License at"),
-    ("gpl-grant", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("gpl-2-grant", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("gpl-3-grant", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("gpl-grant", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;"),
+    ("gpl-2-later", "either version 2 of the License, or (at your option) any later version."),
     ("gpl-3-name", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-3-name", "Licensed under the GNU General Public License, version 3."),
     ("gpl-2-name", "This work is licensed under the GNU General Public License, version 2."),
@@ -58,8 +59,8 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant"]),
     ("BSD", ["bsd-name"]),
     ("Apache-2.0", ["apache-2-name"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
-    ("GPL-2.0-or-later", ["gpl-2-grant"]),
+    ("GPL-3.0-or-later", ["gpl-3-grant"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "gpl-2-later"]),
     ("GPL-3.0", ["gpl-3-name"]),
     ("GPL-2.0", ["gpl-2-name"]),
     ("LGPL-3.0", ["lgpl-3-name"]),
@@ -72,7 +73,8 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-SENTENCE_END = r"(?<=[.;:!?])\s+"
+# White space after a mark that ends a sentence or clause, but not within "v. 2.0".
+SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"
 
 
 def normalised(sentence: Column) -> Column:
