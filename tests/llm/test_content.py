@@ -99,3 +99,20 @@ def test_page_layout(spark):
     assert show("<div>" * 3000 + "deep") == "deep"
     rows = spark.createDataFrame([(None,), ("",), ("</p>x < y",)], "html string")
     assert [r[0] for r in rows.select(visible_text("html")).collect()] == [None, "", "x < y"]
+
+
+def test_head_ends_where_its_end_tag_is_left_out():
+    show = lambda html: Layout().page(html)
+    assert show("<html><head><title>T</title><p>Hello") == "Hello"
+    assert show("<head><meta charset=utf-8>\n<style>p {}</style>\n Hello <b>you</b>") == "Hello you"
+    assert show("<head><title>T</title><img src=a>Hello") == "Hello"
+    assert show("<head><title>T</title>\n</head><body>Hello") == "Hello"
+
+
+def test_choices_and_drawings_show_their_text():
+    show = lambda html: Layout().page(html)
+    assert show("<p>Size <select><option>Small<option>Large</select> only") == "Size\nSmall\nLarge\nonly"
+    assert show("<select><optgroup label=x><option>A</option><optgroup><option>B</select>") == "A\nB"
+    drawing = "<svg><title>t</title><defs><text>d</text></defs><desc/><path d='M0'/><text>One</text><text>Two</text></svg>"
+    assert show(f"<p>See {drawing} here") == "See\nOne\nTwo\nhere"
+    assert show("<div><svg/>after</div>") == "after"

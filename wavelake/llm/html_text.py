@@ -2,12 +2,14 @@
 
 A page is built into nested elements: tags that HTML leaves out are
 implied (a new paragraph ends the last one, a new list item the item
-before), and end tags without a start are passed over. Elements that
-browsers don't show are dropped: scripts, styles, the head, and whatever is
+before, and the head ends where something can't stand in it), and end tags
+without a start are passed over. Elements that browsers don't show are
+dropped: scripts, styles, the head, definitions in drawings, and whatever is
 hidden by attribute or inline style. All other text is kept. Blocks stand
 on lines of their own, paragraphs are set apart by an empty line, list
 items carry a bullet or their number, and the cells of a table are padded
-so that columns line up.
+so that columns line up. Options of a choice and texts of a drawing have
+a line each.
 
 An element is laid out as it closes, so nesting may be of any depth.
 """
@@ -22,11 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "meta", "link", "datalist", "object", "iframe",
-          "audio", "video", "canvas", "svg", "select"}
+          "audio", "video", "canvas"}
+UNSEEN_IN_SVG = {"defs", "symbol", "desc", "metadata", "clippath", "mask", "marker", "pattern"}
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style",
+           "script", "template"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "fieldset"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "aside", "header", "footer", "main", "address",
                    "li", "dt", "dd", "form", "figcaption", "details", "summary", "caption", "hr", "legend", "menu"}
+# Lines of their own that don't end a paragraph around them.
+LINES = {"option", "optgroup", "text"}
 TABLE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
 # A start tag ends open elements of these kinds, up to the nearest element that bounds them.
 IMPLIED = {
@@ -40,6 +47,8 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"optgroup", "select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 HIDDEN_STYLE = re.compile(r"(^|;)\s*(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -99,6 +108,8 @@ class Layout(HTMLParser):
         self.depths: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end()
         top = self.open[-1]
         if tag in EMPTY:
             if not top.hidden and tag in ("br", "hr"):
@@ -110,12 +121,15 @@ class Layout(HTMLParser):
             self.end_implied(*IMPLIED[tag])
         given = dict(attrs)
         top = self.open[-1]
-        hidden = top.hidden or tag in UNSEEN or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+        unseen = tag in UNSEEN or tag in UNSEEN_IN_SVG and self.depths.get("svg")
+        hidden = top.hidden or bool(unseen) or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
         self.open.append(Element(tag, hidden, top.keeps_space or tag in ("pre", "textarea")))
         self.depths[tag] = self.depths.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.depths.get("svg"):  # only there does "/>" end an element
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.depths.get(tag):
@@ -124,6 +138,8 @@ class Layout(HTMLParser):
             self.end()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.end()
         if not self.open[-1].hidden:
             self.open[-1].run.append(data.replace(BREAK, ""))
 
@@ -151,7 +167,7 @@ class Layout(HTMLParser):
             around.rows += done.rows
             around.blocks += done.blocks
             around.run += done.run
-        elif done.tag in BLOCKS:
+        elif done.tag in BLOCKS or done.tag in LINES and (done.tag != "text" or self.depths.get("svg")):
             around.end_run()
             if done.rows:
                 done.end_run()
