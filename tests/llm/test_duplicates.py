@@ -42,6 +42,13 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    one, other, third = texts()[-3:]
+    rows = [(1, one), (1, other), (2, other), (None, third), (None, third), (None, one), (3, None), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (None, third), (3, None)], key=str)
+
+
 def test_empty_text_has_fingerprint_zero():
     assert fingerprint_of(b" \n", 3) == 0
 

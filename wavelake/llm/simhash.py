@@ -86,6 +86,22 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b")).distinct()
 
 
+def with_components(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, which has distinct fingerprints in ``fp``, with the ``label`` of each one's component."""
+    links = fingerprint_links(classes.select("fp"), max_bits).checkpoint()
+    # Each fingerprint is a vertex, and also a hub that joins it with its neighbours.
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("a").alias("vertex"), F.col("b").alias("hub")),
+        F.struct(F.col("b").alias("vertex"), F.col("a").alias("hub")),
+        F.struct(F.col("a").alias("vertex"), F.col("a").alias("hub")),
+        F.struct(F.col("b").alias("vertex"), F.col("b").alias("hub")),
+    ))).distinct()
+    labels = connected_components(ends.select("vertex").distinct(), ends)
+    return classes.join(labels, classes["fp"] == labels["vertex"], "left").select(
+        *classes.columns, F.coalesce("label", "fp").alias("label")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its fingerprint ``fp`` and ``component_id``.
 
@@ -99,30 +115,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     folder = fresh_folder(spark, "fingerprints")
     docs.select("doc_id", fingerprint("text", shingle).alias("fp")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("_first"))
-    links = fingerprint_links(classes.select("fp"), max_bits).checkpoint()
-    # Each fingerprint is a vertex, and also a hub that joins it with its neighbours.
-    ends = links.select(F.inline(F.array(
-        F.struct(F.col("a").alias("vertex"), F.col("b").alias("hub")),
-        F.struct(F.col("b").alias("vertex"), F.col("a").alias("hub")),
-        F.struct(F.col("a").alias("vertex"), F.col("a").alias("hub")),
-        F.struct(F.col("b").alias("vertex"), F.col("b").alias("hub")),
-    ))).distinct()
-    labels = connected_components(ends.select("vertex").distinct(), ends)
-    grouped = classes.join(labels, classes["fp"] == labels["vertex"], "left").select(
-        "fp", "_first", F.coalesce("label", "fp").alias("label")
-    )
+    grouped = with_components(rows.groupBy("fp").agg(F.min("doc_id").alias("_first")), max_bits)
     smallest = grouped.groupBy("label").agg(F.min("_first").alias("component_id"))
     components = grouped.join(smallest, "label").select("fp", "component_id")
     return rows.join(components, "fp").select("doc_id", "fp", "component_id")
 
 
+def row_key() -> Column:
+    """A string that tells rows apart by doc_id and text, either of which may be null."""
+    return F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "),
+                    F.coalesce(F.sha2("text", 256), F.lit("")))
+
+
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` reduced to the smallest doc_id of each near-duplicate component, all columns kept.
+    """``docs`` reduced to one row of each near-duplicate component, all columns kept.
 
-    Rows that repeat a kept doc_id count as copies of it: one stays. Rows
-    without a doc_id can't be told apart and are left as they are.
+    The row with the smallest doc_id stays; among rows that share it, or
+    where no row has one, a digest of the text decides. So ids may repeat
+    or be missing. Needs the session's shared folder, as near_duplicates does.
     """
-    kept = near_duplicates(docs, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(F.col("doc_id").isNull()))
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "fingerprints")
+    docs.select("doc_id", row_key().alias("_row"), fingerprint("text", shingle).alias("fp")).write.parquet(folder)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    classes = spark.read.parquet(folder).groupBy("fp").agg(F.min(place).alias("_first"))
+    kept = with_components(classes, max_bits).groupBy("label").agg(F.min("_first").alias("_first"))
+    keyed = docs.withColumn("_row", row_key())
+    # Rows with the same id and text are copies of each other.
+    return keyed.join(kept.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
