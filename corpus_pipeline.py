@@ -8,6 +8,7 @@ later stage never repeats an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelake.llm.jobs import documents, pass_few_texts, tokenizer
 from wavelake.llm.language import fit_languages, keep_identified
@@ -18,13 +19,20 @@ from wavelake.plans.workspace import fresh_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents in no language that the labelled ones teach, such as those without letters."""
+    """Leaves out documents without letters.
+
+    All others are given one of the labelled languages, even where their
+    script is none of theirs. Without any label they are kept as they are.
+    """
     pass_few_texts(spark)
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.value.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
+    """Keeps one document of each near-duplicate group, the one with the smallest id."""
     pass_few_texts(spark)
     return keep_one_of_each(docs, shingle=3, max_bits=3)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from tests.conftest import tables
 from tests.llm.rows import documents
 from wavelake.llm import jobs
@@ -39,6 +40,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert keep_identified(docs, fit_languages(docs.limit(0))).count() == 0
 
 
+def test_documents_without_any_label_stay_if_they_have_letters(spark):
+    docs = documents(spark)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    wanted = sorted(r["doc_id"] for r in identify_language(spark, docs, "").collect())
+    assert sorted(r["doc_id"] for r in identify_language(spark, unlabelled, "").collect()) == wanted
+    assert len(wanted) == docs.count() - 4
+
+
 def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
     pick = np.random.default_rng(3)
     vectors = pick.normal(size=(3000, 16)) * pick.uniform(0.5, 2, size=(3000, 1))

@@ -202,5 +202,5 @@ def language(text: Column | str, model: Broadcast) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """The rows of ``docs`` whose text is in some known language, all columns kept."""
+    """The rows of ``docs`` whose text has letters, all columns kept; none if the model knows no language."""
     return docs.filter(language("text", model)["lang"] != UNKNOWN)
