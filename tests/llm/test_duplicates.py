@@ -93,3 +93,14 @@ def test_versions_match_paragraph_sets(spark):
         assert found[i]["near_edited"] == pytest.approx(alike(parts(text), parts(edited)))
         assert found[i]["near_next"] == pytest.approx(alike(parts(text), parts(following)))
     assert found[10]["fingerprint"] == found[11]["fingerprint"]  # equal texts
+
+
+def test_versions_of_documents_without_an_id(spark):
+    rows = [(7, "Seven. Shared."), (None, "None. Shared."), (None, "Also none."), (3, "Three.")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["n_chars"], round(r["near_next"], 3)) for r in compare_with_edits(frame).collect())
+    # In order: "Also none.", "None. Shared.", 3, 7, and again the first.
+    assert found == [(0, 10, 0.0), (0, 13, 0.0), (3, 6, 0.0), (7, 14, 0.0)]
+    frame = frame.filter("doc_id IS NULL OR doc_id = 7").filter("text <> 'Also none.'")
+    assert [round(r["near_next"], 3) for r in compare_with_edits(frame).collect()] == [0.333, 0.333]
+    assert compare_with_edits(frame.filter("doc_id IS NULL")).count() == 1

@@ -129,7 +129,7 @@ def likeness(pairs: DataFrame) -> DataFrame:
 
 def with_following(docs: DataFrame) -> DataFrame:
     """(doc_id, text, digests) of every document with ``next_text`` and ``next_digests`` of the next
-    by ascending doc_id; the last one's next is the first.
+    by ascending doc_id, rows without one first; the last one's next is the first.
 
     Documents are dealt out by ranges of doc_id. The first of each range is
     also sent to the range before it, so texts move once. Of rows with the
@@ -139,7 +139,7 @@ def with_following(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)] or [0.5]
     row = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, 10_000)).first()
-    firsts = sorted({row[0], *(row[1] or [])} - {None})
+    firsts = sorted({row[0], *(row[1] or [])} - {None}) or [None]
     ranges = spark.createDataFrame(
         [(i, first, (firsts[i + 1] if i + 1 < len(firsts) else None), i - 1 if i else len(firsts) - 1)
          for i, first in enumerate(firsts)],
@@ -147,10 +147,12 @@ def with_following(docs: DataFrame) -> DataFrame:
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), paragraph_digests("text").alias("digests"))
     # One row for each range, as many as shuffle partitions.
-    dealt = texts.join(F.broadcast(ranges), F.expr("doc_id >= first AND (until IS NULL OR doc_id < until)"))
+    dealt = texts.join(F.broadcast(ranges), F.expr(
+        "(doc_id IS NULL AND range = 0) OR (doc_id >= first AND (until IS NULL OR doc_id < until))"
+    ))
     copies = "array(struct(range AS part, 0 AS turn), struct(earlier AS part, 1 AS turn))"
     dealt = dealt.select("doc_id", "text", "digests", F.expr(
-        f"inline(CASE WHEN doc_id = first THEN {copies} ELSE array(struct(range AS part, 0 AS turn)) END)"
+        f"inline(CASE WHEN doc_id IS NULL OR doc_id = first THEN {copies} ELSE array(struct(range AS part, 0 AS turn)) END)"
     ))
     order = Window.partitionBy("part").orderBy("turn", "doc_id", "text")
     following = dealt.withColumn("next_text", F.lead("text").over(order)).withColumn(
@@ -164,8 +166,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last half of a text by as much of the next
     document's beginning. Null texts count as empty; rows without a doc_id
-    have no place in the order and are left out. Returns doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next.
+    come first in the order. Returns doc_id, n_chars, edited_sha256,
+    fingerprint, edited_fingerprint, near_edited, near_next.
     """
     spark = docs.sparkSession
     following = with_following(docs).withColumn("n_chars", F.char_length("text").cast("long"))
