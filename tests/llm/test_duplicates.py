@@ -80,8 +80,25 @@ def test_text_without_repeats_keeps_whole_characters(spark):
     assert found == {1: ("q" * 10, 10), 2: ("z" * 10, 10), 3: (None, None)}
 
 
+def sentence_parts(sentence: str) -> list[str]:
+    parts = [[]]
+    for i, word in enumerate(sentence.split(" ")):
+        parts[-1].append(word)
+        if i == 16 or i > 16 and (i % 64 == 0 or xxhash.xxh64_intdigest(word.encode(), 42) % 8 == 0):
+            parts.append([])
+    return [" ".join(p) for p in parts]
+
+
+def test_an_edit_leaves_parts_of_a_single_sentence(spark):
+    words = [f"word{i}" for i in range(400)]
+    rows = [(1, " ".join(words[:200])), (2, " ".join(words[200:])), (3, "same " * 300), (4, "Eaea " * 36)]
+    found = {r["doc_id"]: r for r in compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(r["near_edited"] > 0 for r in found.values())
+    assert found[1]["near_next"] == 0
+
+
 def test_versions_match_paragraph_sets(spark):
-    parts = lambda t: {p for p in re.split(r"(?<=[.!?])\s+|\n", t, flags=re.A) if p}
+    parts = lambda t: {p for s in re.split(r"(?<=[.!?])\s+|\n", t, flags=re.A) for p in sentence_parts(s) if p}
     alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     given = [t or "" for t in texts()]
     found = {r["doc_id"]: r for r in compare_with_edits(documents(spark)).collect()}

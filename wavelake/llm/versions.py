@@ -1,6 +1,8 @@
 """Document fingerprints that tell which paragraphs differ between two versions.
 
-A text is a set of paragraph digests (lines, cut at sentence ends). An
+A text is a set of paragraph digests (lines, cut at sentence ends; long
+sentences are cut further, after words picked by their hash, so that an edit
+leaves the other parts as they are). An
 invertible Bloom lookup sketch adds each digest to three of its cells: a
 cell holds a count, the XOR of its digests and the XOR of their checks.
 Subtracting two versions' cells cancels what they share. A cell left with
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from wavelake.plans.workspace import fresh_folder
 
 PARAGRAPH_END = r"(?<=[.!?])\\s+|\\n"
+# A sentence is cut after word WHOLE_WORDS (from 0), then after one word in CUT_WORDS, and every MOST_WORDS words.
+WHOLE_WORDS = 16
+CUT_WORDS = 8
+MOST_WORDS = 64
 PARTS = 3
 PRINT_CELLS = 4
 PASSES = 4
@@ -27,7 +33,11 @@ PASSES = 4
 
 def paragraph_digests(text: str) -> Column:
     """The distinct digests of a text column's paragraphs, as ``array<bigint>``; empty for null."""
-    parts = f"filter(split(coalesce({text}, ''), '{PARAGRAPH_END}'), p -> p <> '')"
+    ends = (f"i = {WHOLE_WORDS} OR (i > {WHOLE_WORDS} AND "
+            f"(i % {MOST_WORDS} = 0 OR pmod(xxhash64(w), {CUT_WORDS}) = 0))")
+    marked = f"array_join(transform(split(s, ' '), (w, i) -> if({ends}, concat(w, '\\n'), w)), ' ')"
+    sentences = f"split(coalesce({text}, ''), '{PARAGRAPH_END}')"
+    parts = f"filter(flatten(transform({sentences}, s -> split({marked}, '\\n ?'))), p -> p <> '')"
     return F.expr(f"array_distinct(transform({parts}, p -> xxhash64(p)))")
 
 
