@@ -17,6 +17,7 @@ from wavelake.llm.licences import document_licences
 from wavelake.llm.neighbours import nearest
 from wavelake.llm.packing import pack_documents
 from wavelake.llm.repeats import remove_repeats
+from wavelake.llm.secrets import RULES, find_secrets
 from wavelake.llm.simhash import near_duplicates
 from wavelake.llm.token_files import file_starts, read_token_files, write_token_files
 from wavelake.llm.versions import compare_with_edits
@@ -130,3 +131,19 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("_cut.removed").cast("long").alias("n_spans"),
         F.sha2("_cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: how many each rule finds, and where all of them lie."""
+    found = find_secrets(documents(spark, folder))
+    by_rule = F.filter("spans", lambda s: s["kind"].isin(RULES))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in RULES],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
