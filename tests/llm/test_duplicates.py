@@ -49,6 +49,13 @@ def test_one_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (None, third), (3, None)], key=str)
 
 
+@pytest.mark.parametrize("operator", [keep_one_of_each, repeats.remove_repeated_text])
+def test_columns_named_like_working_columns_come_back(spark, operator):
+    names = ["doc_id", "text", "row", "_row", "_doc", "_copy", "_cut", "fp", "kept", "removed", "label"]
+    docs = spark.createDataFrame([(i, t, *range(9)) for i, t in enumerate(["one", "two words", None])], names)
+    assert sorted(map(tuple, operator(docs).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_empty_text_has_fingerprint_zero():
     assert fingerprint_of(b" \n", 3) == 0
 
@@ -67,7 +74,7 @@ def test_repeated_strings_match_a_count_of_all_strings(spark, monkeypatch, most)
         wanted[k] = bytes(np.frombuffer(d, np.uint8)[~gone])
     docs = documents(spark)
     found = repeats.remove_repeats(docs)
-    assert {r["doc_id"]: bytes(r["_cut"]["kept"]) for r in found.collect()} == wanted
+    assert {r["row"]["doc_id"]: bytes(r["kept"]) for r in found.collect()} == wanted
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, texts
 from wavelake.llm.packing import pack_documents, plan_slots, sequences
 from wavelake.llm.token_files import TokenFile, build_file, file_starts, read_token_files, write_token_files
-from wavelake.llm.word_pieces import read_word_pieces, token_ids, token_text
+from wavelake.llm.word_pieces import WordPieces, read_word_pieces, token_ids, token_text
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,6 +38,22 @@ def test_ids_and_text_are_the_librarys(spark, library):
         assert found[i] == (wanted, library.decode(wanted, skip_special_tokens=False)), repr(text)[:60]
 
 
+def test_every_character_is_read_as_the_library_does(library):
+    """Alone, after a letter and doubled; then marks in any order, and contractions next to signs."""
+    pick = random.Random(1)
+    every = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x32400)]]
+    marks = [c for c in every if unicodedata.category(c) in ("Mn", "Cn")]
+    signs = ["'", "s", "t", "re", "ll", "ve", "d", "m", " ", "1", "!", "é", "\n", "<|endoftext|>", "\xa0", "R"]
+    given = ["".join(f"x{c}y {c}{c} {c}'s " for c in every[i : i + 50]) for i in range(0, len(every), 50)]
+    given += ["".join(pick.choice([*marks, "a", "é", " "]) for _ in range(60)) for _ in range(3000)]
+    given += ["".join(pick.choice(signs) for _ in range(10)) for _ in range(3000)]
+    with open(PATH, encoding="utf-8") as file:
+        offsets, ids = WordPieces(file.read()).encode(pa.array(given))
+    wanted = library.encode_batch(given, add_special_tokens=False)
+    for i, text in enumerate(given):
+        assert ids[offsets[i] : offsets[i + 1]].tolist() == wanted[i].ids, ascii(text)
+
+
 def test_plan_fills_sequences_without_overlap():
     histogram = {4096: 3, 4000: 10, 2048: 7, 96: 9, 1: 40}
     used: dict[int, list[tuple[int, int]]] = {}

@@ -121,15 +121,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is covered by repeated strings, and a digest of the rest."""
+    """How much of every document is covered by repeated strings, and the rest with its digest."""
     found = remove_repeats(documents(spark, folder).select("doc_id", "text"))
-    removed = F.expr("aggregate(_cut.removed, 0L, (n, s) -> n + s.stop - s.start)")
     return found.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
-        F.size("_cut.removed").cast("long").alias("n_spans"),
-        F.sha2("_cut.kept", 256).alias("kept_sha256"),
+        "row.doc_id",
+        F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

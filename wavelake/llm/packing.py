@@ -134,11 +134,16 @@ def pack_documents(
     Returns one row per piece: the columns of :func:`token_pieces` (``ids``
     only with ``keep_ids``), ``sequence_id`` and ``offset``. The texts are
     encoded once; the pieces are kept under the session's shared folder.
+    Places are found without the ids, which are joined to them at the end.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, capacity)
+    pieces = token_pieces(docs, tokenizer, end_id, capacity).withColumn("_row", F.monotonically_increasing_id())
     folder = fresh_folder(docs.sparkSession, "token-pieces")
     (pieces if keep_ids else pieces.drop("ids")).write.parquet(folder)
-    return pack(docs.sparkSession.read.parquet(folder), ["doc_id", "piece", "start"], capacity)
+    pieces = docs.sparkSession.read.parquet(folder)
+    placed = pack(pieces.drop("ids"), ["doc_id", "piece", "_row"], capacity)
+    if keep_ids:
+        placed = placed.join(pieces.select("_row", "ids"), "_row")
+    return placed.drop("_row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -300,7 +300,7 @@ def without(data: Column | str, spans: Column | str) -> Column:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns kept, with ``_cut``: its ``kept`` bytes and ``removed`` spans.
+    """The rows of ``docs`` as ``row``, a struct of all columns, with ``kept`` bytes and ``removed`` spans.
 
     ``text`` is taken as UTF-8 bytes, null as none. Documents are told apart
     by doc_id and text; rows equal in both repeat each other like any two
@@ -312,12 +312,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         doc.alias("doc"), copy.alias("copy"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
     ))
     gathered = spans.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
-    keyed = docs.withColumns({"_doc": doc, "_copy": copy})
-    joined = keyed.join(
-        gathered.hint("shuffle_hash"), (keyed["_doc"] == gathered["doc"]) & (keyed["_copy"] == gathered["copy"]), "left"
-    )
-    columns = [keyed[c] for c in docs.columns]
-    return joined.select(*columns, without(keyed["text"].cast("binary"), gathered["_spans"]).alias("_cut"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), doc.alias("own_doc"), copy.alias("own_copy"))
+    same = (F.col("own_doc") == F.col("doc")) & (F.col("own_copy") == F.col("copy"))
+    joined = keyed.join(gathered.hint("shuffle_hash"), same, "left")
+    cut = joined.select("row", without(F.col("row.text").cast("binary"), F.col("_spans")).alias("cut"))
+    return cut.select("row", "cut.kept", "cut.removed")
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -325,10 +324,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` is counted anew where there is such a column. No row is left out.
     """
-    cut_docs = remove_repeats(docs)
-    text = F.when(F.size("_cut.removed") > 0, whole_characters(F.col("_cut.kept"))).otherwise(F.col("text"))
-    out = cut_docs.withColumn("text", text).drop("_cut")
-    return out.withColumn("n_chars", F.char_length("text").cast(out.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    text = F.when(F.size("removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("row.text"))
+    cut = remove_repeats(docs).select("row", text.alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def whole_characters(data: Column) -> Column:

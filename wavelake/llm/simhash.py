@@ -140,6 +140,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     classes = spark.read.parquet(folder).groupBy("fp").agg(F.min(place).alias("_first"))
     kept = with_components(classes, max_bits).groupBy("label").agg(F.min("_first").alias("_first"))
-    keyed = docs.withColumn("_row", row_key())
+    keyed = docs.select(row_key().alias("_row"), F.struct(*docs.columns).alias("row"))
     # Rows with the same id and text are copies of each other.
-    return keyed.join(kept.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return keyed.join(kept.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select("row.*")

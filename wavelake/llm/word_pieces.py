@@ -1,13 +1,16 @@
 """Byte-pair encoding with word ends, and back, for whole texts.
 
-A text is cut at spaces, and each distinct chunk of a batch is encoded
-once. A chunk is normalised (NFC, lower case), split into words, and every
-word is encoded by its *rank array*: the word's parts and the merge rank
-of each adjacent pair lie in contiguous arrays; the smallest rank is
-found by a scan, the boundary between its two parts is deleted, and only
-the ranks of the two neighbouring pairs are looked up again. Words of
-equal length share one two-dimensional array, so a scan or a deletion is
-one NumPy operation for thousands of words.
+Texts are normalised (NFC, lower case) and cut into words a few MB at a
+time, by one NumPy operation after another over all their characters. Each
+distinct word is encoded once and then known, by its *rank array*: the
+word's parts and the merge rank of each adjacent pair lie in contiguous
+arrays; the smallest rank is found by a scan, the boundary between its two
+parts is deleted, and only the ranks of the two neighbouring pairs are
+looked up again. Words of equal length share one two-dimensional array, so a
+scan or a deletion is one NumPy operation for thousands of words.
+
+Which characters are letters or numbers comes from the tokenizers library,
+as do normal forms of the few that Python's Unicode tables treat otherwise.
 
 The tokenizer file (a ``tokenizers`` JSON file whose model is BPE with an
 end-of-word suffix) is read where the job is defined and broadcast; its
@@ -23,7 +26,6 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 import unicodedata
 
 import numpy as np
@@ -32,12 +34,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 NO_MERGE = np.int32(2**31 - 1)
 LONG_WORD = 64
-SLICE_BYTES = 16_000_000
-KNOWN_CHUNKS = 300_000
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+SLICE_BYTES = 4_000_000
+KNOWN_WORDS = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -47,16 +49,47 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-def word_pattern() -> re.Pattern:
-    """Contractions, runs of letters, single numbers, and runs of other visible characters.
+# Classes of characters: a word is a run of letters, one number, a run of others, or a special token.
+SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
+CONTRACTIONS = ["'s", "'t", "'m", "'d", "'re", "'ve", "'ll"]
+# Planes above are private or unassigned; half a surrogate pair is in no valid text and stands for a special token.
+ASSIGNED, FIRST_SURROGATE = 0x40000, 0xD800
 
-    Letters and numbers are the Unicode categories L and N; white space is
-    the White_Space property, without the four separators that ``re`` adds.
-    """
-    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
-    return re.compile(
-        rf"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_{numbers}]+|[\d{numbers}]|(?:[^\w\s]|[_\x1c-\x1f])+"
-    )
+
+def normal(text: str) -> str:
+    """NFC in lower case, letter by letter, so a final sigma has no form of its own."""
+    return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
+def normal_by_library(text: str) -> str:
+    """The same by the tokenizers library, whose Unicode tables are of another version."""
+    return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
+
+
+def character_classes() -> np.ndarray:
+    """The class of every character, from the library's own properties."""
+    every = "".join(map(chr, [*range(FIRST_SURROGATE), *range(0xE000, ASSIGNED)]))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for name, code in ((r"\s", SPACE), (r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        others = pre_tokenizers.Split(Regex(name), "removed").pre_tokenize_str(every)
+        inside = np.ones(len(every), bool)
+        for _, (start, end) in others:
+            inside[start:end] = False
+        points = np.flatnonzero(inside)
+        classes[np.where(points < FIRST_SURROGATE, points, points + 0x800)] = code
+    classes[FIRST_SURROGATE:0xE000] = SPECIAL
+    return classes
+
+
+def differing_characters() -> list[str]:
+    """Characters that Python and the library lower or compose differently, alone or before another mark."""
+    every = [chr(c) for c in [*range(1, FIRST_SURROGATE), *range(0xE000, ASSIGNED)] if not chr(c).isspace()]
+    found = {"\uffff"}  # a noncharacter, so that the list is never empty
+    for before, after in (("", ""), ("\u0315", "\u0334")):
+        text = "\n".join(f"a{before}{c}{after}" for c in every)
+        pairs = zip(every, normal(text).split("\n"), normal_by_library(text).split("\n"), strict=True)
+        found |= {c for c, here, there in pairs if here != there}
+    return sorted(found)
 
 
 def slices(sizes: np.ndarray) -> list[tuple[int, int]]:
@@ -73,7 +106,10 @@ class WordPieces:
         vocab, suffix = file["model"]["vocab"], file["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.word_pattern = word_pattern()
+        self.classes, differing = character_classes(), differing_characters()
+        self.differing = re.compile("[" + "".join(map(re.escape, differing)) + "]")
+        self.differs = np.zeros(len(self.classes), bool)
+        self.differs[[ord(c) for c in differing]] = True
         letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters], np.int32)
         self.last = np.array([vocab[c + suffix] for c in letters], np.int32)
@@ -86,7 +122,7 @@ class WordPieces:
         for token, i in [*vocab.items(), *self.special.items()]:
             tokens[i] = token
         self.tokens = tokens
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, or NO_MERGE."""
@@ -144,47 +180,68 @@ class WordPieces:
             parts = np.delete(parts, at + 1)
         return parts.astype("<i4").tobytes()
 
-    def words(self, chunk: str) -> list[str | int]:
-        """A chunk's normalised words; a special token stands as its id."""
-        if self.special_pattern and "<" in chunk and self.special_pattern.search(chunk):
-            out: list[str | int] = []
-            for piece in self.special_pattern.split(chunk):
-                out += [self.special[piece]] if piece in self.special else self.words(piece)
-            return out
-        if chunk.isascii():
-            chunk = chunk.lower()
-            return [chunk] if chunk.isalpha() else ASCII_WORDS.findall(chunk)
-        # Lower case is taken letter by letter, so a final sigma has no form of its own.
-        return self.word_pattern.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
-
-    def learn(self, chunks: list[str]) -> None:
-        """Adds the chunks' ids to the known ones."""
-        split = [self.words(c) for c in chunks]
-        ids: dict[str | int, bytes] = {}
+    def normal(self, text: str, plain: bool) -> str:
+        """A text as the words are cut from it; a special token becomes one surrogate.
+
+        ``plain`` says that Python and the library treat all its characters alike.
+        """
+        if self.special_pattern and "<" in text and self.special_pattern.search(text):
+            order = list(self.special)
+            pieces = self.special_pattern.split(text)
+            return "".join(chr(FIRST_SURROGATE + order.index(p)) if p in self.special else self.normal(p, plain) for p in pieces)
+        return normal(text) if plain or not self.differing.search(text) else normal_by_library(text)
+
+    def words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts as UTF-8, and how many come before the end of each text."""
+        lengths = np.array([len(t) for t in texts]) + 1
+        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        kind = self.classes[points]
+        first = np.ones(len(points), bool)
+        first[1:] = kind[1:] != kind[:-1]
+        first |= (kind == NUMBER) | (kind == SPECIAL)
+        # An apostrophe that doesn't follow another sign may begin a contraction.
+        quotes = np.flatnonzero(points == ord("'"))
+        quotes = quotes[(quotes == 0) | (kind[quotes - 1] != OTHER)]
+        for ending in CONTRACTIONS:
+            at = quotes[quotes + len(ending) < len(points)]
+            for i, letter in enumerate(ending[1:], 1):
+                at = at[points[at + i] == ord(letter)]
+            first[at + 1], first[at + len(ending)] = False, True
+        seen = kind != SPACE
+        visible, first = points[seen], first & seen
+        sizes = 1 + (visible >= 0x80).astype(np.int32) + (visible >= 0x800) + (visible >= 0x10000)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])[np.append(np.flatnonzero(first[seen]), len(visible))]
+        data = visible.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        words = pa.Array.from_buffers(
+            pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+        )
+        return words, np.cumsum(first)[np.cumsum(lengths) - 1]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Adds the words' ids to the known ones."""
         by_length: dict[int, list[bytes]] = {}
-        for word in {w for words in split for w in words}:
-            if isinstance(word, int):
-                ids[word] = word.to_bytes(4, "little")
-            else:
-                raw = word.encode()
-                by_length.setdefault(len(raw), []).append(raw)
-        for length, raws in by_length.items():
-            found = self.merge_equal(raws) if length <= LONG_WORD else map(self.merge_long, raws)
-            ids.update(zip((r.decode() for r in raws), found, strict=True))
-        self.known.update((c, b"".join([ids[w] for w in words])) for c, words in zip(chunks, split, strict=True))
+        for word in words:
+            by_length.setdefault(len(word), []).append(word)
+        for length, equal in by_length.items():
+            found = self.merge_equal(equal) if length <= LONG_WORD else map(self.merge_long, equal)
+            self.known.update(zip(equal, found, strict=True))
 
     def encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
         """Byte offsets of each text's ids, and all ids, of a few MB of texts."""
-        chunks = pc.split_pattern(texts, " ")
-        flat = chunks.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
-        new = [c for c in distinct if c not in self.known]
-        if len(self.known) + len(new) > KNOWN_CHUNKS:
-            self.known = {c: self.known[c] for c in distinct if c in self.known}
-        self.learn(new)
-        values = pa.array([self.known[c] for c in distinct], pa.large_binary()).take(flat.indices)
-        ends = np.frombuffer(values.buffers()[1], np.int64)[: len(values) + 1]
-        return ends[chunks.offsets.to_numpy()], values.buffers()[2] or pa.py_buffer(b"")
+        given = texts.to_pylist()
+        points = np.frombuffer("".join(given).encode("utf-32-le"), "<u4")
+        plain = not self.differs[points].any()
+        words, ends = self.words([self.normal(t, plain) for t in given])
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) + len(distinct) > KNOWN_WORDS:
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
+        for i, token in enumerate(self.special.values()):
+            self.known[chr(FIRST_SURROGATE + i).encode("utf-8", "surrogatepass")] = token.to_bytes(4, "little")
+        self.learn([w for w in distinct if w not in self.known])
+        values = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        places = np.frombuffer(values.buffers()[1], np.int64)[: len(values) + 1]
+        return places[np.concatenate([[0], ends])], values.buffers()[2] or pa.py_buffer(b"")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets of each text's ids, and all ids; nulls count as empty texts."""
