@@ -143,7 +143,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in RULES],
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) AS bigint)").alias(f"n_{kind}") for kind in RULES],
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
