@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import functions as F
+
 from tests.conftest import tables
 from tests.helpers import rows_of
 from wavelake.__main__ import main
 from wavelake.plans import table_jobs
 from wavelake.plans.kpi_job import read_kpi_table
 from wavelake.plans.party_table import party_rows
+from wavelake.sources.events import published
+from wavelake.streaming.landing import FEEDS
 
 CSV = 'Id|first_name|last_name|city|province|contact_phone|segmentation_category\n1|Ana|One|"Alger|Centre"|16|0700000001|GOLD\n'
 
@@ -20,6 +26,37 @@ def test_daily_kpi_and_backfill(spark, scratch):
     assert read_kpi_table(spark, f"{scratch}/kpi").select("date").distinct().count() == 2
 
 
+def test_kpi_from_landed_feeds(spark, scratch):
+    """Files with headers arrive in two waves; the KPI of the landed text is that of the tables."""
+    folder, source, staging = tables("sf0.001"), f"{scratch}/source", f"{scratch}/staging"
+    land = ["land-feeds", "--source", source, "--staging", staging, "--checkpoint", f"{scratch}/landed"]
+    rows = {feed: spark.read.parquet(f"{folder}/stg_{feed}.parquet") for feed in FEEDS}
+    for wave in range(2):
+        for feed, raw in rows.items():
+            sep = "\t" if feed == "egsn_5g" else "|"
+            part = raw.filter(F.pmod(F.xxhash64(*raw.columns), F.lit(2)) == wave)
+            lines = part.select(F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("?")) for c in raw.columns]))
+            header = spark.createDataFrame([(sep.join(raw.columns),)], "value string")
+            header.unionByName(lines.toDF("value")).repartition(3).write.mode("append").text(f"{source}/{feed}")
+        main(land)
+    main(land)
+    folders = json.dumps({f"stg_{feed}": f"{staging}/{feed}" for feed in FEEDS})
+    main(["daily-kpi", "--text-folders", folders, "--landed", "--table", f"{scratch}/kpi", "--run-date", "2026-06-01"])
+    assert rows_of(read_kpi_table(spark, f"{scratch}/kpi")) == rows_of(table_jobs.kpi_job_rows(spark, folder))
+
+
+def test_published_lines_arrive_once(spark, scratch):
+    publish = ["publish-events", "--source", f"{scratch}/in", "--checkpoint", f"{scratch}/ck",
+               "--format", "parquet", "--path", f"{scratch}/topics"]
+    sent = []
+    for wave in (["{}", "{}", "é ", ""], ["last"], []):
+        if wave:
+            spark.createDataFrame([(line,) for line in wave], "value string").write.mode("append").text(f"{scratch}/in")
+        sent += [line.encode() for line in wave if line]
+        main(publish)
+        assert sorted(bytes(r.value) for r in published(spark, f"{scratch}/topics").collect()) == sorted(sent)
+
+
 def test_party_jobs(spark, scratch):
     # A made-up one-customer extract.
     with open(f"{scratch}/party.csv", "w", encoding="utf-8") as f:
@@ -34,3 +71,7 @@ def test_party_jobs(spark, scratch):
     assert rows_of(party_rows(spark, root)) == current
     assert [r[0] for r in current].count("1") == 1
     assert len(current) > 1
+    with open(f"{scratch}/ids.txt", "w", encoding="utf-8") as f:
+        f.write("1\n")
+    main(["erase-customers", "--root", root, "--ids", f"{scratch}/ids.txt"])
+    assert rows_of(party_rows(spark, root)) == [r for r in current if r[0] != "1"]

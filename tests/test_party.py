@@ -14,10 +14,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import normalized, rows_of
+from wavelake.operators.party import terminated_customers
 from wavelake.operators.reports import subscribers_by_wilaya, top_wilayas
 from wavelake.plans.party_table import (
     bootstrap_party,
+    erase_customers,
     fold_party,
+    outdated_bases,
     party_rejects,
     party_rows,
     read_state,
@@ -150,6 +153,60 @@ def test_fold_under_a_running_stream(spark, bootstrapped, scratch):
         query.stop()
 
 
+def _stream(spark, root, topic):
+    return rows_of(run_party_stream(
+        spark, read_event_stream(spark, "parquet", topic, {"maxFilesPerTrigger": "1"}), root, available_now=True))
+
+
+def test_erased_customers_stay_away(spark, bootstrapped, scratch):
+    """Customers 1 and 4 are erased; 4 registers anew later, by a message that was not read before."""
+    topic = f"{scratch}/topic"
+    _messages(spark, range(4)).coalesce(1).write.parquet(topic)
+    assert _stream(spark, bootstrapped, topic) == EXPECTED
+    ids = spark.createDataFrame([("1",), ("4",), (" 2",), (None,)], "Id string")
+    left = [r for r in EXPECTED if r[0] in ("2", "3")]
+    assert rows_of(erase_customers(spark, bootstrapped, ids)) == left
+    assert rows_of(erase_customers(spark, bootstrapped, ids)) == left
+    state = read_state(spark, bootstrapped)
+    for stored in (state.base, state.changes):
+        assert spark.read.parquet(stored).filter(F.col("Id").isin("1", "4")).isEmpty()
+    assert len(outdated_bases(spark, bootstrapped)) == 2
+    write_change_batch(_messages(spark, range(4)), state, "000000000000")  # the last batch, replayed
+    write_change_batch(_messages(spark, range(4)), state, "000000000001")  # the same messages in a new batch
+    assert rows_of(party_rows(spark, bootstrapped)) == left
+    assert rows_of(fold_party(spark, bootstrapped)) == left
+    assert _stream(spark, bootstrapped, topic) == left
+    # A new table from the same extract, whose stream reads the topic from its start.
+    bootstrap_party(spark, scan_quoted_csv(spark, f"{scratch}/party.csv"), bootstrapped)
+    assert _stream(spark, bootstrapped, topic) == left
+    new = _messages(spark, [1]).withColumn("offset", F.lit(5).cast("long"))
+    new.coalesce(1).write.mode("append").parquet(topic)
+    again = ("4", "Dee", "Four", "Oran", "31", "0700000004", "NEW")
+    assert _stream(spark, bootstrapped, topic) == normalized([*left, again])
+
+
+def test_erasure_under_a_running_stream(spark, bootstrapped, scratch):
+    topic = f"{scratch}/topic"
+    _messages(spark, [0, 1, 2]).coalesce(1).write.parquet(topic)
+    query = start_party_stream(spark, read_event_stream(spark, "parquet", topic), bootstrapped, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        erase_customers(spark, bootstrapped, spark.createDataFrame([("2",), ("4",)], "Id string"))
+        _messages(spark, [3, 4]).coalesce(1).write.mode("append").parquet(topic)
+        query.processAllAvailable()
+        assert rows_of(party_rows(spark, bootstrapped)) == normalized([r for r in EXPECTED if r[0] != "4"])
+    finally:
+        query.stop()
+
+
+def test_terminated_customers(spark):
+    values = ['{"event-type":"TERMINATE","customer":{"id":"1"}}', '{"event-type":"TERMINATE","customer":{"id":"2"}}',
+              '{"event-type":"ACTIVATE","customer":{"id":"2"}}', '{"event-type":"TERMINATE","customer":{"id":""}}',
+              '{"event-type":"terminate","customer":{"id":"3"}}']
+    rows = [(None, v.encode(), "customer-subscription", 0, i, T0, 0) for i, v in enumerate(values)]
+    assert rows_of(terminated_customers(spark.createDataFrame(rows, TOPIC_SCHEMA))) == [("1",)]
+
+
 def test_sql_view_sees_every_change(spark, bootstrapped, scratch):
     from wavelake.plans.silver import publish_silver, query_silver
     from wavelake.schemas import KPI_SCHEMA

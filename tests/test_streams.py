@@ -13,7 +13,7 @@ from wavelake.operators.topic import event_counts, first_deliveries
 from wavelake.operators.usage import enrich_5g
 from wavelake.plans.kpi_job import KPI_PRECOMBINE, Staging, kpi_rows
 from wavelake.schemas import EGSN_5G_COLUMNS, EGSN_COLUMNS, TOPIC_SCHEMA
-from wavelake.sources.events import read_event_stream
+from wavelake.sources.events import read_event_stream, read_events
 from wavelake.sources.staging import null_sentinel
 from wavelake.streaming.topic_streams import event_rate, first_deliveries_written, start_event_rate, start_retry_dedup
 from wavelake.streaming.usage_streams import (
@@ -47,6 +47,16 @@ def test_event_rate_counts_every_message(spark, scratch):
     assert event_rate(spark, f"{scratch}/out").agg(F.sum("messages")).first()[0] == events.count()
 
 
+def test_event_rate_counts_partitions_read_in_turn(spark, scratch):
+    """Each topic partition is read whole before the next, so messages come days late."""
+    events = read_events(spark, f"{tables('sf0.001')}/subscription_events.parquet")
+    for p in sorted(r.partition for r in events.select("partition").distinct().collect()):
+        events.filter(F.col("partition") == p).coalesce(1).write.mode("append").parquet(f"{scratch}/turns")
+    stream = read_event_stream(spark, "parquet", f"{scratch}/turns", {"maxFilesPerTrigger": "1"})
+    start_event_rate(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    assert rows_of(event_rate(spark, f"{scratch}/out")) == rows_of(event_counts(events))
+
+
 def test_retry_dedup_keeps_first_delivery(spark, scratch):
     events, stream = _topic(spark, scratch)
     start_retry_dedup(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()

@@ -110,6 +110,14 @@ def precombine_party_events(parsed: DataFrame) -> DataFrame:
     return latest.select("Id", "partition", "offset", *PARTY_FIELDS)
 
 
+def terminated_customers(events: DataFrame) -> DataFrame:
+    """Ids whose latest accepted message ends their subscription."""
+    ended = event_document(F.col("value")).getField("event-type") == "TERMINATE"
+    fields = events.select("partition", "offset", ended.alias("ended"),
+                           event_document(F.col("value")).getField("customer").getField("id").alias("Id"))
+    return precombine(accepted_events(fields), ["Id"], EVENT_ORDER).filter("ended").select("Id")
+
+
 def apply_party_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Party rows with the latest change per id applied.
 

@@ -53,14 +53,19 @@ class Staging:
         )
 
     @classmethod
-    def from_text(cls, spark: SparkSession, folders: dict[str, str]) -> Staging:
-        """Feeds landed as delimited text, one folder per table, each
-        declared in the catalog under its table name."""
+    def from_text(cls, spark: SparkSession, folders: dict[str, str], landed: bool = False) -> Staging:
+        """Feeds stored as delimited text, one folder per table, each
+        declared in the catalog under its table name. ``landed`` says that a
+        landing job wrote the files, so that not each begins with a header."""
+
+        def feed(name: str, columns: list[str], sep: str = "|") -> DataFrame:
+            return scan_catalog_table(spark, name, folders[name], columns, sep, landed)
+
         return cls(
-            egsn=scan_catalog_table(spark, "stg_egsn", folders["stg_egsn"], EGSN_COLUMNS, "|"),
-            egsn_5g=scan_catalog_table(spark, "stg_egsn_5g", folders["stg_egsn_5g"], EGSN_5G_COLUMNS, "\t"),
-            ofr=scan_catalog_table(spark, "stg_ofr", folders["stg_ofr"], OFR_COLUMNS, "|"),
-            cell_site=scan_catalog_table(spark, "stg_cell_site", folders["stg_cell_site"], CELL_SITE_COLUMNS, "|"),
+            egsn=feed("stg_egsn", EGSN_COLUMNS),
+            egsn_5g=feed("stg_egsn_5g", EGSN_5G_COLUMNS, "\t"),
+            ofr=feed("stg_ofr", OFR_COLUMNS),
+            cell_site=feed("stg_cell_site", CELL_SITE_COLUMNS),
         )
 
 

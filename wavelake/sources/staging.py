@@ -118,14 +118,15 @@ def scan_tab_staging(spark: SparkSession, path: str, columns: Sequence[str], lan
 
 
 def scan_catalog_table(spark: SparkSession, name: str, path: str, columns: Sequence[str] | None = None,
-                       sep: str = "|") -> DataFrame:
+                       sep: str = "|", landed: bool = False) -> DataFrame:
     """Declare ``name`` in the catalog over a staging folder and read it by name.
 
     ``columns`` defaults to the known column list of a staging feed of
-    that name.
+    that name; ``landed`` is as for :func:`scan_pipe_staging`.
     """
     cols = columns if columns is not None else STAGING_COLUMNS[name]
-    split_fields(read_lines(spark, path), cols, sep).createOrReplaceTempView(name)
+    lines = landed_data_lines(spark, path, cols, sep) if landed else read_lines(spark, path)
+    split_fields(lines, cols, sep).createOrReplaceTempView(name)
     return spark.table(name)
 
 

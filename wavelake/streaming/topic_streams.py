@@ -1,8 +1,9 @@
 """Streaming jobs over the subscription topic.
 
 ``start_event_rate`` counts messages per 10-minute window of producer time
-and event type, with a 12-hour event-time watermark so that late messages
-still count. ``start_retry_dedup`` drops producer retries: per (partition,
+and event type, however late they are: topic partitions may be read one after
+another, so there is no watermark, and the state keeps one small row for each
+window and type. ``start_retry_dedup`` drops producer retries: per (partition,
 key, value) only the first delivery is emitted, and the group's state
 remembers it was seen, so a retry arriving in any later batch is dropped.
 """
@@ -17,8 +18,6 @@ from wavelake.operators.keyed import read_table
 from wavelake.operators.topic import event_type
 from wavelake.streaming.batches import newest_per_key, write_batch
 
-# Messages this late, in producer time, still count.
-LATENESS = "12 hours"
 EVENT_RATE_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, messages bigint"
 FIRST_DELIVERY_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
@@ -43,17 +42,13 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_event_rate(events: DataFrame, out: str, checkpoint: str, window: str = "10 minutes",
-                     lateness: str = LATENESS, available_now: bool = False,
-                     interval: str = "1 minute") -> StreamingQuery:
+                     available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Start counting messages per window and event type.
 
-    Updated counts are published each trigger as one batch folder under
-    ``out``; state for windows older than the watermark is dropped.
+    Updated counts are published each trigger as one batch folder under ``out``.
     """
     use_disk_state_store(events.sparkSession)
-    typed = events.select("timestamp", event_type(F.col("value")).alias("event_type")).withWatermark(
-        "timestamp", lateness
-    )
+    typed = events.select("timestamp", event_type(F.col("value")).alias("event_type"))
     counts = typed.groupBy(F.window("timestamp", window).alias("_w"), "event_type").agg(
         F.count(F.lit(1)).alias("messages")
     ).select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "event_type", "messages")
