@@ -5,6 +5,7 @@ from wavelake.functions.columns import (
     comma_volume,
     decode_payload,
     dot_volume,
+    first_slot_day,
     key_field,
     lenient_bigint,
     lenient_float,
@@ -16,6 +17,7 @@ from wavelake.functions.columns import (
     record_key,
     strip_quotes,
     sum_slots,
+    usage_day,
     volume_add,
     volume_sum,
     wilaya_from_postal,
@@ -26,6 +28,7 @@ __all__ = [
     "comma_volume",
     "decode_payload",
     "dot_volume",
+    "first_slot_day",
     "key_field",
     "lenient_bigint",
     "lenient_float",
@@ -37,6 +40,7 @@ __all__ = [
     "record_key",
     "strip_quotes",
     "sum_slots",
+    "usage_day",
     "volume_add",
     "volume_sum",
     "wilaya_from_postal",

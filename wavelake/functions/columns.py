@@ -122,6 +122,25 @@ def parse_usage_time(c: Column | str) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def usage_day(c: Column | str) -> Column:
+    """The day, ``yyyy-MM-dd``, of a 5G-side usage time in either of its two forms; else NULL.
+
+    The forms are ``yyyy-MM-dd HH:mm:ss`` and ``dd/MM/yyyy HH:mm``.
+    """
+    slashed = F.regexp_extract(_col(c), r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z", 0)
+    turned = F.regexp_replace(slashed, r"^(..)/(..)/(....) (.*)$", "$3-$2-$1 $4:00")
+    return F.coalesce(parse_usage_time(c), parse_usage_time(turned)).cast("date").cast("string")
+
+
+def first_slot_day(prefix: str, slots: int = 50) -> Column:
+    """The day, ``yyyy-MM-dd``, of the earliest readable ``yyyyMMddHHmmss`` time in the slots; else NULL."""
+    values = ", ".join(f"`{prefix}{i}`" for i in range(slots))
+    spaced = "regexp_replace(t, '^(....)(..)(..)(..)(..)(..)$', '$1-$2-$3 $4:$5:$6')"
+    readable = rf"length(t) = 14 AND t RLIKE r'^[0-9]{{14}}\z' AND try_cast({spaced} AS timestamp_ntz) IS NOT NULL"
+    first = F.expr(f"array_min(filter(array({values}), t -> {readable}))")
+    return F.regexp_replace(first, r"^(....)(..)(..).*$", "$1-$2-$3")
+
+
 def parse_usage_hour(c: Column | str) -> Column:
     """The hour of a usage time, by the rule of :func:`parse_usage_time`."""
     hour = F.concat(F.substring(_col(c), 1, 13), F.lit(":00:00"))

@@ -202,14 +202,19 @@ def rank_cells(cells: DataFrame, small: bool = True) -> DataFrame:
     return ranked.withColumn("_loc_rank", F.when(F.col("region").isNotNull(), F.col("_loc_rank")))
 
 
+def _with_day(df: DataFrame, *keys: str) -> list[str]:
+    """``keys``, after the ``date`` if the rows are told apart by day."""
+    return [*(["date"] if "date" in df.columns else []), *keys]
+
+
 def _by_location(rows: DataFrame, values: dict[str, Column], ranks: list[str]) -> DataFrame:
-    """Per (IMSI, location rank): record count, sums of ``values`` and smallest ``ranks``.
+    """Per (IMSI, location rank), and day if there is one: record count, sums of ``values`` and smallest ``ranks``.
 
     All buffers are fixed-width numbers, so this runs as a hash aggregate
     with map-side partial aggregation. The results add up across inputs:
     partials of two sets of rows merge into the partials of their union.
     """
-    return rows.groupBy("servedimsi", "_loc_rank").agg(
+    return rows.groupBy(*_with_day(rows, "servedimsi", "_loc_rank")).agg(
         F.count(F.lit(1)).alias("_n"),
         *[volume_sum(v).alias(n) for n, v in values.items()],
         *[F.min(r).alias(r) for r in ranks],
@@ -220,7 +225,7 @@ def _per_subscriber(by_location: DataFrame, values: list[str], ranks: list[str])
     """Per IMSI: total sums, smallest ranks and the packed best location."""
     count = F.col("_n").cast("decimal(20,0)") * F.lit(_RANKS).cast("decimal(10,0)")
     packed = (count + (F.lit(_RANKS - 1) - F.col("_loc_rank"))).cast("decimal(38,0)")
-    return by_location.groupBy("servedimsi").agg(
+    return by_location.groupBy(*_with_day(by_location, "servedimsi")).agg(
         *[volume_sum(n).alias(n) for n in values],
         *[F.min(r).alias(r) for r in ranks],
         F.max(packed).alias("_loc_key"),
@@ -259,9 +264,11 @@ def kpi_from_sides(side_5g: DataFrame, side_legacy: DataFrame, members: DataFram
 
 
 def kpi_from_partials(part_5g: DataFrame, part_legacy: DataFrame, members: DataFrame,
-                      offers: DataFrame, cells: DataFrame, run_date: str, broadcast_dims: bool = True) -> DataFrame:
+                      offers: DataFrame, cells: DataFrame, run_date: str | None, broadcast_dims: bool = True) -> DataFrame:
     """KPI rows from per-(IMSI, location) partials of both feeds.
 
+    Without a ``run_date`` the partials have a ``date`` each, and so do the rows.
+
     ``offers`` and ``cells`` are the ranked lookups that decode the ranks.
     ``broadcast_dims`` says whether the decoding tables, which are no larger
     than the lookups, were checked small enough to broadcast.
@@ -273,8 +280,9 @@ def kpi_from_partials(part_5g: DataFrame, part_legacy: DataFrame, members: DataF
     b = b.join(promoted, "servedimsi", "left")
     is_promoted = F.coalesce(F.col("_promoted"), F.lit(False))
     zero = F.lit(0).cast("bigint")
+    keys = _with_day(a, "servedimsi")
     b = b.select(
-        "servedimsi",
+        *keys,
         F.when(is_promoted, volume_add(F.col("uplink_5g_from_legacy"), F.col("uplink_4g")))
         .otherwise(F.col("uplink_5g_from_legacy")).alias("up5_l"),
         F.when(is_promoted, volume_add(F.col("downlink_5g_from_legacy"), F.col("downlink_4g")))
@@ -301,8 +309,8 @@ def kpi_from_partials(part_5g: DataFrame, part_legacy: DataFrame, members: DataF
     a = decode(a, "_5").drop("_plan_rank", "_loc_rank", "_loc_key")
     b = decode(b, "_l").drop("_plan_rank", "_loc_rank", "_loc_key")
     b = b.withColumn("line_type_l", F.when(F.col("_promoted"), F.lit("5G")).otherwise(F.col("line_type_l")))
-    merged = join_feeds(a, b, ["servedimsi"])
-    date = F.lit(run_date)
+    merged = join_feeds(a, b, keys)
+    date = F.col("date") if run_date is None else F.lit(run_date)
     return merged.select(
         date.alias("date"),
         "servedimsi",
@@ -406,12 +414,13 @@ def usage_partials(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFra
 
 
 def kpi_from_usage(usage_5g: DataFrame, usage_legacy: DataFrame, offers: DataFrame, cells: DataFrame,
-                   run_date: str) -> DataFrame:
+                   run_date: str | None) -> DataFrame:
     """KPI rows from accepted usage narrowed to (servedimsi, offering_id, cell_id,
     uplink_vol, downlink_vol), per feed, and the cleaned lookups.
 
     ``usage_5g`` is every 5G-side row with a usage time, which also defines
-    the IMSIs promoted to 5G on the legacy side.
+    the IMSIs promoted to 5G on the legacy side. Without a ``run_date``, usage
+    has a ``date`` and counts for that day alone.
     """
     offers, cells, small = ranked_lookups(offers, cells)
     part_5g, part_legacy, members = usage_partials(usage_5g, usage_legacy, offers, cells)
@@ -428,8 +437,19 @@ def kpi_daily_subscriber(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame,
     return kpi_from_usage(usage_5g_volumes(egsn), usage_legacy_volumes(egsn_5g), offers, cells, run_date)
 
 
+def kpi_by_usage_day(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame) -> DataFrame:
+    """KPI rows per subscriber and day of use, with plan and location found for each day.
+
+    Usage without a readable time has the date UNKNOWN. Legacy usage is
+    promoted to 5G for subscribers seen on the 5G side on any day.
+    """
+    return kpi_from_usage(usage_5g_volumes(egsn, by_day=True), usage_legacy_volumes(egsn_5g, by_day=True),
+                          offers, cells, None)
+
+
 __all__ = [
     "GEO_COLUMNS",
+    "kpi_by_usage_day",
     "daily_usage_5g",
     "daily_usage_legacy",
     "dominant_location",

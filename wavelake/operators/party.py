@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wavelake.functions import decode_payload, wilaya_from_postal
 from wavelake.operators.keyed import precombine, upsert
+from wavelake.operators.lookups import bounded_broadcast
 from wavelake.operators.sequence import range_ordered, with_next, with_previous
 from wavelake.schemas import PARTY_COLUMNS
 
@@ -23,7 +24,7 @@ EVENT_JSON_SCHEMA = (
     "`event-type` string, "
     "customer struct<id: string, `first-name`: string, `last-name`: string, "
     "`legal-address`: struct<city: string, `postal-code`: string>, `segmentation-category`: string>, "
-    "subscription struct<msisdn: string>"
+    "subscription struct<msisdn: string, `offer-id`: string, `activation-date`: string>"
 )
 
 PARTY_FIELDS = ["first_name", "last_name", "city", "wilaya", "msisdn", "segmentation_category"]
@@ -118,6 +119,58 @@ def terminated_customers(events: DataFrame) -> DataFrame:
     return precombine(accepted_events(fields), ["Id"], EVENT_ORDER).filter("ended").select("Id")
 
 
+def digits_code(c: Column) -> Column:
+    """A code of one or two digits, padded to two; else NULL."""
+    return F.when(c.rlike(r"^[0-9]{1,2}\z"), F.lpad(c, 2, "0"))
+
+
+def bare(c: Column | str) -> Column:
+    """Text in lower case without white space around it."""
+    return F.lower(F.trim(c, F.lit(" \t\n\x0b\f\r\u00a0")))
+
+
+def wilaya_codes_by_name(cell_site: DataFrame) -> DataFrame:
+    """The code of each wilaya name in the cell catalogue; a name with different codes has none."""
+    named = cell_site.select(bare("wilaya").alias("name"), digits_code(bare("code_wilaya")).alias("code"))
+    codes = named.filter("name <> '' AND code IS NOT NULL").groupBy("name").agg(
+        F.min("code").alias("named_code"), F.max("code").alias("other"))
+    return codes.filter("named_code = other").select("name", "named_code")
+
+
+def party_wilaya_codes(extract: DataFrame, events: DataFrame, cell_site: DataFrame) -> DataFrame:
+    """The two-digit wilaya code of every current party row, or NULL where none is certain.
+
+    A row set by a message takes it from the postal code, which has five
+    digits, or four if a leading zero was lost. A row of the extract has a
+    code or a name, whose code the cell catalogue tells.
+    """
+    postal = event_document(F.col("value")).getField("customer").getField("legal-address").getField("postal-code")
+    fields = events.select("partition", "offset", "value", bare(postal).alias("postal"))
+    parsed = fields.select("partition", "offset", "postal", *extract_party_fields(event_document(F.col("value"))))
+    full = F.when(F.col("postal").rlike(r"^[0-9]{4,5}\z"), F.lpad("postal", 5, "0"))
+    changes = accepted_events(parsed).select(
+        "Id", "wilaya", F.substring(full, 1, 2).alias("code"), F.lit(None).cast("string").alias("name"), *EVENT_ORDER)
+    given = party_projection(extract).select("Id", "wilaya", bare("wilaya").alias("name"))
+    base = given.select("Id", "wilaya", digits_code(F.col("name")).alias("code"), "name")
+    names = bounded_broadcast(wilaya_codes_by_name(cell_site))
+    return upsert(base, changes, ["Id"], EVENT_ORDER).join(names, "name", "left").select(
+        "Id", "wilaya", F.coalesce("code", "named_code").alias("wilaya_code"))
+
+
+def parse_subscriptions(events: DataFrame) -> DataFrame:
+    """The subscription in each message that names a phone number."""
+    fields = events.select("partition", "offset", event_document(F.col("value")).alias("_doc"))
+    subscription = F.col("_doc.subscription")
+    return fields.select(
+        subscription.getField("msisdn").alias("msisdn"),
+        F.col("_doc.customer.id").alias("Id"),
+        subscription.getField("offer-id").alias("offer_id"),
+        subscription.getField("activation-date").alias("activation_date"),
+        F.col("_doc").getField("event-type").alias("event_type"),
+        *EVENT_ORDER,
+    ).filter("msisdn <> ''")
+
+
 def apply_party_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Party rows with the latest change per id applied.
 

@@ -8,6 +8,8 @@ reduced to one row per key before they are joined, so nothing multiplies.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +61,15 @@ def _header_legacy() -> Column:
     )
 
 
-def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) -> DataFrame:
+def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame, keep: Sequence[str] = (),
+                     keep_5g: Mapping[str, Column] | None = None) -> DataFrame:
     """Every staging usage row with the first KPI rule that drops it, or ``accepted``.
 
     Columns: feed, reason, servedimsi, servedmsisdn, offering_id, cell_id,
-    timeoffirstusage, uplink, downlink, volume (NULL volumes as 0).
+    timeoffirstusage, uplink, downlink, volume (NULL volumes as 0); then the
+    columns to ``keep`` of both feeds and those of the 5G side (``keep_5g``).
     """
+    keep_5g = keep_5g or {}
     flags = _checked_broadcast(offer_flags(offers))
     e5 = egsn.select(
         F.lit(FEED_5G).alias("feed"),
@@ -74,6 +79,7 @@ def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) ->
         _header_5g().alias("_header"),
         F.lit(False).alias("_no_offer"),
         F.lit(False).alias("_no_arrival"),
+        *keep, *[c.alias(n) for n, c in keep_5g.items()],
     )
     el = egsn_5g.select(
         F.lit(FEED_LEGACY).alias("feed"),
@@ -83,8 +89,9 @@ def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) ->
         _header_legacy().alias("_header"),
         F.col("offering_id").isNull().alias("_no_offer"),
         F.col("file_arriving_date").isNull().alias("_no_arrival"),
+        *keep,
     )
-    rows = e5.unionByName(el).join(flags, F.col("offering_id") == F.col("_ofr"), "left")
+    rows = e5.unionByName(el, allowMissingColumns=True).join(flags, F.col("offering_id") == F.col("_ofr"), "left")
     is_5g = F.col("feed") == FEED_5G
     reason = (
         F.when(F.col("_header"), "header")
@@ -98,6 +105,7 @@ def classified_usage(egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame) ->
     return rows.select(
         "feed", reason.alias("reason"), "servedimsi", "servedmsisdn", "offering_id", "cell_id", "timeoffirstusage",
         "uplink", "downlink", volume_add(F.col("uplink"), F.col("downlink")).alias("volume"),
+        *keep, *keep_5g,
     )
 
 

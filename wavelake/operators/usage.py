@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelake.functions import dot_volume, sum_slots
+from wavelake.functions import dot_volume, first_slot_day, sum_slots, usage_day
 from wavelake.schemas import LEGACY_SLOTS
 
 # Header titles that landed files leave in the data, matched exactly.
@@ -29,8 +29,12 @@ ARRIVAL_HEADER = "File_Arriving_Date"
 # Offer line types kept on the legacy side, before promotion to 5G.
 LEGACY_LINE_TYPES = ("3G", "4G", "5G")
 
-# Tasks that share the records of one SIM when they are looked up by IMSI.
-SIM_PARTS = 16
+# The date of usage whose time can't be read.
+UNKNOWN_DAY = "UNKNOWN"
+
+# The records of each of the HEAVY_SIMS busiest SIMs are shared by SIM_PARTS tasks when they
+# are looked up by IMSI. Any other SIM holds less than one record in HEAVY_SIMS.
+HEAVY_SIMS, SIM_PARTS = 1_000, 16
 
 ENRICHED_COLUMNS = [
     "date", "servedimsi", "offering_id", "line_type", "main_tp", "tariff_profile", "cell_id",
@@ -90,9 +94,14 @@ def subscribers_5g(egsn: DataFrame) -> DataFrame:
     return has_usage_time(egsn).select("servedimsi").distinct()
 
 
-def usage_5g_volumes(egsn: DataFrame) -> DataFrame:
-    """Accepted 5G-side rows narrowed to the fields the KPI needs, volumes parsed."""
+def usage_5g_volumes(egsn: DataFrame, by_day: bool = False) -> DataFrame:
+    """Accepted 5G-side rows narrowed to the fields the KPI needs, volumes parsed.
+
+    With ``by_day`` they also have their day of use as ``date``, or UNKNOWN.
+    """
+    day = [F.coalesce(usage_day("timeoffirstusage"), F.lit(UNKNOWN_DAY)).alias("date")] if by_day else []
     return has_usage_time(egsn).select(
+        *day,
         "servedimsi",
         "offering_id",
         "cell_id",
@@ -101,9 +110,14 @@ def usage_5g_volumes(egsn: DataFrame) -> DataFrame:
     )
 
 
-def usage_legacy_volumes(egsn_5g: DataFrame) -> DataFrame:
-    """Accepted legacy rows with the 50 slots summed per direction."""
+def usage_legacy_volumes(egsn_5g: DataFrame, by_day: bool = False) -> DataFrame:
+    """Accepted legacy rows with the 50 slots summed per direction.
+
+    With ``by_day`` they also have the day of their first slot as ``date``, or UNKNOWN.
+    """
+    day = [F.coalesce(first_slot_day("ranstarttime", LEGACY_SLOTS), F.lit(UNKNOWN_DAY)).alias("date")] if by_day else []
     return legacy_records(egsn_5g).select(
+        *day,
         "servedimsi",
         "offering_id",
         "cell_id",
@@ -122,19 +136,28 @@ def join_cells(usage: DataFrame, cells: DataFrame) -> DataFrame:
     return usage.join(cells, usage["cell_id"] == cells["id"], "left").drop("id")
 
 
-def promote_5g(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
+def heavy_sims(usage: DataFrame) -> DataFrame:
+    """The HEAVY_SIMS SIMs with the most records, as ``_heavy``; counted in part before any shuffle."""
+    counts = usage.filter("servedimsi IS NOT NULL").groupBy(F.col("servedimsi").alias("_heavy")).count()
+    return counts.orderBy(F.col("count").desc(), "_heavy").limit(HEAVY_SIMS).select("_heavy")
+
+
+def promote_5g(usage: DataFrame, subscribers: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Set ``line_type`` to ``5G`` for IMSIs in ``subscribers``.
 
     A membership left join on ``servedimsi``; ``subscribers`` holds one row
     per IMSI, so no usage row is repeated, and a NULL IMSI never matches.
-    One SIM can hold a large part of all records, so each SIM's records are
-    dealt out over SIM_PARTS tasks, and each of those gets the member.
+    One SIM can hold a large part of all records, so the records of ``heavy``
+    SIMs (by default those of :func:`heavy_sims`) are dealt out over SIM_PARTS
+    tasks, each of which gets the member; all others meet in one task.
     """
-    members = subscribers.filter(F.col("servedimsi").isNotNull()).select(
-        F.col("servedimsi").alias("_member"), F.lit(True).alias("_is_5g"),
-        F.explode(F.sequence(F.lit(0), F.lit(SIM_PARTS - 1))).alias("_member_part"),
-    )
-    dealt = usage.withColumn("_part", F.pmod(F.xxhash64(*usage.columns), F.lit(SIM_PARTS)).cast("int"))
+    heavy = F.broadcast(heavy_sims(usage) if heavy is None else heavy)
+    last_part = F.when(F.col("_heavy").isNotNull(), SIM_PARTS - 1).otherwise(0)
+    members = subscribers.filter("servedimsi IS NOT NULL").join(heavy, F.col("servedimsi") == F.col("_heavy"), "left")
+    members = members.select(F.col("servedimsi").alias("_member"), F.lit(True).alias("_is_5g"),
+                             F.explode(F.sequence(F.lit(0), last_part)).alias("_member_part"))
+    dealt = usage.join(heavy, F.col("servedimsi") == F.col("_heavy"), "left").withColumn(
+        "_part", F.pmod(F.xxhash64(*usage.columns), last_part + 1).cast("int")).drop("_heavy")
     same = (F.col("servedimsi") == F.col("_member")) & (F.col("_part") == F.col("_member_part"))
     return dealt.join(members, same, "left").withColumn(
         "line_type", F.when(F.col("_is_5g"), F.lit("5G")).otherwise(F.col("line_type"))
@@ -155,5 +178,5 @@ def enrich_legacy(egsn_5g: DataFrame, offers: DataFrame, cells: DataFrame, subsc
     promotion, so a 2G record is dropped even for a 5G subscriber.
     """
     usage = filter_line_types(join_offers(usage_legacy_volumes(egsn_5g), offers))
-    usage = promote_5g(usage, subscribers)
+    usage = promote_5g(usage, subscribers, heavy_sims(egsn_5g))
     return stamp_date(join_cells(usage, cells), run_date).select(*ENRICHED_COLUMNS)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.functions import record_key
-from wavelake.operators.daily import kpi_daily_subscriber
+from wavelake.operators.audience import daily_summaries
+from wavelake.operators.daily import kpi_by_usage_day, kpi_daily_subscriber
+from wavelake.operators.details import usage_records, with_lookups_of_the_day
 from wavelake.operators.keyed import register_table, upsert_partitioned
 from wavelake.operators.lookups import cell_lookup, offer_lookup
 from wavelake.plans.workspace import fresh_folder
@@ -115,3 +117,50 @@ def backfill_kpi(spark: SparkSession, staging: Staging, table_path: str, run_dat
         dated = totals.withColumn("date", F.lit(run_date)).withColumn("record_key", record_key("date", "servedimsi"))
         _store_day(spark, dated, table_path, run_date, table_name)
     return read_kpi_table(spark, table_path)
+
+
+def write_days(rows: DataFrame, path: str, day: str, order: str) -> None:
+    """Writes each day's rows to its partition of the table at ``path``, in place of what it held.
+
+    Days without rows stay as they are. Rows are dealt out by day, then
+    ``order``, so a busy day fills many files and a quiet one few.
+    """
+    ordered = rows.repartitionByRange(day, order).sortWithinPartitions(day, order)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+
+
+def run_kpi_by_usage_day(spark: SparkSession, staging: Staging, table_path: str,
+                         table_name: str | None = None) -> DataFrame:
+    """Compute the KPI for every day found in the usage and store each in its partition.
+
+    ``staging`` must hold those days' usage whole, late files included, since
+    each day is replaced: a rerun changes nothing. Usage without a readable
+    time lies in the partition UNKNOWN. Returns the table's full content.
+    """
+    rows = kpi_by_usage_day(staging.egsn, staging.egsn_5g, offer_lookup(staging.ofr), cell_lookup(staging.cell_site))
+    write_days(rows.select(*KPI_COLUMNS), table_path, "date", "servedimsi")
+    if table_name:
+        register_table(spark, table_name, table_path, KPI_SCHEMA, "date")
+    return read_kpi_table(spark, table_path)
+
+
+def store_daily_subscribers(kpi: DataFrame, path: str) -> None:
+    """Adds the subscriber summaries of the days in ``kpi`` to the table at ``path``, replacing the same days."""
+    write_days(daily_summaries(kpi), path, "date", "wilaya")
+
+
+def run_usage_details(spark: SparkSession, staging: Staging, root: str) -> DataFrame:
+    """Store each usage record with the plan and geography valid on its day; returns the accepted ones.
+
+    Accepted records lie under ``<root>/accepted``, by usage day, and rejected
+    ones, headers aside, under ``<root>/rejected``, by reason. Days and reasons
+    found are replaced, as in :func:`run_kpi_by_usage_day`.
+    """
+    folder = fresh_folder(spark, "usage_records")
+    usage_records(staging.egsn, staging.egsn_5g, staging.ofr).filter("reason <> 'header'").write.parquet(folder)
+    records = spark.read.parquet(folder)
+    write_days(records.filter("reason <> 'accepted'"), f"{root}/rejected", "reason", "servedimsi")
+    accepted = with_lookups_of_the_day(records.filter("reason = 'accepted'"), staging.ofr, staging.cell_site)
+    columns = ", ".join(f"{c} {t}" for c, t in accepted.dtypes)
+    write_days(accepted, f"{root}/accepted", "usage_day", "servedimsi")
+    return spark.read.schema(columns).parquet(f"{root}/accepted").select(*accepted.columns)

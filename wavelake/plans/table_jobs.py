@@ -10,14 +10,25 @@ them in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.operators import daily, geo, graph, lookups, party, quality, reports, segments, topic
+from wavelake.operators import audience, daily, geo, graph, lookups, party, periods, quality, reports, segments, topic
 from wavelake.operators.keyed import precombine
 from wavelake.operators.usage import USAGE_TIME_HEADER, enrich_5g, enrich_legacy
 from wavelake.operators.usage import subscribers_5g as distinct_5g
-from wavelake.plans.kpi_job import KPI_PRECOMBINE, Staging, backfill_kpi, kpi_rows, run_daily_kpi
+from wavelake.plans.kpi_job import (
+    KPI_PRECOMBINE,
+    Staging,
+    backfill_kpi,
+    kpi_rows,
+    run_daily_kpi,
+    run_kpi_by_usage_day,
+    run_usage_details,
+    store_daily_subscribers,
+)
 from wavelake.plans.party_table import bootstrap_party, fold_party, party_rows, write_change_batch
 from wavelake.plans.silver import REGION_OVERVIEW_SQL, publish_silver, query_silver
 from wavelake.plans.workspace import fresh_folder, shared_folder
@@ -27,6 +38,9 @@ from wavelake.sources.events import read_events
 BACKFILL_DATES = ["2026-05-31", "2026-06-01", "2026-06-02"]
 
 
+REPORTED_PERIODS = [("2026-05-30", "2026-05-31"), ("2026-05-31", "2026-06-01"), ("2026-05-30", "2026-06-01")]
+
+
 def staging(spark: SparkSession, folder: str) -> Staging:
     return Staging.from_parquet(spark, folder)
 
@@ -85,6 +99,24 @@ def kpi_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_kpi(spark, staging(spark, folder), table, BACKFILL_DATES + ["2026-06-01"], "kpi_backfill")
 
 
+def kpi_by_usage_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the KPI for every day of use into a new table and return its content."""
+    return run_kpi_by_usage_day(spark, staging(spark, folder), fresh_folder(spark, "kpi_by_day"))
+
+
+def subscribers_by_period(spark: SparkSession, folder: str,
+                          periods: Sequence[tuple[str, str]] = REPORTED_PERIODS) -> DataFrame:
+    """Store a summary of each day's subscribers, then answer ``periods`` from the summaries."""
+    summaries = fresh_folder(spark, "daily_subscribers")
+    store_daily_subscribers(kpi_by_usage_day(spark, folder), summaries)
+    return audience.subscribers_by_period(spark.read.schema(audience.SUMMARY_SCHEMA).parquet(summaries), periods)
+
+
+def usage_detail_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all usage records with the plan and geography of their day; returns the accepted ones."""
+    return run_usage_details(spark, staging(spark, folder), fresh_folder(spark, "usage_details"))
+
+
 def offer_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.offer_lookup(staging(spark, folder).ofr)
 
@@ -202,6 +234,10 @@ def cell_catalog_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_RU
     return lookups.cell_catalog_as_of(staging(spark, folder).cell_site, as_of)
 
 
+def cell_geography_history(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.cell_geography_history(staging(spark, folder).cell_site)
+
+
 def cell_region_imputation(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
     shared_folder(spark)
     return geo.nearest_known_region(lookups.cell_catalog_as_of(staging(spark, folder).cell_site, as_of))
@@ -327,6 +363,11 @@ def precombine_party_events(spark: SparkSession, folder: str) -> DataFrame:
     return party.precombine_party_events(party.parse_party_events(_events(spark, folder)))
 
 
+def party_wilaya_codes(spark: SparkSession, folder: str) -> DataFrame:
+    cells = staging(spark, folder).cell_site
+    return party.party_wilaya_codes(_extract(spark, folder), _events(spark, folder), cells)
+
+
 def party_change_history(spark: SparkSession, folder: str) -> DataFrame:
     shared_folder(spark)
     return party.party_change_history(party.parse_party_events(_events(spark, folder)))
