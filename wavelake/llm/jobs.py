@@ -25,7 +25,7 @@ from wavelake.llm.word_pieces import read_word_pieces, token_ids_and_text
 from wavelake.plans.workspace import fresh_folder
 
 
-TEXTS_AT_ONCE = 3_000
+TEXTS_AT_ONCE = 1_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 

@@ -38,8 +38,8 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 NO_MERGE = np.int32(2**31 - 1)
 LONG_WORD = 64
-SLICE_BYTES = 4_000_000
-KNOWN_WORDS = 500_000
+SLICE_BYTES = 2_000_000
+KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> list[str]:
