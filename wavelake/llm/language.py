@@ -29,6 +29,7 @@ SWITCH = 15.0
 UNLIKELY = -1000.0
 UNKNOWN = "und"
 SLICE_ROWS = 500
+FIT_ROWS = 200  # texts counted together when a model is learned
 
 # First code points of stretches of scripts; letters before the first are Latin.
 SCRIPTS = [
@@ -161,7 +162,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000) -> Broadcast
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_letter = letter_table()
-        for batch in batches:
+        for batch in (b.slice(i, FIT_ROWS) for b in batches for i in range(0, len(b), FIT_ROWS)):
             owner = np.array([bisect.bisect_left(languages, x) for x in batch.column(1).to_pylist()], np.int64)
             starts, letter, triples, script = letters_and_triples(batch.column(0), is_letter)
             lang = np.repeat(owner, np.diff(starts))
