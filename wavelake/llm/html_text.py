@@ -182,7 +182,10 @@ class Layout(HTMLParser):
                     around.blocks.append((text, True))
             else:
                 done.end_run()
-                around.blocks = around.blocks + done.blocks if around.blocks else done.blocks
+                if around.blocks:
+                    around.blocks += done.blocks
+                else:
+                    around.blocks = done.blocks
         elif done.blocks or done.rows:  # a block inside an inline element
             around.end_run()
             around.blocks += done.blocks

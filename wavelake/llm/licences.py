@@ -95,7 +95,7 @@ def recognised(docs: DataFrame) -> DataFrame:
     line breaks as spaces, for sentences that are wrapped over lines.
     """
     readings = docs.select("doc_id", F.explode(F.array(
-        F.struct(F.lit("lines").alias("reading"), F.split("text", SENTENCE_END + r"|\s*\n\s*").alias("sentences")),
+        F.struct(F.lit("lines").alias("reading"), F.split("text", SENTENCE_END + r"|\n").alias("sentences")),
         F.struct(F.lit("wrapped").alias("reading"), F.split("text", SENTENCE_END).alias("sentences")),
     )).alias("r"))
     sentences = readings.select(
