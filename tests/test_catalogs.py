@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tests.helpers import normalized, rows_of, staging_table
+from wavelake.functions import lenient_float
+from wavelake.operators.geo import nearest_known_region
 from wavelake.operators.lookups import cell_catalog_as_of, offer_catalog_as_of
 from wavelake.schemas import CELL_SITE_COLUMNS, OFR_COLUMNS
 
@@ -42,3 +44,10 @@ def test_cell_versions(spark):
         ("C1", "CENTRE", "NEW", "Y", 1.5, 2.5, "2026-04-01"),
         ("C2", "SUD", "A", "Z", 5.41, 3.0, "2023-01-01"),
     ])
+
+
+def test_absurd_coordinates_are_left_out(spark):
+    rows = [("a", "EST", "1.0", "2.0"), ("b", None, "1.5", "2.0"), ("c", None, "9" * 45, "2.0"), ("d", "SUD", "2", "9" * 45)]
+    places = spark.createDataFrame(rows, "id string, region string, x string, y string").select(
+        "id", "region", lenient_float("x").alias("longitude"), lenient_float("y").alias("latitude"))
+    assert rows_of(nearest_known_region(places)) == [("b", "EST", "a", 0.5)]

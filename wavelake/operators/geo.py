@@ -23,9 +23,10 @@ def nearest_known_region(catalog: DataFrame, cell_degrees: float = GRID_DEGREES)
     ``catalog`` has id, region, longitude, latitude (one row per id).
     Distance is Euclidean in degrees, from the float coordinates; ties go
     to the smallest neighbour id. Returns (id, region, neighbour_id,
-    distance).
+    distance). Coordinates too large for a float count as missing.
     """
-    places = catalog.filter("longitude IS NOT NULL AND latitude IS NOT NULL").select(
+    # NULL coordinates fail the comparison as well.
+    places = catalog.filter("abs(longitude) < float('inf') AND abs(latitude) < float('inf')").select(
         "id", "region", F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y")
     ).checkpoint()
     known = places.filter("region IS NOT NULL").groupBy(F.col("x").alias("nx"), F.col("y").alias("ny")).agg(
