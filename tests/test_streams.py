@@ -111,7 +111,7 @@ def test_incremental_kpi_matches_batch_after_each_wave(spark, scratch):
             ofr=st.ofr, cell_site=st.cell_site,
         )
         expected = precombine(kpi_rows(so_far, "2026-06-01"), ["record_key"], KPI_PRECOMBINE)
-        assert rows_of(kpi_table(spark, f"{scratch}/kpi")) == rows_of(expected)
+        assert rows_of(kpi_table(spark, f"{scratch}/kpi", f"{scratch}/landed")) == rows_of(expected)
 
 
 def test_retry_dedup_with_one_message_copied_many_times(spark, scratch):

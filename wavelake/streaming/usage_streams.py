@@ -2,9 +2,9 @@
 
 ``start_live_5g_volume`` keeps running totals per region of 5G-side
 records and volume. ``start_incremental_kpi`` keeps the day's KPI table
-current while usage files of both feeds keep landing: each micro-batch is
-folded into running partial totals per (IMSI, location), and only the
-IMSIs it touches are rebuilt and upserted. Both read the staging folders
+current while usage files of both feeds keep landing: each micro-batch
+adds its own totals and the rebuilt rows of the IMSIs it touches to a log
+(``streaming.kpi_log``), which readers lay over the table. Both read the staging folders
 with Spark's incremental file source, which remembers in the checkpoint
 which files it has read, so a restart neither skips nor repeats a file.
 """
@@ -16,23 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavelake.functions import volume_add, volume_sum
-from wavelake.operators.daily import (
-    SIDE_5G_VALUES,
-    SIDE_LEGACY_VALUES,
-    kpi_from_partials,
-    ranked_lookups,
-    usage_partials,
-)
-from wavelake.operators.keyed import read_table, upsert_partitioned
+from wavelake.operators.daily import ranked_lookups
+from wavelake.operators.keyed import read_table
 from wavelake.operators.lookups import BROADCAST_MAX_ROWS, lookup_rows
 from wavelake.operators.usage import enrich_5g, usage_5g_volumes, usage_legacy_volumes
-from wavelake.plans.kpi_job import KPI_PRECOMBINE, read_kpi_table
-from wavelake.schemas import KPI_SCHEMA
 from wavelake.sources.staging import null_sentinel
-from wavelake.streaming.batches import batch_folder, newest_per_key, write_batch
+from wavelake.streaming.batches import batch_folder, newest_batch, write_batch
+from wavelake.streaming.kpi_log import FOLD_EVERY, current_kpi, log_batch
 
 REGION_TOTALS_SCHEMA = "region string, records bigint, volume bigint"
-SIDE_5G, SIDE_LEGACY, SIDE_MEMBER = "5g", "legacy", "member"
 NARROW_SCHEMA = (
     "feed string, servedimsi string, offering_id string, cell_id string, uplink_vol bigint, downlink_vol bigint"
 )
@@ -77,8 +69,11 @@ def start_live_5g_volume(egsn: DataFrame, offers: DataFrame, cells: DataFrame, o
 
 
 def live_region_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest published totals per region."""
-    return newest_per_key(spark, out, REGION_TOTALS_SCHEMA, ["region"])
+    """The latest published totals per region: the newest batch holds all of them."""
+    newest = newest_batch(spark, out)
+    if newest is None:
+        return spark.createDataFrame([], REGION_TOTALS_SCHEMA)
+    return spark.read.schema(REGION_TOTALS_SCHEMA).parquet(batch_folder(out, newest))
 
 
 def narrow_usage(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
@@ -88,79 +83,9 @@ def narrow_usage(egsn: DataFrame, egsn_5g: DataFrame) -> DataFrame:
     ).select(*[f.split()[0] for f in NARROW_SCHEMA.split(", ")])
 
 
-# Running partial totals per (side, IMSI, location rank); one version per batch.
-PARTIALS_SCHEMA = (
-    "side string, servedimsi string, _loc_rank int, _n bigint, uplink_5g bigint, downlink_5g bigint, "
-    "uplink_5g_from_legacy bigint, downlink_5g_from_legacy bigint, uplink_4g bigint, downlink_4g bigint, "
-    "_plan_rank int"
-)
-_PARTIAL_COLUMNS = [f.split()[0] for f in PARTIALS_SCHEMA.split(", ")]
-_SUMMED = ["_n", *SIDE_5G_VALUES, *SIDE_LEGACY_VALUES]
-
-
-def _as_partials(df: DataFrame, side: str) -> DataFrame:
-    present = set(df.columns)
-    return df.select(*[
-        F.lit(side).alias(c) if c == "side"
-        else (F.col(c) if c in present else F.lit(None)).cast(t).alias(c)
-        for c, t in (f.split() for f in PARTIALS_SCHEMA.split(", "))
-    ])
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Partials of several inputs added up per (side, IMSI, location rank)."""
-    return partials.groupBy("side", "servedimsi", "_loc_rank").agg(
-        *[volume_sum(c).alias(c) for c in _SUMMED], F.min("_plan_rank").alias("_plan_rank")
-    ).select(*_PARTIAL_COLUMNS)
-
-
-def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The partials written by the batch before ``batch_id``, if any."""
-    if batch_id == 0:
-        return None
-    earlier = read_table(spark, batch_folder(folder, batch_id - 1), PARTIALS_SCHEMA)
-    if earlier is not None:
-        return earlier
-    versions = read_table(spark, folder, PARTIALS_SCHEMA + ", batch string")
-    if versions is None:
-        return None
-    last = versions.select("batch").distinct().filter(F.col("batch") < f"{batch_id:012d}").agg(F.max("batch")).first()[0]
-    return None if last is None else versions.filter(F.col("batch") == last).drop("batch")
-
-
-def refresh_kpi(spark: SparkSession, batch: DataFrame, batch_id: int, partials: str, offers: DataFrame,
-                cells: DataFrame, small: bool, table_path: str, run_date: str) -> None:
-    """Fold one batch of narrowed usage into the running partials and upsert
-    the KPI rows of the IMSIs it touches.
-
-    Version ``batch_id`` of the partials is the previous version plus this
-    batch's partials, so a replayed batch rebuilds the same version. Each
-    touched IMSI's row is rebuilt from its running partials, so the table
-    equals the batch KPI over every file landed so far.
-    """
-    part_5g, part_legacy, members = usage_partials(
-        batch.filter(F.col("feed") == "5g").drop("feed"), batch.filter(F.col("feed") == "legacy").drop("feed"),
-        offers, cells)
-    new = _as_partials(part_5g, SIDE_5G).unionByName(_as_partials(part_legacy, SIDE_LEGACY)).unionByName(
-        _as_partials(members, SIDE_MEMBER))
-    previous = _previous_version(spark, partials, batch_id)
-    merged = merge_partials(new if previous is None else previous.unionByName(new))
-    write_batch(merged, partials, batch_id)
-    current = spark.read.schema(PARTIALS_SCHEMA).parquet(batch_folder(partials, batch_id))
-    touched = batch.select(F.col("servedimsi").alias("_imsi")).distinct()
-    mine = current.join(touched, current["servedimsi"].eqNullSafe(touched["_imsi"]), "left_semi")
-    side = F.col("side")
-    kpi = kpi_from_partials(
-        mine.filter(side == SIDE_5G).select("servedimsi", "_loc_rank", "_n", *SIDE_5G_VALUES, "_plan_rank"),
-        mine.filter(side == SIDE_LEGACY).select("servedimsi", "_loc_rank", "_n", *SIDE_LEGACY_VALUES, "_plan_rank"),
-        mine.filter(side == SIDE_MEMBER).select("servedimsi"),
-        offers, cells, run_date, small)
-    upsert_partitioned(spark, kpi, table_path, ["record_key"], "date", [run_date], KPI_PRECOMBINE, KPI_SCHEMA)
-
-
-def kept_lookups(spark: SparkSession, partials: str, offers: DataFrame,
+def kept_lookups(spark: SparkSession, log: str, offers: DataFrame,
                  cells: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """The ranked lookups that the totals at ``partials`` are built with.
+    """The ranked lookups that the totals in ``log`` are built with.
 
     Totals hold ranks of plans and locations, so the lookups of the first
     start are stored beside them and used by every later one. Returns them
@@ -168,7 +93,7 @@ def kept_lookups(spark: SparkSession, partials: str, offers: DataFrame,
     """
     kept, small = [], True
     for name, ranked in zip(("offers", "cells"), ranked_lookups(offers, cells)):
-        path = f"{partials}-{name}"
+        path = f"{log}/{name}"
         schema = ", ".join(f"{c} {t}" for c, t in ranked.dtypes)
         stored = read_table(spark, path, schema)
         if stored is None or stored.isEmpty():
@@ -181,23 +106,23 @@ def kept_lookups(spark: SparkSession, partials: str, offers: DataFrame,
 
 
 def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFrame, offers: DataFrame,
-                          cells: DataFrame, partials: str, table_path: str, checkpoint: str, run_date: str,
-                          available_now: bool = False, interval: str = "5 minutes") -> StreamingQuery:
+                          cells: DataFrame, log: str, table_path: str, checkpoint: str, run_date: str,
+                          available_now: bool = False, interval: str = "5 minutes",
+                          fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Start keeping the day's KPI table current from streams of both feeds.
 
-    Each micro-batch is narrowed, folded into running partial totals per
-    (IMSI, location) kept as one version per batch under ``partials``, and
-    only the IMSIs it touches are rebuilt and upserted by ``record_key``.
-    The cost of a batch follows the partials, not the day's raw volume. A
-    restart goes on with the lookups of the first start, so a changed offer
-    or cell counts from the next day's totals on.
+    What a micro-batch changes is appended to ``log``, so the bytes it writes
+    follow the batch and not the day. Every ``fold_every`` batches the log is
+    folded into the table at ``table_path``. Read both with :func:`kpi_table`.
+    A restart goes on with the lookups of the first start, so a changed offer
+    or cell counts from the next day's log on.
     """
-    ranked_offers, ranked_cells, small = kept_lookups(spark, partials, offers, cells)
+    ranked_offers, ranked_cells, small = kept_lookups(spark, log, offers, cells)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            refresh_kpi(spark, batch, batch_id, partials, ranked_offers, ranked_cells, small, table_path, run_date)
+            log_batch(spark, batch, batch_id, log, ranked_offers, ranked_cells, small, table_path, run_date, fold_every)
         finally:
             batch.unpersist()
 
@@ -205,6 +130,6 @@ def start_incremental_kpi(spark: SparkSession, egsn: DataFrame, egsn_5g: DataFra
     return _trigger(writer, available_now, interval).start()
 
 
-def kpi_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The KPI table kept by :func:`start_incremental_kpi`."""
-    return read_kpi_table(spark, table_path)
+def kpi_table(spark: SparkSession, table_path: str, log: str) -> DataFrame:
+    """The KPI table kept by :func:`start_incremental_kpi`, with all batches so far."""
+    return current_kpi(spark, table_path, log)
