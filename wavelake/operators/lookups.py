@@ -9,7 +9,7 @@ adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import lenient_float, strip_quotes
@@ -105,19 +105,30 @@ def offer_catalog_as_of(ofr: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+def _valid_cells(cell_site: DataFrame, as_of: str) -> DataFrame:
+    return cell_site.filter(F.col("id").isNotNull() & (F.col("id") != CELL_HEADER) & _valid_on(as_of))
+
+
+def _newest_cell_first() -> list[Column]:
+    return [F.col("start_date").desc(), F.col("update_dttm").desc_nulls_last(),
+            *[F.col(c).asc_nulls_last() for c in ("region", "wilaya", "commune")]]
+
+
+def newest_cell_rows(cell_site: DataFrame, as_of: str) -> DataFrame:
+    """The catalogue rows that :func:`cell_catalog_as_of` chooses from, ties included."""
+    rank = F.rank().over(Window.partitionBy("id").orderBy(*_newest_cell_first()))
+    return _valid_cells(cell_site, as_of).withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
+
+
 def cell_catalog_as_of(cell_site: DataFrame, as_of: str) -> DataFrame:
     """One version per cell id as valid on ``as_of``, coordinates parsed.
 
     The latest start date wins, then the latest update time, then the
     smallest (region, wilaya, commune), NULLs last.
     """
-    valid = cell_site.filter(F.col("id").isNotNull() & (F.col("id") != CELL_HEADER) & _valid_on(as_of))
+    valid = _valid_cells(cell_site, as_of)
     order = Window.partitionBy("id").orderBy(
-        F.col("start_date").desc(),
-        F.col("update_dttm").desc_nulls_last(),
-        F.col("region").asc_nulls_last(),
-        F.col("wilaya").asc_nulls_last(),
-        F.col("commune").asc_nulls_last(),
+        *_newest_cell_first(),
         F.col("longitude").asc_nulls_last(),
         F.col("altitude").asc_nulls_last(),
     )
@@ -142,6 +153,7 @@ __all__ = [
     "lookup_rows",
     "cell_catalog_as_of",
     "cell_lookup",
+    "newest_cell_rows",
     "offer_catalog_as_of",
     "offer_lookup",
 ]

@@ -9,6 +9,8 @@ of that id whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,9 +159,9 @@ def party_wilaya_codes(extract: DataFrame, events: DataFrame, cell_site: DataFra
         "Id", "wilaya", F.coalesce("code", "named_code").alias("wilaya_code"))
 
 
-def parse_subscriptions(events: DataFrame) -> DataFrame:
-    """The subscription in each message that names a phone number."""
-    fields = events.select("partition", "offset", event_document(F.col("value")).alias("_doc"))
+def parse_subscriptions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The subscription in each message that names a phone number, with the message's columns to ``keep``."""
+    fields = events.select("partition", "offset", *keep, event_document(F.col("value")).alias("_doc"))
     subscription = F.col("_doc.subscription")
     return fields.select(
         subscription.getField("msisdn").alias("msisdn"),
@@ -167,7 +169,7 @@ def parse_subscriptions(events: DataFrame) -> DataFrame:
         subscription.getField("offer-id").alias("offer_id"),
         subscription.getField("activation-date").alias("activation_date"),
         F.col("_doc").getField("event-type").alias("event_type"),
-        *EVENT_ORDER,
+        *EVENT_ORDER, *keep,
     ).filter("msisdn <> ''")
 
 

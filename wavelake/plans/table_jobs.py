@@ -15,8 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.operators import audience, daily, geo, graph, lookups, party, periods, quality, reports, segments, topic
-from wavelake.operators.keyed import precombine
+from wavelake.operators import (
+    audience,
+    daily,
+    geo,
+    graph,
+    lookups,
+    party,
+    periods,
+    quality,
+    reports,
+    rollout,
+    segments,
+    subscriptions,
+    topic,
+)
+from wavelake.operators.keyed import bulk_load, precombine, register_table
 from wavelake.operators.usage import USAGE_TIME_HEADER, enrich_5g, enrich_legacy
 from wavelake.operators.usage import subscribers_5g as distinct_5g
 from wavelake.plans.kpi_job import (
@@ -393,6 +407,37 @@ def customer_data_activity(spark: SparkSession, folder: str) -> DataFrame:
     return quality.customer_data_activity(_classified(spark, folder), party_current_state(spark, folder))
 
 
+def _subscriptions(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    return subscriptions.subscriptions(_events(spark, folder), staging(spark, folder).ofr, as_of)
+
+
+def plan_migrations(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return subscriptions.plan_migrations(_events(spark, folder), staging(spark, folder).ofr, as_of)
+
+
+def unused_5g_subscriptions(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return subscriptions.unused_5g_subscriptions(
+        _subscriptions(spark, folder, as_of), staging(spark, folder).egsn, _classified(spark, folder))
+
+
+def customer_profile_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Write the customer profiles of ``run_date``, register them as ``customer_profile``, and return the table."""
+    path = fresh_folder(spark, "customer_profile")
+    bulk_load(subscriptions.customer_profiles(
+        party_current_state(spark, folder), _subscriptions(spark, folder, run_date), _classified(spark, folder),
+        kpi_job_rows(spark, folder, run_date)), path)
+    register_table(spark, "customer_profile", path, subscriptions.PROFILE_SCHEMA)
+    return spark.table("customer_profile")
+
+
+def fiveg_coverage_by_commune(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return rollout.fiveg_coverage_by_commune(_classified(spark, folder), staging(spark, folder).cell_site, as_of)
+
+
+def site_upgrade_plan(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_DATE, sites: int = 20) -> DataFrame:
+    return rollout.site_upgrade_plan(_classified(spark, folder), staging(spark, folder).cell_site, as_of, sites)
+
+
 def home_wilaya_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     st = staging(spark, folder)
     return quality.home_wilaya_mismatch(_classified(spark, folder), st.cell_site, party_current_state(spark, folder))
