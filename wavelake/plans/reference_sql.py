@@ -1,6 +1,6 @@
 """Independent SQL statements (DuckDB) of what some jobs return, by job name."""
 
-from wavelake.operators import daily_sql, lookups_sql, party_sql, quality_sql
+from wavelake.operators import daily_sql, lookups_sql, party_sql, quality_sql, subscriptions_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "offer_lookup": daily_sql.OFFER_LOOKUP_SQL,
@@ -58,6 +58,10 @@ REFERENCE_SQL: dict[str, str] = {
     "device_sharing_groups": quality_sql.DEVICE_SHARING_GROUPS_SQL,
     "customer_data_activity": quality_sql.CUSTOMER_DATA_ACTIVITY_SQL,
     "approx_heavy_hitter_imsis": quality_sql.APPROX_HEAVY_HITTER_IMSIS_SQL,
+    "plan_migrations": subscriptions_sql.PLAN_MIGRATIONS_SQL,
+    "unused_5g_subscriptions": subscriptions_sql.UNUSED_5G_SUBSCRIPTIONS_SQL,
+    "customer_profile_job": subscriptions_sql.CUSTOMER_PROFILE_JOB_SQL,
+    "fiveg_coverage_by_commune": subscriptions_sql.FIVEG_COVERAGE_BY_COMMUNE_SQL,
     "offer_catalog_as_of": lookups_sql.OFFER_CATALOG_AS_OF_SQL,
     "cell_catalog_as_of": lookups_sql.CELL_CATALOG_AS_OF_SQL,
     "cell_region_imputation": lookups_sql.CELL_REGION_IMPUTATION_SQL,
