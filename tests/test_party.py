@@ -8,6 +8,7 @@ and the unreadable last message is rejected.
 from __future__ import annotations
 
 import datetime
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -185,6 +186,43 @@ def test_erased_customers_stay_away(spark, bootstrapped, scratch):
     assert _stream(spark, bootstrapped, topic) == normalized([*left, again])
 
 
+def test_newer_extract_keeps_later_changes(spark, bootstrapped, scratch):
+    """Customer 5 exists by messages alone; 6's latest message was sent before the extract, an earlier one after it."""
+    from wavelake.plans.party_table import refresh_party
+    from wavelake.plans.silver import publish_silver, query_silver
+    from wavelake.schemas import KPI_SCHEMA
+
+    def sent(rows):
+        return spark.createDataFrame([
+            (None, json.dumps({"customer": {"id": i, "first-name": name}}).encode(), "t", 0, offset,
+             datetime.datetime(2026, 6, 1, hour), 0) for offset, i, name, hour in rows], TOPIC_SCHEMA)
+
+    def name_of(df):
+        return {r.Id: r.first_name for r in df.collect()}
+
+    topic, noon = f"{scratch}/topic", datetime.datetime(2026, 6, 1, 12)
+    sent([(0, "1", "old", 9), (1, "2", "new", 13), (2, "5", "old", 10), (3, "6", "new", 14), (4, "6", "older", 11),
+          (5, "3", "noon", 12)]).coalesce(1).write.parquet(topic)
+    _stream(spark, bootstrapped, topic)
+    assert name_of(party_rows(spark, bootstrapped)) == {"1": "old", "2": "new", "3": "noon", "5": "old", "6": "older"}
+    fold_party(spark, bootstrapped)
+    kept = {"1": "Ana", "2": "new", "3": "Cam", "6": "new"}
+    extract = scan_quoted_csv(spark, f"{scratch}/party.csv")
+    for _ in range(2):
+        assert name_of(refresh_party(spark, extract, bootstrapped, noon)) == kept
+    _stream(spark, bootstrapped, topic)
+    write_change_batch(spark.read.parquet(topic), read_state(spark, bootstrapped), "000000000000")
+    assert name_of(party_rows(spark, bootstrapped)) == kept
+    sent([(6, "1", "late", 8), (7, "7", "new", 15)]).coalesce(1).write.mode("append").parquet(topic)
+    _stream(spark, bootstrapped, topic)
+    kept["7"] = "new"
+    assert name_of(party_rows(spark, bootstrapped)) == kept
+    spark.createDataFrame([], KPI_SCHEMA).write.parquet(f"{scratch}/kpi/date=2026-06-01")
+    publish_silver(spark, f"{scratch}/kpi", bootstrapped)
+    assert name_of(query_silver(spark, "SELECT * FROM party_current")) == kept
+    assert name_of(fold_party(spark, bootstrapped)) == kept
+
+
 def test_erasure_under_a_running_stream(spark, bootstrapped, scratch):
     topic = f"{scratch}/topic"
     _messages(spark, [0, 1, 2]).coalesce(1).write.parquet(topic)

@@ -36,6 +36,7 @@ def publish_silver(spark: SparkSession, kpi_path: str, party_root: str) -> None:
     """Register the KPI table and the current-party view in the catalog."""
     register_table(spark, KPI_TABLE, kpi_path, KPI_SCHEMA, "date")
     state = read_state(spark, party_root)
+    since = "" if state.taken is None else f" AND unix_micros(timestamp) > {state.taken}"
     # An empty batch, so that the folder exists before the first change.
     no_changes = spark.createDataFrame([], CHANGE_SCHEMA).drop("batch")
     no_changes.write.mode("ignore").parquet(f"{state.changes}/batch=-1")
@@ -45,7 +46,7 @@ def publish_silver(spark: SparkSession, kpi_path: str, party_root: str) -> None:
         WITH latest AS (
             SELECT {columns} FROM (
                 SELECT *, row_number() OVER (PARTITION BY Id ORDER BY offset DESC, partition DESC) AS newest
-                FROM parquet.`{state.changes}` WHERE CAST(batch AS BIGINT) > {state.folded}
+                FROM parquet.`{state.changes}` WHERE CAST(batch AS BIGINT) > {state.folded}{since}
             ) WHERE newest = 1
         )
         SELECT {columns} FROM parquet.`{state.base}` AS base WHERE NOT EXISTS (SELECT 1 FROM latest WHERE latest.Id = base.Id)
