@@ -6,7 +6,7 @@ import random
 import re
 
 from tests.llm.rows import texts
-from wavelake.llm.periodic_runs import periodic_runs
+from wavelake.llm.periodic_runs import BLOCK_BYTES, periodic_runs
 
 
 def expected(text: str | None) -> tuple[list[tuple], str]:
@@ -53,3 +53,11 @@ def test_very_long_repetition(spark):
     found = periodic_runs(spark.createDataFrame([("a", text)], "doc_id string, text string")).first()
     assert [tuple(r) for r in found.runs] == [(0, 400_000, 1), (401_000, 30, 1)]
     assert periodic_runs(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+
+
+def test_texts_searched_together_may_all_be_without_runs(spark):
+    """The last text is the only one of its block, and its slice does not begin with the batch."""
+    given = ["la " * (BLOCK_BYTES // 3), "no word occurs twice", None]
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id int, text string").coalesce(1)
+    got = {r.doc_id: ([tuple(x) for x in r.runs], r.kept) for r in periodic_runs(docs).collect()}
+    assert got == {0: ([(0, BLOCK_BYTES // 3, 1)], "la"), 1: ([], given[1]), 2: ([], "")}

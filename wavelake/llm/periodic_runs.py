@@ -59,8 +59,7 @@ def parts_to_scan(words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]
         new = np.ones(len(kept), bool)
         new[1:] = (np.diff(kept) > 1) | (np.diff(part) > 0)
         if len(kept) == len(place):
-            starts = np.flatnonzero(new)
-            return list(zip(kept[starts].tolist(), (kept[np.append(starts[1:], len(kept)) - 1] + 1).tolist()))
+            return list(zip(kept[new].tolist(), (kept[np.roll(new, -1)] + 1).tolist()))
         part, place = np.cumsum(new) - 1, kept
 
 
