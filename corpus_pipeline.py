@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes strings of 400 bytes that occur more than once out of the texts."""
+    """Takes passages of 50 words or 400 bytes that occur more than once out of the texts."""
     return remove_repeated_text(docs)
 
 

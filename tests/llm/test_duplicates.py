@@ -78,6 +78,19 @@ def test_repeated_strings_match_a_count_of_all_strings(spark, monkeypatch, most)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_count_by_words_or_bytes(spark):
+    """51 short words are a passage, 20 long ones are none; all words are made up."""
+    passage = " ".join(f"p{i:04}" for i in range(51))
+    line = " ".join(f"line{i:08}" for i in range(20))
+    own = [" ".join(f"{c}{i:05}" for i in range(60)) for c in "abcd"]
+    given = [f"{own[0]}|{passage}|{own[1]}", f"{passage}|{own[2]}", f"{own[3]}|{line}", f"{line}|{own[0][::-1]}"]
+    cut = repeats.remove_repeated_text(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in cut.collect()}
+    assert len(passage) < repeats.LENGTH
+    # The first text's passage has the bar after it in common with the second's.
+    assert kept == {0: f"{own[0]}|{own[1]}", 1: own[2], 2: given[2], 3: given[3]}
+
+
 def test_text_without_repeats_keeps_whole_characters(spark):
     # The two first letters share their last byte, so the repeated string begins within them.
     half = "é" * 150 + "abc" * 60

@@ -38,6 +38,7 @@ from wavelake.plans.workspace import fresh_folder
 
 LENGTH = 400
 GRAMS = (200, 360, LENGTH)
+PASSAGE_GRAMS, PASSAGE_WORDS = (64, 160, 200), 50
 MOST = 8192
 PADDING = 255  # no byte of UTF-8
 BASE = 0x9E3779B97F4A7C15
@@ -59,14 +60,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(29))
 
 
-def stretches(data: bytes, gram: int) -> np.ndarray:
+def stretches(data: bytes, gram: int, length: int = LENGTH) -> np.ndarray:
     """Columns (gram hash, stretch hash, first, last, anchor) of a text's stretches.
 
     A stretch is a run of strings, starting from ``first`` to ``last``, that
-    share one anchor. Texts shorter than LENGTH have none.
+    share one anchor. Texts shorter than ``length`` have none.
     """
-    n, window = len(data), LENGTH - gram + 1
-    if n < LENGTH:
+    n, window = len(data), length - gram + 1
+    if n < length:
         return np.zeros((5, 0), np.int64)
     up, down, values = powers(1 << max(16, n.bit_length()))
     sums = np.zeros(n + 1, U)
@@ -75,7 +76,7 @@ def stretches(data: bytes, gram: int) -> np.ndarray:
     least, width = hashes, 1
     while width * 2 <= window:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
-    strings = n - LENGTH + 1
+    strings = n - length + 1
     least = np.minimum(least[:strings], least[window - width :][:strings])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.concatenate([first[1:], [strings]]) - 1
@@ -93,7 +94,7 @@ def stretches(data: bytes, gram: int) -> np.ndarray:
         first, last, anchor = np.hstack([np.stack([first, last, anchor])[:, keep], *extra])
         order = np.argsort(first)
         first, last, anchor = first[order], last[order], anchor[order]
-    whole = mixed((sums[last + LENGTH] - sums[first]) * down[first] + (last - first).astype(U) * U(0xC2B2AE3D27D4EB4F))
+    whole = mixed((sums[last + length] - sums[first]) * down[first] + (last - first).astype(U) * U(0xC2B2AE3D27D4EB4F))
     return np.stack([hashes[anchor].view(np.int64), (whole ^ mixed((anchor - first).astype(U))).view(np.int64), first, last, anchor])
 
 
@@ -112,7 +113,7 @@ def merged(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.n
 STRETCH = "doc long, copy long, base long, gram long, whole long, first int, last int, anchor int, n int"
 
 
-def cut(source: DataFrame, gram: int) -> DataFrame:
+def cut(source: DataFrame, gram: int, length: int = LENGTH) -> DataFrame:
     """The stretches of ``source`` (doc, copy, base, n, data), each kind once for every batch.
 
     Rows with a null ``gram`` are not stretches but strings found equal
@@ -121,7 +122,7 @@ def cut(source: DataFrame, gram: int) -> DataFrame:
 
     def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(x.as_py() or b"", gram) for x in batch.column("data")]
+            found = [stretches(x.as_py() or b"", gram, length) for x in batch.column("data")]
             owner = np.repeat(np.arange(len(found)), [x.shape[1] for x in found])
             if not len(owner):
                 continue
@@ -153,15 +154,15 @@ def cut(source: DataFrame, gram: int) -> DataFrame:
     return source.select("doc", "copy", "base", "n", "data").mapInArrow(stretch_rows, STRETCH)
 
 
-def repeated_starts(symbols: np.ndarray) -> np.ndarray:
-    """For rows of symbols, whether the LENGTH symbols from each of the first columns on occur in another row.
+def repeated_starts(symbols: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """For rows of symbols, whether the ``length`` symbols from each of the first columns on occur in another row.
 
     Columns are inserted from the last to the first. ``order`` lists the
     rows by their suffixes from the current column on, and ``shared`` the
     length of the prefix that each shares with the row before it.
     """
     rows, columns = symbols.shape
-    out = np.zeros((rows, columns - LENGTH + 1), bool)
+    out = np.zeros((rows, columns - length + 1), bool)
     order, shared = np.arange(rows), np.full(rows, 0)
     turned = np.ascontiguousarray(symbols.T)
     for column in range(columns - 1, -1, -1):
@@ -176,32 +177,32 @@ def repeated_starts(symbols: np.ndarray) -> np.ndarray:
             now[same] = np.minimum.reduceat(np.append(shared, columns), bounds)[::2] + 1
         order, shared = order[moved], now
         if column < out.shape[1]:
-            long = shared >= LENGTH
+            long = shared >= length
             out[order, column] = long | np.append(long[1:], False)
     return out
 
 
-def compare(contexts: DataFrame, gram: int) -> DataFrame:
+def compare(contexts: DataFrame, gram: int, length: int = LENGTH) -> DataFrame:
     """(doc, copy, start, stop): strings of ``contexts`` that occur in another context of the same gram."""
-    before = LENGTH - gram
-    width = before + LENGTH
+    before = length - gram
+    width = before + length
 
     def sort_block(rows: pa.Table) -> pa.RecordBatch:
         first, last, anchor = (rows[c].to_numpy().astype(np.int64) for c in ("first", "last", "anchor"))
         data = rows["data"].combine_chunks()
-        ends = np.cumsum([0, *(last - first + LENGTH)])
+        ends = np.cumsum([0, *(last - first + length)])
         flat = np.frombuffer(b"".join(data.to_pylist()), np.uint8)
         symbols = np.full((len(first), width), PADDING, np.uint8)
         column = np.arange(ends[-1]) - np.repeat(ends[:-1] - (before + first - anchor), np.diff(ends))
         symbols[np.repeat(np.arange(len(first)), np.diff(ends)), column] = flat
-        row, start = np.nonzero(repeated_starts(symbols))
+        row, start = np.nonzero(repeated_starts(symbols, length))
         start = start - before + anchor[row]
         own = (start >= first[row]) & (start <= last[row]) & (rows["n"].to_numpy()[row] == 1)
         row, start, stop = merged(row[own], start[own], start[own] + 1)
         base = rows["base"].to_numpy()[row]
         return pa.RecordBatch.from_arrays(
             [rows["doc"].combine_chunks().take(pa.array(row)), rows["copy"].combine_chunks().take(pa.array(row)),
-             pa.array(base + start), pa.array(base + stop - 1 + LENGTH)],
+             pa.array(base + start), pa.array(base + stop - 1 + length)],
             names=["doc", "copy", "start", "stop"],
         )
 
@@ -222,19 +223,20 @@ def compare(contexts: DataFrame, gram: int) -> DataFrame:
     return together.mapInArrow(sort_all, "doc long, copy long, start long, stop long")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """(doc, copy, start, stop): bytes of ``docs`` (doc, copy, data) covered by repeated strings.
 
-    Spans of a document may overlap.
+    The last of ``grams`` is the strings' length, the others are those of their
+    anchors. Spans of a document may overlap.
     """
-    spark = docs.sparkSession
+    spark, length = docs.sparkSession, grams[-1]
     source, spans = docs.withColumn("base", F.lit(0).cast("long")).withColumn("n", F.lit(1)), []
-    for gram in GRAMS:
+    for gram in grams:
         folder = fresh_folder(spark, "repeats")
-        cut(source, gram).write.parquet(f"{folder}/stretches")
+        cut(source, gram, length).write.parquet(f"{folder}/stretches")
         rows = spark.read.parquet(f"{folder}/stretches")
         span = ["doc", "copy", (F.col("base") + F.col("first")).alias("start"),
-                (F.col("base") + F.col("last") + LENGTH).alias("stop")]
+                (F.col("base") + F.col("last") + length).alias("stop")]
         spans.append(rows.filter("gram IS NULL").select(span))
         cuts = rows.filter("gram IS NOT NULL")
         often = cuts.groupBy("gram").agg(F.sum("n").alias("_n")).filter("_n > 1").select("gram")
@@ -247,7 +249,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         kinds = spark.read.parquet(f"{folder}/kinds")
         equal = kinds.filter("total > 1").select("gram", "whole")
         spans.append(repeated.filter("n = 1").join(equal, ["gram", "whole"]).select(span))
-        if gram == LENGTH:
+        if gram == length:
             break
         # Of an anchor's stretches, those that stand alone may still share strings with the others.
         groups = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("_kinds"), F.min("total").alias("_least"))
@@ -258,11 +260,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         contexts = source.select("doc", "copy", "base", "data").join(
             places.hint("shuffle_hash"), ["doc", "copy", "base"]
         ).select("doc", "copy", "base", "data", F.inline("places")).withColumn(
-            "data", F.expr(f"substring(data, first + 1, last - first + {LENGTH})")
+            "data", F.expr(f"substring(data, first + 1, last - first + {length})")
         )
         contexts.write.parquet(f"{folder}/contexts")
         contexts = spark.read.parquet(f"{folder}/contexts")
-        compare(contexts.filter(F.col("_kinds") <= MOST), gram).write.parquet(f"{folder}/compared")
+        compare(contexts.filter(F.col("_kinds") <= MOST), gram, length).write.parquet(f"{folder}/compared")
         spans.append(spark.read.parquet(f"{folder}/compared"))
         crowded = contexts.filter(F.col("_kinds") > MOST)
         if crowded.isEmpty():
@@ -274,8 +276,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return out
 
 
-def without(data: Column | str, spans: Column | str) -> Column:
-    """A struct of ``kept``, the bytes of ``data`` outside ``spans``, and ``removed``, the merged spans."""
+def without(data: Column | str, spans: Column | str, words: int = 0) -> Column:
+    """A struct of ``kept``, the bytes of ``data`` outside ``spans``, and ``removed``, the merged spans.
+
+    A merged span of fewer than ``words`` words and LENGTH bytes is kept.
+    """
 
     def take_out(texts: pa.Array, lists: pa.Array) -> pa.Array:
         kept, removed = [], []
@@ -286,6 +291,7 @@ def without(data: Column | str, spans: Column | str) -> Column:
                     gone[-1]["stop"] = max(gone[-1]["stop"], span[1])
                 else:
                     gone.append({"start": span[0], "stop": span[1]})
+            gone = [s for s in gone if s["stop"] - s["start"] >= LENGTH or len(text[s["start"] : s["stop"]].split()) >= words]
             for span in gone:
                 parts.append(text[at : span["start"]])
                 at = span["stop"]
@@ -299,33 +305,36 @@ def without(data: Column | str, spans: Column | str) -> Column:
     return F.arrow_udf(take_out, kind)(data, spans)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, grams: tuple[int, ...] = GRAMS, words: int = 0) -> DataFrame:
     """The rows of ``docs`` as ``row``, a struct of all columns, with ``kept`` bytes and ``removed`` spans.
 
     ``text`` is taken as UTF-8 bytes, null as none. Documents are told apart
     by doc_id and text; rows equal in both repeat each other like any two
-    documents. Texts shorter than LENGTH bytes stay whole.
+    documents. Texts shorter than the strings, the last of ``grams``, stay
+    whole. ``words`` is as for :func:`without`.
     """
     doc = F.coalesce("doc_id", F.lit(-(2**63)))
     copy = F.crc32(F.coalesce("text", F.lit("")))
     spans = repeated_spans(docs.select(
         doc.alias("doc"), copy.alias("copy"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
-    ))
+    ), grams)
     gathered = spans.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
     keyed = docs.select(F.struct(*docs.columns).alias("row"), doc.alias("own_doc"), copy.alias("own_copy"))
     same = (F.col("own_doc") == F.col("doc")) & (F.col("own_copy") == F.col("copy"))
     joined = keyed.join(gathered.hint("shuffle_hash"), same, "left")
-    cut = joined.select("row", without(F.col("row.text").cast("binary"), F.col("_spans")).alias("cut"))
+    cut = joined.select("row", without(F.col("row.text").cast("binary"), F.col("_spans"), words).alias("cut"))
     return cut.select("row", "cut.kept", "cut.removed")
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings taken out of ``text``; a character cut in part goes whole.
+    """``docs`` with repeated passages taken out of ``text``; a character cut in part goes whole.
 
+    A passage is a stretch in which every string of 200 bytes occurs more than
+    once, if it has PASSAGE_WORDS words, or LENGTH bytes in any script.
     ``n_chars`` is counted anew where there is such a column. No row is left out.
     """
     text = F.when(F.size("removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("row.text"))
-    cut = remove_repeats(docs).select("row", text.alias("text"))
+    cut = remove_repeats(docs, PASSAGE_GRAMS, PASSAGE_WORDS).select("row", text.alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
