@@ -12,7 +12,7 @@ from wavelake.llm import jobs
 from wavelake.llm.html_text import Layout, visible_text
 from wavelake.llm.language import fit_languages, keep_identified, language
 from wavelake.llm.licences import RULES, SENTENCES, document_licences
-from wavelake.llm.neighbours import nearest
+from wavelake.llm.neighbours import index_vectors, nearest
 
 
 def test_held_out_documents_get_their_language(spark):
@@ -68,6 +68,13 @@ def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
     assert nearest(frame.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_twice_the_vectors_do_not_mean_twice_the_shards_to_search(spark, tmp_path):
+    vectors = spark.range(10000).select("id", F.array(F.sin("id"), F.cos("id"), F.sin(F.col("id") * 7)).alias("vector"))
+    half = index_vectors(vectors.filter("id < 5000"), f"{tmp_path}/half")
+    assert index_vectors(vectors, f"{tmp_path}/whole") == half
+    assert spark.read.parquet(f"{tmp_path}/whole").count() == half
+
+
 def test_licences_by_sentence_runs(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation\n"

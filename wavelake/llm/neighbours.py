@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by largest inner product.
 
-Distinct vectors are dealt into shards of about SHARD rows. Each shard is
-indexed by a hierarchical navigable small-world graph, stored as flat
+Distinct vectors are dealt into SHARDS shards, and into more only where
+these would hold over SHARD vectors each. A search costs about the same in a
+small shard as in a large one, so work follows the number of queries while
+the number of shards stays. Each shard is indexed by a hierarchical navigable small-world graph, stored as flat
 neighbour arrays: level 0 links all vectors, each higher level a
 sixteenth of the one below. A search walks down the levels and keeps a
-beam of the best vectors at level 0. Blocks of queries meet every shard,
-and the shards' results are merged.
+beam of the best vectors at level 0. Every query meets every shard, and the
+shards' results are merged.
 
 For the graph, vectors get one more component that makes all norms of a
 shard equal, so the largest inner product is also the closest vector.
@@ -19,8 +21,6 @@ lengths are not compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from wavelake.plans.workspace import fresh_folder
 
-SHARD = 4096
+SHARDS = 8
+SHARD = 16384
+# Queries that meet a shard in one task, and those that walk its graph together.
+ASKED = 32768
 BLOCK = 512
 LINKS = 16
 BUILD_BEAM = 64
@@ -145,7 +148,7 @@ def usable(vector: Column) -> Column:
 
 def index_vectors(distinct: DataFrame, folder: str) -> int:
     """Writes the graphs of ``distinct`` (id, vector) to ``folder``; returns the number of shards."""
-    shards = max(1, -(-distinct.count() // SHARD))
+    shards = max(SHARDS, -(-distinct.count() // SHARD))
 
     def graph(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.take(np.argsort(rows["order"].to_numpy(), kind="stable"))
@@ -168,39 +171,39 @@ def index_vectors(distinct: DataFrame, folder: str) -> int:
 
 def search_shards(queries: DataFrame, index: DataFrame, shards: int, k: int) -> DataFrame:
     """(query, id, score): the ``k`` best vectors of every shard for each of ``queries`` (query, vector)."""
-    blocks = max(1, -(-queries.count() // BLOCK))
-    blocked = queries.groupBy(
-        F.size("vector").cast("long").alias("size"), F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")
-    ).agg(F.collect_list(F.struct("query", F.col("vector").cast("array<double>").alias("vector"))).alias("queries"))
-    meetings = blocked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)"))).join(
-        index, ["size", "shard"]
+    blocks = max(1, -(-queries.count() // ASKED))
+    each_shard, each_block = (F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in (shards, blocks))
+    asked = queries.select(
+        F.size("vector").cast("long").alias("size"), each_shard.alias("shard"),
+        F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"), "query",
+        F.col("vector").cast("array<double>").alias("vector"),
     )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                block, ids, vectors, links = (batch.column(c).slice(i, 1) for c in range(4))
-                block = block.flatten()
-                asked, wanted = block.field("query").to_numpy(), block.field("vector").flatten().to_numpy()
-                wanted = wanted.reshape(len(asked), -1)
-                ids = np.frombuffer(ids[0].as_py(), "<i8")
-                vectors = np.frombuffer(vectors[0].as_py(), "<f8").reshape(len(ids), -1)
-                levels = [np.frombuffer(x, "<i4").reshape(-1, 2 * LINKS) for x in links[0].as_py()]
-                flat = level_vectors(vectors)
+    met = index.withColumn("block", each_block)
+
+    def search(graph: pa.Table, block: pa.Table) -> pa.Table:
+        found = {"query": [np.empty(0, np.int64)], "id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
+        if graph.num_rows and block.num_rows:
+            ids = np.frombuffer(graph["ids"][0].as_py(), "<i8")
+            vectors = np.frombuffer(graph["vectors"][0].as_py(), "<f8").reshape(len(ids), -1)
+            levels = [np.frombuffer(x, "<i4").reshape(-1, 2 * LINKS) for x in graph["links"][0].as_py()]
+            flat = level_vectors(vectors)
+            for start in range(0, block.num_rows, BLOCK):
+                part = block.slice(start, BLOCK).combine_chunks()
+                asked = part["query"].to_numpy()
+                wanted = part["vector"].combine_chunks().flatten().to_numpy().reshape(len(asked), -1)
                 sought = np.hstack([wanted, np.zeros((len(asked), 1))])
                 sought = (sought / np.linalg.norm(sought, axis=1, keepdims=True)).astype(np.float32)
                 entry = descend(flat, levels[:-1], sought)
-                found, near = walk(flat, levels[-1], sought, entry, max(SEARCH_BEAM, 2 * k))
-                best = np.take_along_axis(found, np.argsort(-near, axis=1, kind="stable")[:, : k + 4], 1)
-                scores = np.einsum("qd,qkd->qk", wanted, vectors[best])
+                near, scores = walk(flat, levels[-1], sought, entry, max(SEARCH_BEAM, 2 * k))
+                best = np.take_along_axis(near, np.argsort(-scores, axis=1, kind="stable")[:, : k + 4], 1)
                 has = best >= 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(asked, has.sum(1))), pa.array(ids[best[has]]), pa.array(scores[has])],
-                    names=["query", "id", "score"],
-                )
+                found["query"].append(np.repeat(asked, has.sum(1)))
+                found["id"].append(ids[best[has]])
+                found["score"].append(np.einsum("qd,qkd->qk", wanted, vectors[best])[has])
+        return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
 
-    columns = meetings.select("queries", "ids", "vectors", "links")
-    return columns.mapInArrow(search, "query long, id long, score double")
+    keys = ["size", "shard", "block"]
+    return met.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query long, id long, score double")
 
 
 def nearest(rows: DataFrame, queries: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
