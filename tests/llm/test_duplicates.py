@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ import xxhash
 
 from tests.llm.rows import documents, texts
 from wavelake.llm import repeats
+from wavelake.llm.jobs import BATCH_ROWS, TEXTS_AT_ONCE, repeated_text
 from wavelake.llm.simhash import fingerprint_of, keep_one_of_each, near_duplicates
 from wavelake.llm.versions import compare_with_edits
 
@@ -78,6 +80,28 @@ def test_repeated_strings_match_a_count_of_all_strings(spark, monkeypatch, most)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_text_passes_few_texts_at_once(spark, scratch):
+    documents(spark).write.parquet(f"{scratch}/documents.parquet")
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "10000")
+    try:
+        assert repeated_text(spark, scratch).count() == len(texts())
+        assert int(spark.conf.get(BATCH_ROWS)) == TEXTS_AT_ONCE
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
+def test_stretches_are_lined_up_in_little_more_than_their_own_memory():
+    data, columns = [bytes([i % 251]) * (400 + i % 100) for i in range(2000)], np.arange(2000) % 100
+    tracemalloc.start()
+    symbols = repeats.lined_up(data, columns, 600)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * symbols.nbytes
+    pad = bytes([repeats.PADDING])
+    assert all(row.tobytes() == (pad * c + d).ljust(600, pad) for row, c, d in zip(symbols, columns, data))
+
+
 def test_passages_count_by_words_or_bytes(spark):
     """51 short words are a passage, 20 long ones are none; all words are made up."""
     passage = " ".join(f"p{i:04}" for i in range(51))

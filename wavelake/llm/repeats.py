@@ -182,6 +182,14 @@ def repeated_starts(symbols: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return out
 
 
+def lined_up(data: list[bytes], columns: np.ndarray, width: int) -> np.ndarray:
+    """One row of ``width`` symbols for each of ``data``, which begins at its column; the rest is PADDING."""
+    symbols = np.full((len(data), width), PADDING, np.uint8)
+    for row, column, stretch in zip(symbols, columns.tolist(), data):
+        row[column : column + len(stretch)] = np.frombuffer(stretch, np.uint8)
+    return symbols
+
+
 def compare(contexts: DataFrame, gram: int, length: int = LENGTH) -> DataFrame:
     """(doc, copy, start, stop): strings of ``contexts`` that occur in another context of the same gram."""
     before = length - gram
@@ -189,12 +197,7 @@ def compare(contexts: DataFrame, gram: int, length: int = LENGTH) -> DataFrame:
 
     def sort_block(rows: pa.Table) -> pa.RecordBatch:
         first, last, anchor = (rows[c].to_numpy().astype(np.int64) for c in ("first", "last", "anchor"))
-        data = rows["data"].combine_chunks()
-        ends = np.cumsum([0, *(last - first + length)])
-        flat = np.frombuffer(b"".join(data.to_pylist()), np.uint8)
-        symbols = np.full((len(first), width), PADDING, np.uint8)
-        column = np.arange(ends[-1]) - np.repeat(ends[:-1] - (before + first - anchor), np.diff(ends))
-        symbols[np.repeat(np.arange(len(first)), np.diff(ends)), column] = flat
+        symbols = lined_up(rows["data"].to_pylist(), before + first - anchor, width)
         row, start = np.nonzero(repeated_starts(symbols, length))
         start = start - before + anchor[row]
         own = (start >= first[row]) & (start <= last[row]) & (rows["n"].to_numpy()[row] == 1)
