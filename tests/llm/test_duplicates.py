@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tracemalloc
 from collections import Counter
@@ -75,9 +76,10 @@ def test_repeated_strings_match_a_count_of_all_strings(spark, monkeypatch, most)
                 gone[i : i + 400] = True
         wanted[k] = bytes(np.frombuffer(d, np.uint8)[~gone])
     docs = documents(spark)
-    found = repeats.remove_repeats(docs)
-    assert {r["row"]["doc_id"]: bytes(r["kept"]) for r in found.collect()} == wanted
-    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+    for operator in (repeats.remove_repeats, repeats.remove_repeats_and_passages):
+        found = operator(docs)
+        assert {r["row"]["doc_id"]: bytes(r["kept"]) for r in found.collect()} == wanted
+        assert operator(docs.limit(0)).count() == 0
 
 
 def test_repeated_text_passes_few_texts_at_once(spark, scratch):
@@ -91,6 +93,22 @@ def test_repeated_text_passes_few_texts_at_once(spark, scratch):
         spark.conf.set(BATCH_ROWS, before)
 
 
+def test_repeated_text_leaves_out_passages_shorter_than_the_strings(spark, scratch):
+    """All words are made up."""
+    words = lambda c, n: " ".join(f"{c}{i:04}" for i in range(n))
+    short, long, own = words("s", 55), words("l", 90), [words(c, 70) for c in "abcde"]
+    given = [f"{own[0]}|{short}", f"{own[1]}-{short}", f"{own[2]}|{long}", f"{own[3]}-{long}", own[4], None, short, short]
+    rows = [(min(i, 6), t) for i, t in enumerate(given)]  # the last two rows are equal
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = sorted(repeated_text(spark, scratch).collect(), key=lambda r: r.doc_id)
+    assert 200 < len(short) < repeats.LENGTH < len(long)
+    assert [r.text for r in found] == [f"{own[0]}|", f"{own[1]}-", f"{own[2]}|", f"{own[3]}-", own[4], None, "", ""]
+    assert [r.n_removed for r in found] == [0, 0, len(long), len(long), 0, 0, 0, 0]
+    kept = [*given[:2], f"{own[2]}|", f"{own[3]}-", own[4], "", short, short]
+    assert [r.kept_text for r in found] == kept
+    assert [r.kept_sha256 for r in found] == [hashlib.sha256(t.encode()).hexdigest() for t in kept]
+
+
 def test_stretches_are_lined_up_in_little_more_than_their_own_memory():
     data, columns = [bytes([i % 251]) * (400 + i % 100) for i in range(2000)], np.arange(2000) % 100
     tracemalloc.start()

@@ -227,13 +227,14 @@ def compare(contexts: DataFrame, gram: int, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, grams: tuple[int, ...] = GRAMS) -> DataFrame:
-    """(doc, copy, start, stop): bytes of ``docs`` (doc, copy, data) covered by repeated strings.
+    """(doc, copy, start, stop): bytes of ``docs`` (doc, copy, base, data) covered by repeated strings.
 
-    The last of ``grams`` is the strings' length, the others are those of their
-    anchors. Spans of a document may overlap.
+    ``base`` is where the data begins in its document. The last of ``grams`` is
+    the strings' length, the others are those of their anchors. Spans of a
+    document may overlap.
     """
     spark, length = docs.sparkSession, grams[-1]
-    source, spans = docs.withColumn("base", F.lit(0).cast("long")).withColumn("n", F.lit(1)), []
+    source, spans = docs.withColumn("n", F.lit(1)), []
     for gram in grams:
         folder = fresh_folder(spark, "repeats")
         cut(source, gram, length).write.parquet(f"{folder}/stretches")
@@ -308,27 +309,66 @@ def without(data: Column | str, spans: Column | str, words: int = 0) -> Column:
     return F.arrow_udf(take_out, kind)(data, spans)
 
 
+def own_keys() -> list[Column]:
+    """What tells documents apart: doc_id and text. Rows equal in both repeat each other like any two documents."""
+    return [F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), F.crc32(F.coalesce("text", F.lit(""))).alias("copy")]
+
+
+def text_bytes(docs: DataFrame) -> DataFrame:
+    """(doc, copy, base, data): every whole ``text`` as UTF-8 bytes, null as none."""
+    data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
+    return docs.select(*own_keys(), F.lit(0).cast("long").alias("base"), data)
+
+
+def with_spans(docs: DataFrame, **spans: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``row``, a struct of all columns, with a list of each kind of ``spans`` by its name."""
+    found = None
+    for name, rows in spans.items():
+        rows = rows.select("doc", "copy", F.struct("start", "stop").alias(name))
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    lists = found.groupBy("doc", "copy").agg(*[F.collect_set(name).alias(name) for name in spans])
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), *own_keys())
+    return keyed.join(lists.hint("shuffle_hash"), ["doc", "copy"], "left")
+
+
 def remove_repeats(docs: DataFrame, grams: tuple[int, ...] = GRAMS, words: int = 0) -> DataFrame:
     """The rows of ``docs`` as ``row``, a struct of all columns, with ``kept`` bytes and ``removed`` spans.
 
-    ``text`` is taken as UTF-8 bytes, null as none. Documents are told apart
-    by doc_id and text; rows equal in both repeat each other like any two
-    documents. Texts shorter than the strings, the last of ``grams``, stay
-    whole. ``words`` is as for :func:`without`.
+    Texts shorter than the strings, the last of ``grams``, stay whole.
+    ``words`` is as for :func:`without`.
     """
-    doc = F.coalesce("doc_id", F.lit(-(2**63)))
-    copy = F.crc32(F.coalesce("text", F.lit("")))
-    spans = repeated_spans(docs.select(
-        doc.alias("doc"), copy.alias("copy"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
-    ), grams)
-    gathered = spans.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), doc.alias("own_doc"), copy.alias("own_copy"))
-    same = (F.col("own_doc") == F.col("doc")) & (F.col("own_copy") == F.col("copy"))
-    joined = keyed.join(gathered.hint("shuffle_hash"), same, "left")
-    cut = joined.select("row", without(F.col("row.text").cast("binary"), F.col("_spans"), words).alias("cut"))
+    found = with_spans(docs, spans=repeated_spans(text_bytes(docs), grams))
+    cut = found.select("row", without(F.col("row.text").cast("binary"), F.col("spans"), words).alias("cut"))
     return cut.select("row", "cut.kept", "cut.removed")
 
 
+def remove_repeats_and_passages(docs: DataFrame) -> DataFrame:
+    """As :func:`remove_repeats`, with ``text``, which has no repeated passages either.
+
+    Passages are those of :func:`remove_repeated_text`. Every repeated string of
+    LENGTH bytes lies in one, so only passages are searched for such strings.
+    """
+    spark, texts = docs.sparkSession, text_bytes(docs)
+    found = with_spans(docs, spans=repeated_spans(texts, PASSAGE_GRAMS)).filter("spans IS NOT NULL")
+    data = F.col("row.text").cast("binary")
+    passages = found.select("doc", "copy", data.alias("data"), without(data, F.col("spans"), PASSAGE_WORDS).alias("cut"))
+    size = "cast(stop - start AS int)"
+    folder = fresh_folder(spark, "passages")
+    passages.select("doc", "copy", "data", F.inline("cut.removed")).withColumn(
+        "data", F.expr(f"CASE WHEN {size} >= {LENGTH} THEN substring(data, cast(start AS int) + 1, {size}) END")
+    ).write.parquet(folder)
+    passages = spark.read.parquet(folder)
+    long = passages.filter("data IS NOT NULL").select("doc", "copy", F.col("start").alias("base"), "data")
+    both = with_spans(docs, strings=repeated_spans(long), passages=passages)
+    cut = both.select("row", without(data, F.col("strings")).alias("cut"), without(data, F.col("passages")).alias("rest"))
+    return cut.select("row", "cut.kept", "cut.removed", text_outside(F.col("row.text"), F.col("rest")).alias("text"))
+
+
+def text_outside(text: Column, cut: Column) -> Column:
+    """What ``cut``, made by :func:`without`, leaves of ``text``; a character cut in part goes whole."""
+    return F.when(F.size(cut["removed"]) > 0, whole_characters(cut["kept"])).otherwise(text)
+
+
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``; a character cut in part goes whole.
 
@@ -336,8 +376,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     once, if it has PASSAGE_WORDS words, or LENGTH bytes in any script.
     ``n_chars`` is counted anew where there is such a column. No row is left out.
     """
-    text = F.when(F.size("removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("row.text"))
-    cut = remove_repeats(docs, PASSAGE_GRAMS, PASSAGE_WORDS).select("row", text.alias("text"))
+    found = remove_repeats(docs, PASSAGE_GRAMS, PASSAGE_WORDS)
+    cut = found.select("row", text_outside(F.col("row.text"), F.struct("kept", "removed")).alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
